@@ -68,8 +68,14 @@ def is_success(status: Column, statuses=SUCCESS_STATUSES) -> Column:
     return one_of_ignoring_case(status, statuses)
 
 
-def stamp(now: dt.datetime) -> Column:
-    """A timestamp literal for ``now`` (an aware datetime)."""
+def stamp(now: dt.datetime | Column) -> Column:
+    """A timestamp for ``now``: a literal for an aware datetime, or the column itself.
+
+    Passing ``F.current_timestamp()`` stamps rows with the query's (or, in a
+    stream, the micro-batch's) processing time.
+    """
+    if isinstance(now, Column):
+        return now
     return F.lit(now).cast("timestamp")
 
 

@@ -104,12 +104,21 @@ def snapshot_refresh(spark: SparkSession, source, wh: Warehouse, now: dt.datetim
     return write_monthly(fact, wh.path("fact_atm_transaction")).drop("txn_month")
 
 
+def versions_from_card_log(card_log: DataFrame, now: dt.datetime) -> DataFrame:
+    """Card versions (SCD2) from a landed card log, one per distinct log position.
+
+    Copies landed twice at the same position (a consumer restarted before
+    committing) collapse first, so they never add a version.
+    """
+    decoded = cdc.cdc_decode_cards(cdc.cdc_dedup(card_log))
+    return temporal.scd2(decoded, "card_id", "src_ts", ("kafka_partition", "kafka_offset"), now).select(
+        *SCD2_COLUMNS)
+
+
 def card_history(spark: SparkSession, messages: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFrame:
     """Rebuild the versioned card table from the card change log; returns it as stored."""
-    log = cdc.cdc_dedup(cdc.cdc_card_log(cdc.cdc_route(cdc.cdc_unwrap(messages, now)), now))
-    versions = temporal.scd2(cdc.cdc_decode_cards(log), "card_id", "src_ts",
-                             ("kafka_partition", "kafka_offset"), now)
-    return wh.replace("dim_card_scd2", versions.select(*SCD2_COLUMNS))
+    log = cdc.cdc_card_log(cdc.cdc_route(cdc.cdc_unwrap(messages, now)), now)
+    return wh.replace("dim_card_scd2", versions_from_card_log(log, now))
 
 
 def card_state_at_txn(fact: DataFrame, scd2: DataFrame) -> DataFrame:

@@ -77,9 +77,7 @@ def _routed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _card_versions(spark: SparkSession, root: str) -> DataFrame:
-    log = cdc.cdc_dedup(cdc.cdc_card_log(_routed(spark, root), AS_OF))
-    return temporal.scd2(cdc.cdc_decode_cards(log), "card_id", "src_ts", ("kafka_partition", "kafka_offset"),
-                         AS_OF).select(*jobs.SCD2_COLUMNS)
+    return jobs.versions_from_card_log(cdc.cdc_card_log(_routed(spark, root), AS_OF), AS_OF)
 
 
 # ---------------------------------------------------------------- sources and sinks
