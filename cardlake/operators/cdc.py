@@ -39,6 +39,7 @@ TOPIC_KINDS = ((".transaction", "transaction"), (".card", "card"))
 LOG_KEYS = {"transaction": "txn_id", "card": "card_id"}
 
 _ENVELOPE = "op string, ts_ms long, before string, after string"
+_OUTER = "payload string, " + _ENVELOPE
 # Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC: the range a timestamp holds.
 _MIN_MS, _MAX_MS = -62135596800000, 253402300799999
 
@@ -48,27 +49,45 @@ CARD_LOG_COLUMNS = ("kafka_partition", "kafka_offset", "op", "card_id", "payload
                     "src_ts", "ingested_at")
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds ``name`` = ``value``, evaluated exactly once per row.
+
+    The optimizer would otherwise inline a parsed JSON struct into every field
+    access and parse the text once per field; a one-element ``explode`` is a
+    generator, which it does not inline through.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _image_or_empty(c: Column) -> Column:
     return F.coalesce(c, F.lit("{}"))
 
 
-def _envelopes(messages: DataFrame, now: dt.datetime) -> DataFrame:
-    """Messages with their envelope decoded and ``_reason`` set when it is not a change event."""
-    keys = F.json_object_keys(F.col("value"))
-    wrapped = F.array_contains(keys, "payload")
-    payload_text = F.get_json_object(F.col("value"), "$.payload")
-    env_text = F.when(wrapped, payload_text).otherwise(F.col("value"))
-    env = F.from_json(env_text, _ENVELOPE)
-    ts_ms = env["ts_ms"]
+def _envelopes(messages: DataFrame, now) -> DataFrame:
+    """Messages with their envelope decoded and ``_reason`` set when it is not a change event.
+
+    Each message is parsed once as the outer object and, when it is wrapped,
+    once more as its ``payload``.
+    """
+    outer = _once(messages, "_o", F.struct(F.json_object_keys(F.col("value")).alias("keys"),
+                                           F.from_json(F.col("value"), _OUTER).alias("j")))
+    keys = F.col("_o.keys")
+    wrapped = F.coalesce(F.array_contains(keys, "payload"), F.lit(False))
+    payload_text = F.col("_o.j.payload")
+    inner = _once(outer, "_w", F.when(wrapped, F.struct(F.json_object_keys(payload_text).alias("keys"),
+                                                         F.from_json(payload_text, _ENVELOPE).alias("j"))))
+
+    def field(name: str) -> Column:
+        return F.when(wrapped, F.col("_w.j." + name)).otherwise(F.col("_o.j." + name))
+
+    ts_ms = field("ts_ms")
     valid_ms = ts_ms.isNotNull() & ts_ms.between(_MIN_MS, _MAX_MS)
     reason = (F.when(keys.isNull(), F.lit("not_json_object"))
-              .when(wrapped & F.json_object_keys(payload_text).isNull(), F.lit("bad_payload"))
-              .when(env["op"].isNull(), F.lit("no_op")))
-    return messages.select(
-        "topic", "partition", "offset", reason.alias("_reason"),
-        env["op"].alias("op"),
-        _image_or_empty(env["before"]).alias("before"),
-        _image_or_empty(env["after"]).alias("after"),
+              .when(wrapped & F.col("_w.keys").isNull(), F.lit("bad_payload"))
+              .when(field("op").isNull(), F.lit("no_op")))
+    return inner.select(
+        "topic", "partition", "offset", reason.alias("_reason"), field("op").alias("op"),
+        _image_or_empty(field("before")).alias("before"), _image_or_empty(field("after")).alias("after"),
         F.when(valid_ms, F.timestamp_millis(ts_ms)).otherwise(stamp(now)).alias("src_ts"))
 
 
@@ -102,13 +121,19 @@ def cdc_route(events: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "kind", "op", "before", "after", "src_ts"))
 
 
-def _image_key(image: Column, key: str) -> Column:
-    return F.from_json(image, f"{key} long")[key]
+_KEYS = "txn_id long, card_id long"
+
+
+def _with_image_keys(routed: DataFrame) -> DataFrame:
+    """Adds ``_ka``/``_kb``: the table keys found in the after and before images, parsed once each."""
+    keyed = _once(routed, "_ka", F.struct(F.from_json(F.col("after"), _KEYS).alias("j"),
+                                          F.json_object_keys(F.col("after")).alias("keys")))
+    return _once(keyed, "_kb", F.from_json(F.col("before"), _KEYS))
 
 
 def _log_key(kind: str) -> Column:
     key = LOG_KEYS[kind]
-    return F.coalesce(_image_key(F.col("after"), key), _image_key(F.col("before"), key))
+    return F.coalesce(F.col("_ka.j." + key), F.col("_kb." + key))
 
 
 def cdc_transaction_log(routed: DataFrame, now: dt.datetime, ops=TRANSACTION_OPS) -> DataFrame:
@@ -119,9 +144,9 @@ def cdc_transaction_log(routed: DataFrame, now: dt.datetime, ops=TRANSACTION_OPS
     is the after image when it is a non-empty object, else the before image.
     Redeliveries at new offsets stay separate rows.
     """
-    after_has_fields = F.size(F.coalesce(F.json_object_keys(F.col("after")), F.array())) > 0
-    return (routed.where((F.col("kind") == "transaction") & F.col("op").isin(list(ops)))
-            .withColumn("txn_id", _log_key("transaction"))
+    after_has_fields = F.size(F.coalesce(F.col("_ka.keys"), F.array())) > 0
+    rows = _with_image_keys(routed.where((F.col("kind") == "transaction") & F.col("op").isin(list(ops))))
+    return (rows.withColumn("txn_id", _log_key("transaction"))
             .where(F.col("txn_id").isNotNull())
             .select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"), "op",
                     "txn_id", F.when(after_has_fields, F.col("after")).otherwise(F.col("before")).alias("payload_after"),
@@ -134,8 +159,8 @@ def cdc_card_log(routed: DataFrame, now: dt.datetime, ops=CARD_OPS) -> DataFrame
     ``card_id`` comes from the after image, else the before image; keyless
     rows are dropped. Redeliveries at new offsets stay separate rows.
     """
-    return (routed.where((F.col("kind") == "card") & F.col("op").isin(list(ops)))
-            .withColumn("card_id", _log_key("card"))
+    rows = _with_image_keys(routed.where((F.col("kind") == "card") & F.col("op").isin(list(ops))))
+    return (rows.withColumn("card_id", _log_key("card"))
             .where(F.col("card_id").isNotNull())
             .select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"), "op",
                     "card_id", F.col("before").alias("payload_before"), F.col("after").alias("payload_after"),
@@ -148,7 +173,7 @@ def cdc_rejected_messages(messages: DataFrame, now: dt.datetime, transaction_ops
 
     Rejected plus landed rows equal the message count.
     """
-    env = _envelopes(messages, now).withColumn("kind", _kind(F.col("topic")))
+    env = _with_image_keys(_envelopes(messages, now).withColumn("kind", _kind(F.col("topic"))))
     allowed = (F.when(F.col("kind") == "transaction", F.col("op").isin(list(transaction_ops)))
                .otherwise(F.col("op").isin(list(card_ops))))
     key = F.when(F.col("kind") == "transaction", _log_key("transaction")).otherwise(_log_key("card"))
@@ -180,12 +205,14 @@ def cdc_decode_transactions(log: DataFrame, ops=TRANSACTION_OPS) -> DataFrame:
     ``amount`` is the JSON number as an exact decimal(18,2). A field that is
     absent, NULL or of the wrong type gives NULL; such rows are kept.
     """
-    image = F.from_json(F.col("payload_after"),
-                        "card_id long, terminal_id long, txn_ts string, amount decimal(18,2), "
-                        "currency_code string, txn_type string, status string")
+    parsed = _once(log.where(F.col("op").isin(list(ops))), "_img", F.struct(
+        F.from_json(F.col("payload_after"), "card_id long, terminal_id long, txn_ts string, amount decimal(18,2), "
+                                            "currency_code string, txn_type string, status string").alias("j"),
+        F.from_json(F.col("payload_after"), "amount double")["amount"].alias("amount_as_double")))
+    image = F.col("_img.j")
     # A JSON string such as "12.5" would parse as a decimal; only a JSON number also parses as double.
-    amount_is_number = F.from_json(F.col("payload_after"), "amount double")["amount"].isNotNull()
-    return log.where(F.col("op").isin(list(ops))).select(
+    amount_is_number = F.col("_img.amount_as_double").isNotNull()
+    return parsed.select(
         "kafka_partition", "kafka_offset", "op", "txn_id",
         image["card_id"].alias("card_id"), image["terminal_id"].alias("terminal_id"),
         _parsed_time(image["txn_ts"]).alias("txn_ts"),
@@ -202,11 +229,12 @@ def cdc_decode_cards(log: DataFrame) -> DataFrame:
     key-only delete has NULL attributes and ``is_deleted = 1``.
     """
     is_delete = F.col("op") == "d"
-    image = F.from_json(F.when(is_delete, F.col("payload_before")).otherwise(F.col("payload_after")),
-                        "card_number string, account_id long, status string, opened_at string, "
-                        "closed_at string, is_deleted string")
+    parsed = _once(log, "_img", F.from_json(
+        F.when(is_delete, F.col("payload_before")).otherwise(F.col("payload_after")),
+        "card_number string, account_id long, status string, opened_at string, closed_at string, is_deleted string"))
+    image = F.col("_img")
     flag_set = F.lower(F.trim(image["is_deleted"])).isin("true", "1")
-    return log.select(
+    return parsed.select(
         "card_id", "op", image["card_number"].alias("card_number"), image["account_id"].alias("account_id"),
         image["status"].alias("status"), _parsed_time(image["opened_at"]).alias("opened_at"),
         _parsed_time(image["closed_at"]).alias("closed_at"),
