@@ -18,7 +18,7 @@ from ..functions.columns import (
     BLOCKED_STATUSES, SUCCESS_STATUSES, WITHDRAWAL_TYPES, is_success, is_withdrawal, one_of_ignoring_case,
     stamp, utc_date,
 )
-from .temporal import first_hit, forward_window
+from .temporal import first_hit, forward_window, forward_windows
 
 ALERT_COLUMNS = ("fraud_dt", "fraud_ts", "fraud_txn_id", "card_id", "card_number", "terminal_id",
                  "fraud_type", "loaded_at")
@@ -131,6 +131,59 @@ def fraud_blocked_card_attempts(fact_with_status: DataFrame, now: dt.datetime, w
     return _alerts(hits, "blocked_card_attempts", now, ("card_status_at_txn",))
 
 
+def fraud_alerts(fact_with_status: DataFrame, now: dt.datetime, rapid_win_sec: int = 1200,
+                 rapid_min_cnt: int = 4, rapid_min_terminals: int = 3, probe_win_sec: int = 600,
+                 probe_small_cnt: int = 3, probe_small_amt_max: float = 10, probe_big_amt_min: float = 5000,
+                 blocked_win_sec: int = 600, blocked_min_cnt: int = 3, success_statuses=SUCCESS_STATUSES,
+                 blocked_statuses=BLOCKED_STATUSES, types=WITHDRAWAL_TYPES,
+                 split_seconds: int | None = None) -> DataFrame:
+    """All three detectors in one pass; alerts in the columns of ``MART_ALERT_COLUMNS``.
+
+    Gives exactly the rows of :func:`fraud_rapid_withdrawals`,
+    :func:`fraud_amount_probe` and :func:`fraud_blocked_card_attempts` (with
+    ``card_status_at_txn`` NULL for the first two). Each detector's events are
+    a subset of a card's withdrawals, so its counts are conditional aggregates
+    over windows of all of them, and an anchor must itself belong to the
+    detector's events. One shuffle, one sort and one window pass serve all
+    three, and one aggregate finds every first hit.
+    """
+    ok = is_success(F.col("status"), success_statuses)
+    events = card_withdrawals(fact_with_status, types).select(
+        "card_id", "txn_ts", "txn_id", "card_number", "terminal_id", "card_status_at_txn",
+        ok.alias("_ok"),
+        (F.col("amount") <= F.lit(probe_small_amt_max)).alias("_small"),
+        ((F.col("amount") >= F.lit(probe_big_amt_min)) & ok).alias("_big"),
+        (~ok & (one_of_ignoring_case(F.col("card_status_at_txn"), blocked_statuses)
+                | (F.col("card_is_deleted") == 1))).alias("_blocked"))
+    frames = {
+        "_r_n": (rapid_win_sec, lambda w: F.count_if(F.col("_ok")).over(w)),
+        "_r_terms": (rapid_win_sec, lambda w: F.size(F.collect_set(F.when(F.col("_ok"), F.col("terminal_id"))).over(w))),
+        "_p_small": (probe_win_sec, lambda w: F.count_if(F.col("_small")).over(w)),
+        "_p_big": (probe_win_sec, lambda w: F.bool_or(F.col("_big")).over(w)),
+        "_b_n": (blocked_win_sec, lambda w: F.count_if(F.col("_blocked")).over(w)),
+    }
+    windows = forward_windows(events, "card_id", "txn_ts", frames, split_seconds)
+    rules = {
+        "rapid_withdrawals": F.col("_ok") & (F.col("_r_n") >= rapid_min_cnt) & (F.col("_r_terms") >= rapid_min_terminals),
+        "amount_probe": (F.col("_p_small") >= probe_small_cnt) & F.coalesce(F.col("_p_big"), F.lit(False)),
+        "blocked_card_attempts": F.col("_blocked") & (F.col("_b_n") >= blocked_min_cnt),
+    }
+
+    def anchor(fraud_type: str):
+        status = F.col("card_status_at_txn") if fraud_type == "blocked_card_attempts" else F.lit(None).cast("string")
+        return F.min(F.when(rules[fraud_type], F.struct(
+            F.col("txn_ts"), F.col("txn_id"), F.col("card_number"), F.col("terminal_id"),
+            status.alias("card_status_at_txn"), F.lit(fraud_type).alias("fraud_type"))))
+
+    hits = windows.groupBy("card_id").agg(*[anchor(t).alias(t) for t in rules])
+    hit = F.explode(F.filter(F.array(*[F.col(t) for t in rules]), lambda h: h.isNotNull())).alias("_h")
+    return hits.select("card_id", hit).select(
+        utc_date(F.col("_h.txn_ts")).alias("fraud_dt"), F.col("_h.txn_ts").alias("fraud_ts"),
+        F.col("_h.txn_id").alias("fraud_txn_id"), "card_id", F.col("_h.card_number").alias("card_number"),
+        F.col("_h.terminal_id").alias("terminal_id"), F.col("_h.card_status_at_txn").alias("card_status_at_txn"),
+        F.col("_h.fraud_type").alias("fraud_type"), stamp(now).alias("loaded_at"))
+
+
 def union_alerts(*alerts: DataFrame) -> DataFrame:
     """All alerts as ``(fraud_dt, fraud_type)`` pairs; equal pairs repeat."""
     out = None

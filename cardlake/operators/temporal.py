@@ -26,36 +26,45 @@ from ..functions.columns import OPEN_END, epoch_seconds, stamp, version_key
 SPLIT_SECONDS = 3600
 
 
-def forward_window(events: DataFrame, key: str, ts: str, seconds: int,
-                   aggs: Mapping[str, Callable[[Window], Column]],
-                   split_seconds: int | None = None) -> DataFrame:
-    """For every event, aggregates over the same key's events from it to ``seconds`` later.
+def forward_windows(events: DataFrame, key: str, ts: str,
+                    frames: Mapping[str, tuple[int, Callable[[Window], Column]]],
+                    split_seconds: int | None = None) -> DataFrame:
+    """For every event, aggregates over the same key's events from it to some seconds later.
 
-    The window of an event at ``t`` (whole epoch seconds of ``ts``) holds the
-    key's events with ``t <= t' <= t + seconds``, so it also holds earlier
-    events of the same second. ``aggs`` maps an output column to a function of
-    the window spec, e.g. ``lambda w: F.count(F.lit(1)).over(w)``. Events with
-    a NULL key or time are dropped.
+    ``frames`` maps an output column to ``(seconds, fn)``: ``fn`` receives the
+    window spec of the events ``t <= t' <= t + seconds`` (``t`` = whole epoch
+    seconds of ``ts``), e.g. ``lambda w: F.count(F.lit(1)).over(w)``. A window
+    also holds earlier events of the same second. Events with a NULL key or
+    time are dropped. All frames share one shuffle and one sort.
 
     Scale: rows are grouped by (key, bucket of ``split_seconds``); an event
     also joins the previous bucket's group, as a non-anchor, when it lies
-    within ``seconds`` of its bucket's start. Every window then falls inside
-    one group, a hot key spreads over as many tasks as it has busy buckets, and
-    the extra shuffle volume is about ``seconds / split_seconds``.
+    within the longest frame of its bucket's start. Every window then falls
+    inside one group, a hot key spreads over as many tasks as it has busy
+    buckets, and the extra shuffle volume is about ``longest / split_seconds``.
     """
-    split = max(int(split_seconds or SPLIT_SECONDS), int(seconds), 1)
+    reach = max(int(sec) for sec, _ in frames.values())
+    split = max(int(split_seconds or SPLIT_SECONDS), reach, 1)
     t = epoch_seconds(F.col(ts))
     prepared = (events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
                 .withColumn("_t", t)
                 .withColumn("_b", F.floor(F.col("_t") / F.lit(split))))
-    in_reach = (F.col("_t") - F.col("_b") * F.lit(split)) <= F.lit(int(seconds))
+    in_reach = (F.col("_t") - F.col("_b") * F.lit(split)) <= F.lit(reach)
     spread = prepared.withColumn(
         "_part", F.explode(F.when(in_reach, F.array(F.col("_b"), F.col("_b") - 1)).otherwise(F.array(F.col("_b")))))
-    w = Window.partitionBy(key, "_part").orderBy("_t").rangeBetween(0, int(seconds))
-    computed = spread.select("*", *[fn(w).alias(name) for name, fn in aggs.items()])
+    base = Window.partitionBy(key, "_part").orderBy("_t")
+    computed = spread.select("*", *[fn(base.rangeBetween(0, int(sec))).alias(name)
+                                    for name, (sec, fn) in frames.items()])
     return computed.where(F.col("_part") == F.col("_b")).drop("_t", "_b", "_part")
 
 
+def forward_window(events: DataFrame, key: str, ts: str, seconds: int,
+                   aggs: Mapping[str, Callable[[Window], Column]],
+                   split_seconds: int | None = None) -> DataFrame:
+    """:func:`forward_windows` with one frame length, ``seconds``, for every aggregate."""
+    return forward_windows(events, key, ts, {name: (seconds, fn) for name, fn in aggs.items()}, split_seconds)
+
+
 def first_hit(df: DataFrame, key: str, order: Sequence[str], condition: Column | None = None,
               columns: Sequence[str] | None = None) -> DataFrame:
     """Per key, the earliest row by ``order`` among rows meeting ``condition``.

@@ -138,14 +138,23 @@ def card_state_at_txn(fact: DataFrame, scd2: DataFrame) -> DataFrame:
 
 
 def fraud_mart_refresh(fact: DataFrame, scd2: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFrame:
-    """Rebuild the three alert tables and the daily mart; returns all alerts in one table."""
-    fact = fact.select(*warehouse.FACT_COLUMNS)
-    rapid = wh.replace("cdm_fraud_rapid_withdrawals", fraud.fraud_rapid_withdrawals(fact, now))
-    probe = wh.replace("cdm_fraud_amount_probe", fraud.fraud_amount_probe(fact, now))
-    blocked = wh.replace("cdm_fraud_blocked_card_attempts",
-                         fraud.fraud_blocked_card_attempts(card_state_at_txn(fact, scd2), now))
-    wh.replace("dm_fraud_daily", fraud.fraud_daily(rapid, probe, blocked))
-    return fraud.all_alerts(rapid, probe, blocked)
+    """Rebuild the three alert tables and the daily mart; returns all alerts in one table.
+
+    The card's state at each transaction is looked up only for withdrawals of
+    known cards (the detectors' events), the three detectors run in one pass,
+    and the combined alerts are stored once; each detector's table and the
+    mart are then cut from the stored alerts.
+    """
+    events = fraud.card_withdrawals(fact.select(*warehouse.FACT_COLUMNS))
+    alerts = wh.replace("cdm_fraud_alerts", fraud.fraud_alerts(card_state_at_txn(events, scd2), now))
+    tables = {"rapid_withdrawals": "cdm_fraud_rapid_withdrawals", "amount_probe": "cdm_fraud_amount_probe",
+              "blocked_card_attempts": "cdm_fraud_blocked_card_attempts"}
+    for fraud_type, table in tables.items():
+        rows = alerts.where(F.col("fraud_type") == fraud_type)
+        columns = fraud.MART_ALERT_COLUMNS if fraud_type == "blocked_card_attempts" else fraud.ALERT_COLUMNS
+        wh.replace(table, rows.select(*columns))
+    wh.replace("dm_fraud_daily", fraud.fraud_daily(alerts))
+    return alerts
 
 
 def incremental_refresh(spark: SparkSession, source, messages: DataFrame, wh: Warehouse,

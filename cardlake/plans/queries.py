@@ -286,9 +286,18 @@ def dim_card_scd2(spark: SparkSession, root: str) -> DataFrame:
     return wh.replace("dim_card_scd2", _card_versions(spark, root))
 
 
+def _stored_fact_and_versions(spark: SparkSession, root: str, job: str):
+    """The fact and the card versions, each computed once and stored, as the scheduled jobs do."""
+    wh = _wh(spark, job)
+    fact = wh.replace("fact_atm_transaction", _fact(spark, root))
+    versions = wh.replace("dim_card_scd2", _card_versions(spark, root))
+    return wh, fact, versions
+
+
 def card_status_at_txn(spark: SparkSession, root: str) -> DataFrame:
     """Each transaction with the card's status and deletion flag in force at its time."""
-    return (jobs.card_state_at_txn(_fact(spark, root), _card_versions(spark, root))
+    _, fact, versions = _stored_fact_and_versions(spark, root, "card_status_at_txn")
+    return (jobs.card_state_at_txn(fact, versions)
             .select("txn_id", "txn_ts", "card_id", "card_status_at_txn", "card_is_deleted"))
 
 
@@ -326,39 +335,35 @@ def fraud_amount_probe(spark: SparkSession, root: str) -> DataFrame:
     return wh.replace("cdm_fraud_amount_probe", fraud.fraud_amount_probe(_fact(spark, root), AS_OF))
 
 
-def _blocked(spark: SparkSession, root: str) -> DataFrame:
-    with_state = jobs.card_state_at_txn(_fact(spark, root), _card_versions(spark, root))
-    return fraud.fraud_blocked_card_attempts(with_state, AS_OF)
-
-
 def fraud_blocked_card_attempts(spark: SparkSession, root: str) -> DataFrame:
     """Each card's first run of failed withdrawals while blocked, closed or deleted, stored."""
-    wh = _wh(spark, "fraud_blocked_card_attempts")
-    return wh.replace("cdm_fraud_blocked_card_attempts", _blocked(spark, root))
+    wh, fact, versions = _stored_fact_and_versions(spark, root, "fraud_blocked_card_attempts")
+    with_state = jobs.card_state_at_txn(fraud.card_withdrawals(fact), versions)
+    return wh.replace("cdm_fraud_blocked_card_attempts", fraud.fraud_blocked_card_attempts(with_state, AS_OF))
 
 
-def _three_detectors(spark: SparkSession, root: str):
-    fact = _fact(spark, root)
-    return (fraud.fraud_rapid_withdrawals(fact, AS_OF), fraud.fraud_amount_probe(fact, AS_OF),
-            _blocked(spark, root))
+def _all_alerts(spark: SparkSession, root: str, job: str):
+    wh, fact, versions = _stored_fact_and_versions(spark, root, job)
+    with_state = jobs.card_state_at_txn(fraud.card_withdrawals(fact), versions)
+    return wh, fraud.fraud_alerts(with_state, AS_OF)
 
 
 def union_alerts(spark: SparkSession, root: str) -> DataFrame:
     """All alerts of the three detectors as (date, type) pairs."""
-    return fraud.union_alerts(*_three_detectors(spark, root))
+    _, alerts = _all_alerts(spark, root, "union_alerts")
+    return fraud.union_alerts(alerts)
 
 
 def fraud_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily fraud mart: newly flagged cards per day and fraud type, stored."""
-    wh = _wh(spark, "fraud_daily")
-    return wh.replace("dm_fraud_daily", fraud.fraud_daily(*_three_detectors(spark, root))).orderBy(
-        "fraud_dt", "fraud_type")
+    wh, alerts = _all_alerts(spark, root, "fraud_daily")
+    return wh.replace("dm_fraud_daily", fraud.fraud_daily(alerts)).orderBy("fraud_dt", "fraud_type")
 
 
 def fraud_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the three alert tables and the daily mart; all alerts in one table."""
-    wh = _wh(spark, "fraud_mart_refresh")
-    return jobs.fraud_mart_refresh(_fact(spark, root), _card_versions(spark, root), wh, AS_OF)
+    wh, fact, versions = _stored_fact_and_versions(spark, root, "fraud_mart_refresh")
+    return jobs.fraud_mart_refresh(fact, versions, wh, AS_OF)
 
 
 # ---------------------------------------------------------------- change data capture

@@ -119,3 +119,13 @@ def test_alert_columns_and_mart(fact, versions):
     assert [(r["fraud_dt"], r["fraud_type"]) for r in mart] == sorted((r["fraud_dt"], r["fraud_type"]) for r in mart)
     first = rapid.where(F.col("card_id") == 5).first()
     assert first["fraud_dt"] == dt.date(2026, 10, 1) and first["loaded_at"] == NOW.replace(tzinfo=None)
+
+
+@pytest.mark.parametrize("split", [None, 1200])
+def test_one_pass_equals_the_three_detectors(fact, versions, split):
+    state = jobs.card_state_at_txn(fact, versions)
+    combined = fraud.fraud_alerts(state, NOW, split_seconds=split)
+    separate = fraud.all_alerts(fraud.fraud_rapid_withdrawals(fact, NOW), fraud.fraud_amount_probe(fact, NOW),
+                                fraud.fraud_blocked_card_attempts(state, NOW))
+    assert combined.columns == separate.columns
+    assert sorted(map(tuple, combined.collect())) == sorted(map(tuple, separate.collect()))
