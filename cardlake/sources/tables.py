@@ -34,6 +34,8 @@ class JdbcSource:
 
     ``bounds`` maps a table to ``(lower, upper)`` key bounds so that the read is
     spread over ``partitions`` tasks; tables without bounds are read by one task.
+    ``tables`` maps an entity to its qualified table name when that is not
+    ``<schema_name>.<entity>``.
     """
 
     url: str
@@ -41,6 +43,10 @@ class JdbcSource:
     schema_name: str = "public"
     partitions: int = 64
     bounds: dict = field(default_factory=dict)
+    tables: dict = field(default_factory=dict)
+
+    def table_name(self, entity: str) -> str:
+        return self.tables.get(entity, f"{self.schema_name}.{entity}")
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
@@ -62,7 +68,7 @@ def snapshot_extract(spark: SparkSession, source, table: str) -> DataFrame:
         reader = spark.read.format("jdbc").option("url", source.url)
         for k, v in source.properties.items():
             reader = reader.option(k, v)
-        reader = reader.option("dbtable", f"{source.schema_name}.{table}")
+        reader = reader.option("dbtable", source.table_name(table))
         if table in source.bounds:
             lo, hi = source.bounds[table]
             reader = (reader.option("partitionColumn", key).option("lowerBound", lo)
