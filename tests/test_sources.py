@@ -42,7 +42,7 @@ def test_jdbc_snapshot_is_split_and_equals_parquet(spark):
     assert jdbc.columns == parquet.columns and jdbc.schema == parquet.schema
     assert _rows(jdbc) == _rows(parquet)
     above = incremental_extract(jdbc, hi // 2)
-    assert "GreaterThan(TXN_ID," in _pushed_filters(above).upper()
+    assert "*GreaterThan(txn_id," in _pushed_filters(above)
     assert _rows(above) == _rows(incremental_extract(parquet, hi // 2))
 
 
