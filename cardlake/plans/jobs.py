@@ -27,7 +27,7 @@ from ..functions.columns import UNKNOWN_STATUS
 from ..operators import cdc, fraud, incremental, monitoring, temporal, warehouse
 from ..sources import schemas
 from ..sources.store import append_increment, full_refresh, write_monthly
-from ..sources.tables import incremental_extract, read_if_exists, snapshot_extract
+from ..sources.tables import incremental_extract, read_if_exists, snapshot_extract, table_exists
 
 ENTITIES = ("customer", "account", "card", "terminal")
 SCD2_COLUMNS = ("card_sk", "card_id", "card_number", "account_id", "status", "opened_at", "closed_at",
@@ -57,9 +57,14 @@ class Warehouse:
         """Replace a table with ``df`` computed from the table itself.
 
         ``df`` is checkpointed to the session's shared folder first, which cuts
-        its dependence on the stored files before they are overwritten.
+        its dependence on the stored files before they are overwritten. Before
+        the table's first load there is nothing to protect, so it is written
+        directly.
         """
-        shared_folder(df.sparkSession)
+        spark = df.sparkSession
+        if not table_exists(spark, self.path(table)):
+            return full_refresh(df, self.path(table))
+        shared_folder(spark)
         return full_refresh(df.checkpoint(eager=True), self.path(table))
 
 
@@ -170,12 +175,10 @@ def incremental_refresh(spark: SparkSession, source, messages: DataFrame, wh: Wa
     for entity, (schema, key) in schemas.SOURCES.items():
         stg = wh.replace(f"stg_{entity}", warehouse.conform_source(snapshot_extract(spark, source, entity), now))
         if entity == "transaction":
-            target = wh.read(spark, "raw_transaction", schemas.RAW_TRANSACTION)
-            merged = incremental.append_above_max_id(stg, target, now)
+            raw[entity] = append_above_highest_id(spark, stg, wh, "raw_transaction", now)
         else:
             target = wh.read(spark, f"raw_{entity}", _raw_schema(stg))
-            merged = incremental.merge_changed(stg, target, key, now)
-        raw[entity] = wh.rebuild(f"raw_{entity}", merged)
+            raw[entity] = wh.rebuild(f"raw_{entity}", incremental.merge_changed(stg, target, key, now))
     dims = {e: wh.replace(f"dim_{e}", warehouse.dimension(raw[e], e, now)) for e in ENTITIES}
     scd2 = card_history(spark, messages, wh, now)
     fact = _fact(raw["transaction"].dropDuplicates(["txn_id"]), dims, now, dedupe_dims=True)
@@ -184,6 +187,20 @@ def incremental_refresh(spark: SparkSession, source, messages: DataFrame, wh: Wa
     return spark.read.parquet(wh.path("dm_fraud_daily")).orderBy("fraud_dt", "fraud_type")
 
 
+def append_above_highest_id(spark: SparkSession, stg: DataFrame, wh: Warehouse, table: str,
+                            now: dt.datetime, key: str = "txn_id") -> DataFrame:
+    """Append staged rows with ids above the stored table's highest id; returns the table as stored.
+
+    Only the new rows are written, so the large raw transaction table is never
+    rewritten. A re-run after a failure finds the higher id and appends nothing.
+    """
+    target = wh.read(spark, table, schemas.RAW_TRANSACTION)
+    m = incremental.highest(target, key) or 0
+    delta = stg.drop("extracted_at").where(F.col(key) > F.lit(m)).withColumn("loaded_at", F.lit(now).cast("timestamp"))
+    delta.select(*target.columns).write.mode("append").parquet(wh.path(table))
+    return spark.read.schema(target.schema).parquet(wh.path(table))
+
+
 def _raw_schema(stg: DataFrame) -> StructType:
     return warehouse.raw_snapshot(stg, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).schema
 

@@ -89,6 +89,17 @@ def incremental_extract(source_txn: DataFrame, last_id: int, id_col: str = "txn_
     return source_txn.where(F.col(id_col) > F.lit(int(last_id)))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table exists at ``path``."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return False
+        raise
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table at ``path``, or an empty table of ``schema`` when there is none."""
     try:
