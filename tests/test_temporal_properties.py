@@ -102,3 +102,21 @@ def test_scd2_and_as_of_match_brute_force(spark, seed, split):
         expected_pit[i] = match[0]["st"] if match else None
     assert got_pit == expected_pit
     assert joined.count() == len(events)
+
+
+def test_a_hot_key_is_spread_over_many_tasks(spark):
+    """One key with all rows over ten hours lands in several tasks, not one."""
+    rows = [(i, 1, T0 + dt.timedelta(seconds=7 * i), i % 5) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, k long, ts timestamp, terminal long")
+    windows = temporal.forward_window(df, "k", "ts", 600, {"n": lambda w: F.count(F.lit(1)).over(w)}, 600)
+    assert windows.select(F.spark_partition_id()).distinct().count() > 1
+    changes = df.select(F.col("k").alias("card_id"), F.col("ts").alias("src_ts"), F.lit(0).alias("p"),
+                        F.col("id").alias("o"), F.lit("active").alias("status"))
+    versions = temporal.scd2(changes, "card_id", "src_ts", ("p", "o"), NOW, split_seconds=600)
+    local = versions.select("card_id", "valid_from", F.spark_partition_id().alias("task"))
+    assert local.select("task").distinct().count() > 1
+    assert versions.where(F.col("is_current") == 1).count() == 1
+    keyed = versions.select(F.col("card_id").alias("k"), "valid_from", "valid_to", "p", "o", "status")
+    joined = temporal.point_in_time(df, keyed, "k", "ts", ["status"], tiebreak=("p", "o"), split_seconds=600)
+    assert joined.select(F.spark_partition_id()).distinct().count() > 1
+    assert joined.where(F.col("status").isNull()).count() == 0
