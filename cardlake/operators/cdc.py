@@ -38,8 +38,11 @@ TOPIC_KINDS = ((".transaction", "transaction"), (".card", "card"))
 # Key column of each log's table.
 LOG_KEYS = {"transaction": "txn_id", "card": "card_id"}
 
-_ENVELOPE = "op string, ts_ms long, before string, after string"
+_ENVELOPE = "op string, ts_ms long, before string, after string, _corrupt string"
 _OUTER = "payload string, " + _ENVELOPE
+# The parser diverts the raw text of malformed JSON, of JSON that is not an object, and of an
+# object with a field of the wrong type into this field; the other fields keep what parsed.
+_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 # Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC: the range a timestamp holds.
 _MIN_MS, _MAX_MS = -62135596800000, 253402300799999
 
@@ -63,27 +66,43 @@ def _image_or_empty(c: Column) -> Column:
     return F.coalesce(c, F.lit("{}"))
 
 
+def _parsed_object(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, _CORRUPT)
+
+
+def _is_object(text: Column, parsed: Column) -> Column:
+    """Whether ``text`` is a JSON object.
+
+    A clean parse is one. Only text the parser diverted (rare) has its keys
+    listed, which tells a wrongly typed field inside an object from text that
+    is malformed or not an object.
+    """
+    return parsed.isNotNull() & (parsed["_corrupt"].isNull() | F.json_object_keys(text).isNotNull())
+
+
 def _envelopes(messages: DataFrame, now) -> DataFrame:
     """Messages with their envelope decoded and ``_reason`` set when it is not a change event.
 
     Each message is parsed once as the outer object and, when it is wrapped,
-    once more as its ``payload``.
+    once more as its ``payload``. Only a message whose text mentions
+    ``"payload"`` has its keys listed, to tell a NULL payload from an absent one.
     """
-    outer = _once(messages, "_o", F.struct(F.json_object_keys(F.col("value")).alias("keys"),
-                                           F.from_json(F.col("value"), _OUTER).alias("j")))
-    keys = F.col("_o.keys")
-    wrapped = F.coalesce(F.array_contains(keys, "payload"), F.lit(False))
-    payload_text = F.col("_o.j.payload")
-    inner = _once(outer, "_w", F.when(wrapped, F.struct(F.json_object_keys(payload_text).alias("keys"),
-                                                         F.from_json(payload_text, _ENVELOPE).alias("j"))))
+    value = F.col("value")
+    outer = _once(messages, "_o", F.struct(
+        _parsed_object(value, _OUTER).alias("j"),
+        F.when(value.contains('"payload"'), F.array_contains(F.json_object_keys(value), "payload"))
+         .otherwise(F.lit(False)).alias("has_payload")))
+    is_object = _is_object(value, F.col("_o.j"))
+    wrapped = is_object & F.coalesce(F.col("_o.has_payload"), F.lit(False))
+    inner = _once(outer, "_w", F.when(wrapped, _parsed_object(F.col("_o.j.payload"), _ENVELOPE)))
 
     def field(name: str) -> Column:
-        return F.when(wrapped, F.col("_w.j." + name)).otherwise(F.col("_o.j." + name))
+        return F.when(wrapped, F.col("_w." + name)).otherwise(F.col("_o.j." + name))
 
     ts_ms = field("ts_ms")
     valid_ms = ts_ms.isNotNull() & ts_ms.between(_MIN_MS, _MAX_MS)
-    reason = (F.when(keys.isNull(), F.lit("not_json_object"))
-              .when(wrapped & F.col("_w.keys").isNull(), F.lit("bad_payload"))
+    reason = (F.when(~is_object, F.lit("not_json_object"))
+              .when(wrapped & ~_is_object(F.col("_o.j.payload"), F.col("_w")), F.lit("bad_payload"))
               .when(field("op").isNull(), F.lit("no_op")))
     return inner.select(
         "topic", "partition", "offset", reason.alias("_reason"), field("op").alias("op"),
@@ -126,14 +145,18 @@ _KEYS = "txn_id long, card_id long"
 
 def _with_image_keys(routed: DataFrame) -> DataFrame:
     """Adds ``_ka``/``_kb``: the table keys found in the after and before images, parsed once each."""
-    keyed = _once(routed, "_ka", F.struct(F.from_json(F.col("after"), _KEYS).alias("j"),
-                                          F.json_object_keys(F.col("after")).alias("keys")))
+    keyed = _once(routed, "_ka", F.from_json(F.col("after"), _KEYS))
     return _once(keyed, "_kb", F.from_json(F.col("before"), _KEYS))
 
 
 def _log_key(kind: str) -> Column:
     key = LOG_KEYS[kind]
-    return F.coalesce(F.col("_ka.j." + key), F.col("_kb." + key))
+    return F.coalesce(F.col("_ka." + key), F.col("_kb." + key))
+
+
+def _non_empty_object(image: Column) -> Column:
+    """An image holding at least one field; images are compact JSON text, as re-serialised by the parser."""
+    return image.startswith("{") & (image != F.lit("{}"))
 
 
 def cdc_transaction_log(routed: DataFrame, now: dt.datetime, ops=TRANSACTION_OPS) -> DataFrame:
@@ -144,7 +167,7 @@ def cdc_transaction_log(routed: DataFrame, now: dt.datetime, ops=TRANSACTION_OPS
     is the after image when it is a non-empty object, else the before image.
     Redeliveries at new offsets stay separate rows.
     """
-    after_has_fields = F.size(F.coalesce(F.col("_ka.keys"), F.array())) > 0
+    after_has_fields = _non_empty_object(F.col("after"))
     rows = _with_image_keys(routed.where((F.col("kind") == "transaction") & F.col("op").isin(list(ops))))
     return (rows.withColumn("txn_id", _log_key("transaction"))
             .where(F.col("txn_id").isNotNull())
