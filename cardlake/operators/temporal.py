@@ -178,13 +178,16 @@ def point_in_time(events: DataFrame, versions: DataFrame, key: str, ts: str, col
 
 
 def event_sequences(df: DataFrame, key: str, order: Sequence[str], arrays: Mapping[str, str],
-                    keep: Sequence[str] = (), chunk_seconds: int = 86400) -> DataFrame:
+                    keep: Sequence[str] = (), chunk_seconds: int = 86400, per_chunk: bool = False) -> DataFrame:
     """One row per key with its rows in ``order`` as parallel arrays.
 
     ``arrays`` maps an output array column to the input column it collects;
     NULL values stay as elements, so all arrays align by position. ``keep``
     columns are taken from the key's first row. Rows are first collected and
-    sorted per (key, day) in parallel, then the sorted days are concatenated.
+    sorted per (key, chunk of ``chunk_seconds``) in parallel, then the sorted
+    chunks are concatenated. With ``per_chunk`` the result stops there: one
+    row per (key, chunk), with ``chunk_start``, which keeps every row bounded
+    however long a key's history grows.
     """
     ts = order[0]
     fields = [*order, *[c for c in dict.fromkeys(arrays.values()) if c not in order], *keep]
@@ -194,6 +197,11 @@ def event_sequences(df: DataFrame, key: str, order: Sequence[str], arrays: Mappi
               .withColumn("_chunk", F.floor(epoch_seconds(F.col(ts)) / F.lit(int(chunk_seconds))))
               .groupBy(key, "_chunk")
               .agg(F.array_sort(F.collect_list(elem)).alias("_rows")))
+    if per_chunk:
+        return chunks.select(
+            key, F.timestamp_seconds(F.col("_chunk") * F.lit(int(chunk_seconds))).alias("chunk_start"),
+            *[F.col("_rows")[0][c].alias(c) for c in keep],
+            *[F.transform("_rows", _field(src)).alias(name) for name, src in arrays.items()])
     whole = (chunks.groupBy(key)
              .agg(F.array_sort(F.collect_list(F.struct(F.col("_chunk"), F.col("_rows")))).alias("_days"))
              .select(key, F.flatten(F.transform("_days", lambda d: d["_rows"])).alias("_rows")))

@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from . import schemas
 
@@ -90,21 +89,15 @@ def incremental_extract(source_txn: DataFrame, last_id: int, id_col: str = "txn_
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table exists at ``path``."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return False
-        raise
+    """Whether a stored table exists at ``path``, asked of the path's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table at ``path``, or an empty table of ``schema`` when there is none."""
-    try:
+    if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.createDataFrame([], schema)

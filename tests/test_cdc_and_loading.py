@@ -165,3 +165,13 @@ def test_event_sequences_keep_nulls_aligned(spark):
     df = spark.createDataFrame(rows, "card long, id long, ts timestamp, terminal long")
     out = temporal.event_sequences(df, "card", ("ts", "id"), {"ids": "id", "terminals": "terminal"}).first()
     assert out["ids"] == [1, 2, 3] and out["terminals"] == [4, 5, None]
+
+
+def test_event_sequences_per_chunk_concatenate_to_the_whole(spark):
+    t = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+    rows = [(1, i, t + dt.timedelta(hours=7 * i), i % 3) for i in range(20)]
+    df = spark.createDataFrame(rows, "card long, id long, ts timestamp, terminal long")
+    arrays = {"ids": "id", "terminals": "terminal"}
+    whole = temporal.event_sequences(df, "card", ("ts", "id"), arrays).first()
+    chunks = temporal.event_sequences(df, "card", ("ts", "id"), arrays, per_chunk=True).orderBy("chunk_start").collect()
+    assert len(chunks) > 1 and [i for c in chunks for i in c["ids"]] == whole["ids"] == list(range(20))

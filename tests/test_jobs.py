@@ -84,3 +84,15 @@ def test_cascade_twice_changes_only_timestamps(spark):
     acc2, card2 = lifecycle.close_accounts_cascade(acc1, card1, customer, NOW + dt.timedelta(hours=1))
     stamps = ("closed_at", "updated_at")
     assert _rows(acc1, stamps) == _rows(acc2, stamps) and _rows(card1, stamps) == _rows(card2, stamps)
+
+
+def test_command_line_runs_a_job(spark):
+    from cardlake.__main__ import main
+
+    root = data_dir("sf0.001")
+    wh = tempfile.mkdtemp(prefix="cardlake-cli-")
+    code = main(["cdc", "--source", root, "--messages", f"{root}/cdc_messages.parquet", "--warehouse", wh,
+                 "--now", "2026-11-02T00:00:00+00:00"])
+    assert code == 0
+    assert spark.read.parquet(f"{wh}/fact_atm_transaction_cdc").count() == spark.read.parquet(
+        f"{wh}/raw_transaction_cdc").count()
