@@ -65,7 +65,8 @@ def is_withdrawal(txn_type: Column, types=WITHDRAWAL_TYPES) -> Column:
 
 
 def is_success(status: Column, statuses=SUCCESS_STATUSES) -> Column:
-    return one_of_ignoring_case(status, statuses)
+    """Whether the status is a successful one, ignoring case; a NULL status is not successful."""
+    return F.coalesce(one_of_ignoring_case(status, statuses), F.lit(False))
 
 
 def stamp(now: dt.datetime | Column) -> Column:

@@ -17,7 +17,7 @@ FIRST_CDC_RUN = "TIMESTAMPTZ '2026-10-25 00:00:00+00'"
 OPEN_END = "TIMESTAMPTZ '2999-12-31 00:00:00+00'"
 # Withdrawal types and successful statuses, compared upper-cased.
 WITHDRAWAL = "upper(txn_type) IN ('CASH_OUT', 'ATM_WITHDRAWAL', 'CASH_WITHDRAWAL')"
-SUCCESS = "upper(status) IN ('APPROVED', 'SUCCESS')"
+SUCCESS = "coalesce(upper(status) IN ('APPROVED', 'SUCCESS'), false)"
 INT_TYPES = "('UBIGINT', 'BIGINT')"
 
 
@@ -159,7 +159,7 @@ RAPID_CTE = _first_hits(
 PROBE_CTE = _first_hits(
     f"fact WHERE card_id IS NOT NULL AND {WITHDRAWAL}", 600,
     f"count(*) FILTER (WHERE b.amount <= 10) AS n_small, "
-    f"coalesce(bool_or(b.amount >= 5000 AND upper(b.status) IN ('APPROVED', 'SUCCESS')), false) AS big",
+    f"coalesce(bool_or(b.amount >= 5000 AND coalesce(upper(b.status) IN ('APPROVED', 'SUCCESS'), false)), false) AS big",
     "n_small >= 3 AND big", (), "amount_probe", "probe")
 BLOCKED_CTE = _first_hits(
     f"card_state WHERE card_id IS NOT NULL AND {WITHDRAWAL} AND NOT ({SUCCESS}) "
@@ -268,7 +268,8 @@ SELECT card_id, txn_id, txn_ts FROM (
 FORWARD_WINDOW_STATS = f"""WITH {FACT},
 ev AS (SELECT * FROM fact WHERE card_id IS NOT NULL AND {WITHDRAWAL})
 SELECT a.txn_id, a.card_id, a.txn_ts, count(*) AS n_events, count(*) FILTER (WHERE b.amount <= 10) AS n_small,
-       coalesce(bool_or(b.amount >= 5000 AND upper(b.status) IN ('APPROVED', 'SUCCESS')), false) AS has_big_success,
+       coalesce(bool_or(b.amount >= 5000 AND coalesce(upper(b.status) IN ('APPROVED', 'SUCCESS'), false)), false)
+         AS has_big_success,
        count(DISTINCT b.terminal_id) AS n_terminals
 FROM ev a JOIN ev b ON a.card_id = b.card_id AND epoch(b.txn_ts) BETWEEN epoch(a.txn_ts) AND epoch(a.txn_ts) + 600
 GROUP BY a.txn_id, a.card_id, a.txn_ts"""

@@ -129,3 +129,12 @@ def test_one_pass_equals_the_three_detectors(fact, versions, split):
                                 fraud.fraud_blocked_card_attempts(state, NOW))
     assert combined.columns == separate.columns
     assert sorted(map(tuple, combined.collect())) == sorted(map(tuple, separate.collect()))
+
+
+def test_a_null_status_counts_as_unsuccessful(spark, versions):
+    rows = [(1100 + i, T0 + dt.timedelta(seconds=100 * i), 100.0, "RUB", 11, "card-11", 11, "a", 11, "C", 1, "C",
+             "atm_withdrawal", None, NOW) for i in range(1, 5)]
+    fact = spark.createDataFrame(rows, FACT_SCHEMA)
+    got = fraud.fraud_blocked_card_attempts(jobs.card_state_at_txn(fact, versions), NOW).collect()
+    assert [r["fraud_txn_id"] for r in got] == [1101]
+    assert _hits(fraud.fraud_rapid_withdrawals(fact, NOW)) == {}
