@@ -217,13 +217,21 @@ RAW_TRANSACTION_COLUMNS = ("txn_id", "card_id", "terminal_id", "txn_ts", "amount
 
 def load_captured_transactions(spark: SparkSession, messages: DataFrame, wh: Warehouse,
                                now: dt.datetime) -> DataFrame:
-    """Load captured transactions above the raw CDC table's highest id; returns the table as stored."""
+    """Load captured transactions above the raw CDC table's highest id; returns the table as stored.
+
+    Each ``txn_id`` is taken once, at its highest log position. Only ids above
+    the stored maximum load, so no stored row can be replaced and the new rows
+    are appended: the table is never rewritten, and a re-run after a failure
+    finds the higher id and appends nothing.
+    """
+    path = wh.path("raw_transaction_cdc")
     target = wh.read(spark, "raw_transaction_cdc", schemas.RAW_TRANSACTION)
     latest = captured_transactions(messages, now)
     m = incremental.highest(target, "txn_id")
     delta = latest if m is None else latest.where(F.col("txn_id") > F.lit(m))
-    delta = delta.withColumn("loaded_at", F.lit(now).cast("timestamp")).select(*RAW_TRANSACTION_COLUMNS)
-    return wh.rebuild("raw_transaction_cdc", incremental.upsert_by_key(target, delta, "txn_id"))
+    rows = delta.withColumn("loaded_at", F.lit(now).cast("timestamp")).select(*RAW_TRANSACTION_COLUMNS)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(schemas.RAW_TRANSACTION).parquet(path)
 
 
 def cdc_refresh(spark: SparkSession, messages: DataFrame, source, wh: Warehouse, now: dt.datetime) -> DataFrame:
