@@ -211,10 +211,18 @@ def cdc_rejected_messages(messages: DataFrame, now: dt.datetime, transaction_ops
 def cdc_dedup(log: DataFrame) -> DataFrame:
     """One row per log position (kafka_partition, kafka_offset); replayed copies collapse.
 
+    Of the copies at one position, the first landed (earliest ``ingested_at``)
+    is kept, so the result does not depend on which copy a task sees first.
     Redeliveries at different positions are all kept. Idempotent. An
     aggregate, so copies collapse map-side before the shuffle.
     """
-    return log.dropDuplicates(["kafka_partition", "kafka_offset"])
+    position = ["kafka_partition", "kafka_offset"]
+    if "ingested_at" not in log.columns:
+        return log.dropDuplicates(position)
+    others = [c for c in log.columns if c not in position and c != "ingested_at"]
+    first = F.min(F.struct(F.col("ingested_at"), *[F.col(c) for c in others])).alias("_first")
+    return (log.groupBy(*position).agg(first)
+            .select(*[F.col(c) if c in position else F.col("_first." + c).alias(c) for c in log.columns]))
 
 
 def _parsed_time(text: Column) -> Column:
