@@ -177,7 +177,7 @@ def incremental_refresh(spark: SparkSession, source, messages: DataFrame, wh: Wa
         if entity == "transaction":
             raw[entity] = append_above_highest_id(spark, stg, wh, "raw_transaction", now)
         else:
-            target = wh.read(spark, f"raw_{entity}", _raw_schema(stg))
+            target = wh.read(spark, f"raw_{entity}", raw_schema(stg))
             raw[entity] = wh.rebuild(f"raw_{entity}", incremental.merge_changed(stg, target, key, now))
     dims = {e: wh.replace(f"dim_{e}", warehouse.dimension(raw[e], e, now)) for e in ENTITIES}
     scd2 = card_history(spark, messages, wh, now)
@@ -201,7 +201,8 @@ def append_above_highest_id(spark: SparkSession, stg: DataFrame, wh: Warehouse,
     return spark.read.schema(target.schema).parquet(wh.path(table))
 
 
-def _raw_schema(stg: DataFrame) -> StructType:
+def raw_schema(stg: DataFrame) -> StructType:
+    """The schema of the raw table a staged table loads into: its columns without extracted_at, plus loaded_at."""
     return warehouse.raw_snapshot(stg, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).schema
 
 
