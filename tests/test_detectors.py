@@ -138,3 +138,18 @@ def test_a_null_status_counts_as_unsuccessful(spark, versions):
     got = fraud.fraud_blocked_card_attempts(jobs.card_state_at_txn(fact, versions), NOW).collect()
     assert [r["fraud_txn_id"] for r in got] == [1101]
     assert _hits(fraud.fraud_rapid_withdrawals(fact, NOW)) == {}
+
+
+def test_alert_dates_are_utc_in_any_session_time_zone(spark):
+    late = dt.datetime(2026, 10, 1, 20, 0, tzinfo=dt.timezone.utc)
+    rows = [(900 + i, late + dt.timedelta(seconds=60 * i), 100.0, "RUB", 9, "card-9", 9, "a", 9, "C", i, "C",
+             "atm_withdrawal", "approved", NOW) for i in range(1, 5)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        fact = spark.createDataFrame(rows, FACT_SCHEMA)
+        got = fraud.fraud_rapid_withdrawals(fact, NOW).select("fraud_dt", F.unix_seconds("fraud_ts").alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got["fraud_dt"] == dt.date(2026, 10, 1)
+    assert got["s"] == int((late + dt.timedelta(seconds=60)).timestamp())
