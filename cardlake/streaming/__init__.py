@@ -1,9 +1,9 @@
 """Structured Streaming consumers of the change topics."""
 
 from .ingest import (
-    MAX_MESSAGES_PER_BATCH, decode_transactions_stream, kafka_change_stream, land_change_logs, landed_logs,
+    MAX_MESSAGES_PER_BATCH, batch_commits, decode_transactions_stream, kafka_change_stream, land_change_logs, landed_logs,
     read_landed_logs,
 )
 
-__all__ = ["MAX_MESSAGES_PER_BATCH", "decode_transactions_stream", "kafka_change_stream", "land_change_logs",
+__all__ = ["MAX_MESSAGES_PER_BATCH", "batch_commits", "decode_transactions_stream", "kafka_change_stream", "land_change_logs",
            "landed_logs", "read_landed_logs"]

@@ -11,7 +11,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cardlake.operators import cdc
+from cardlake.operators import cdc, monitoring
 from cardlake.sources import schemas
 from cardlake.streaming import decode_transactions_stream, land_change_logs, read_landed_logs
 
@@ -51,7 +51,7 @@ def test_landing_survives_a_restart_and_equals_batch(spark):
 
     def run():
         land_change_logs(_stream(spark, topic), f"{work}/txn", f"{work}/card", f"{work}/_ckpt",
-                         clock=lambda: NOW).awaitTermination()
+                         clock=lambda: NOW, commits=f"{work}/commits", group="g").awaitTermination()
 
     _publish(spark, first, topic)
     run()
@@ -70,6 +70,10 @@ def test_landing_survives_a_restart_and_equals_batch(spark):
     assert sorted(map(tuple, got_card.collect())) == sorted(
         map(tuple, card.select("kafka_partition", "kafka_offset", "card_id", "op").collect()))
     assert landed.count() == landed.select("log", "kafka_partition", "kafka_offset").distinct().count()
+    commits = spark.read.schema(schemas.CONSUMER_COMMITS).parquet(f"{work}/commits")
+    topics = ("bank.public.transaction", "bank.public.card")
+    lag = monitoring.partition_lag(batch, commits, "g", topics)
+    assert lag.count() == 2 and all(r["lag"] == 0 for r in lag.collect())
 
 
 def test_decode_stream_survives_a_restart_and_equals_batch(spark):
