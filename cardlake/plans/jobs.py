@@ -177,8 +177,7 @@ def incremental_refresh(spark: SparkSession, source, messages: DataFrame, wh: Wa
         if entity == "transaction":
             raw[entity] = append_above_highest_id(spark, stg, wh, "raw_transaction", now)
         else:
-            target = wh.read(spark, f"raw_{entity}", raw_schema(stg))
-            raw[entity] = wh.rebuild(f"raw_{entity}", incremental.merge_changed(stg, target, key, now))
+            raw[entity] = merge_into(spark, wh, f"raw_{entity}", stg, key, now)
     dims = {e: wh.replace(f"dim_{e}", warehouse.dimension(raw[e], e, now)) for e in ENTITIES}
     scd2 = card_history(spark, messages, wh, now)
     fact = _fact(raw["transaction"].dropDuplicates(["txn_id"]), dims, now, dedupe_dims=True)
@@ -187,6 +186,21 @@ def incremental_refresh(spark: SparkSession, source, messages: DataFrame, wh: Wa
     return spark.read.parquet(wh.path("dm_fraud_daily")).orderBy("fraud_dt", "fraud_type")
 
 
+def merge_into(spark: SparkSession, wh: Warehouse, table: str, stg: DataFrame, key: str,
+               now: dt.datetime, cursor: str = "updated_at") -> DataFrame:
+    """Merge staged rows changed since the stored table's latest ``cursor`` into it by ``key``.
+
+    When nothing changed, the stored table already is the result and is not
+    rewritten; otherwise it is rebuilt from itself and the delta.
+    """
+    target = wh.read(spark, table, raw_schema(stg))
+    delta = incremental.changed_since(stg.drop("extracted_at"), target, cursor)
+    if table_exists(spark, wh.path(table)) and delta.isEmpty():
+        return target
+    return wh.rebuild(table, incremental.upsert_by_key(target, delta.withColumn("loaded_at", F.lit(now).cast(
+        "timestamp")), key))
+
+
 def append_above_highest_id(spark: SparkSession, stg: DataFrame, wh: Warehouse, table: str,
                             now: dt.datetime, key: str = "txn_id") -> DataFrame:
     """Append staged rows with ids above the stored table's highest id; returns the table as stored.
