@@ -120,6 +120,30 @@ def versions_from_card_log(card_log: DataFrame, now: dt.datetime) -> DataFrame:
         *SCD2_COLUMNS)
 
 
+def refresh_card_versions(spark: SparkSession, card_log: DataFrame, wh: Warehouse, now: dt.datetime,
+                          table: str = "dim_card_scd2") -> DataFrame:
+    """Bring the stored card versions up to date with a landed card log; returns them as stored.
+
+    Only cards with log positions not yet versioned are recomputed, each from
+    its whole log, so a late change with an older time still lands in the
+    right place; every other card keeps its stored versions (and their
+    ``loaded_at``). The result equals a full rebuild apart from ``loaded_at``,
+    at the cost of the changed cards' history instead of the whole log. With
+    no stored versions it is a full build.
+    """
+    position = ["kafka_partition", "kafka_offset"]
+    if not table_exists(spark, wh.path(table)):
+        return wh.replace(table, versions_from_card_log(card_log, now))
+    stored = spark.read.parquet(wh.path(table))
+    fresh = card_log.join(stored.select(*position), position, "left_anti")
+    changed = fresh.select("card_id").distinct()
+    if changed.isEmpty():
+        return stored
+    recomputed = versions_from_card_log(card_log.join(changed, "card_id", "left_semi"), now)
+    kept = stored.join(changed, "card_id", "left_anti").select(*stored.columns)
+    return wh.rebuild(table, kept.unionByName(recomputed.select(*stored.columns)))
+
+
 def card_history(spark: SparkSession, messages: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFrame:
     """Rebuild the versioned card table from the card change log; returns it as stored."""
     log = cdc.cdc_card_log(cdc.cdc_route(cdc.cdc_unwrap(messages, now)), now)

@@ -96,3 +96,23 @@ def test_command_line_runs_a_job(spark):
     assert code == 0
     assert spark.read.parquet(f"{wh}/fact_atm_transaction_cdc").count() == spark.read.parquet(
         f"{wh}/raw_transaction_cdc").count()
+
+
+def test_incremental_card_versions_equal_a_full_rebuild(spark):
+    from cardlake.operators import cdc
+
+    root = data_dir("odd")
+    messages = read_table(spark, root, "cdc_messages")
+    wh = jobs.Warehouse(tempfile.mkdtemp(prefix="cardlake-scd2-"))
+
+    def log(msgs, now):
+        return cdc.cdc_card_log(cdc.cdc_route(cdc.cdc_unwrap(msgs, now)), now)
+
+    cut = dt.datetime(2026, 10, 10, tzinfo=dt.timezone.utc)
+    first = jobs.refresh_card_versions(spark, log(messages.where(F.col("msg_ts") < F.lit(cut)), cut), wh, cut)
+    assert first.count() > 0
+    second = jobs.refresh_card_versions(spark, log(messages, NOW), wh, NOW)
+    full = jobs.versions_from_card_log(log(messages, NOW), NOW)
+    assert _rows(second) == _rows(full)
+    again = jobs.refresh_card_versions(spark, log(messages, NOW), wh, NOW)
+    assert _rows(again, drop=()) == _rows(second, drop=())
