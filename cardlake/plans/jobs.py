@@ -245,9 +245,13 @@ def raw_schema(stg: DataFrame) -> StructType:
 
 
 def captured_transactions(messages: DataFrame, now: dt.datetime) -> DataFrame:
-    """Decoded transactions of the change log, one per ``txn_id``: the one at the highest log position."""
-    log = cdc.cdc_dedup(cdc.cdc_transaction_log(cdc.cdc_route(cdc.cdc_unwrap(messages, now)), now))
-    return cdc.latest_by_position(cdc.cdc_decode_transactions(log))
+    """Decoded transactions of the change messages, one per ``txn_id``: the one at the highest log position."""
+    return captured_from_log(cdc.cdc_transaction_log(cdc.cdc_route(cdc.cdc_unwrap(messages, now)), now))
+
+
+def captured_from_log(transaction_log: DataFrame) -> DataFrame:
+    """Decoded transactions of a landed transaction log, one per ``txn_id``, at its highest log position."""
+    return cdc.latest_by_position(cdc.cdc_decode_transactions(cdc.cdc_dedup(transaction_log)))
 
 
 RAW_TRANSACTION_COLUMNS = ("txn_id", "card_id", "terminal_id", "txn_ts", "amount", "currency_code", "txn_type",
@@ -263,9 +267,13 @@ def load_captured_transactions(spark: SparkSession, messages: DataFrame, wh: War
     are appended: the table is never rewritten, and a re-run after a failure
     finds the higher id and appends nothing.
     """
+    return append_captured(spark, captured_transactions(messages, now), wh, now)
+
+
+def append_captured(spark: SparkSession, latest: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFrame:
+    """Append captured transactions with ids above the raw CDC table's highest id; returns the table as stored."""
     path = wh.path("raw_transaction_cdc")
     target = wh.read(spark, "raw_transaction_cdc", schemas.RAW_TRANSACTION)
-    latest = captured_transactions(messages, now)
     m = incremental.highest(target, "txn_id")
     delta = latest if m is None else latest.where(F.col("txn_id") > F.lit(m))
     rows = delta.withColumn("loaded_at", F.lit(now).cast("timestamp")).select(*RAW_TRANSACTION_COLUMNS)
@@ -287,6 +295,21 @@ def cdc_refresh(spark: SparkSession, messages: DataFrame, source, wh: Warehouse,
     return wh.replace("fact_atm_transaction_cdc", fact)
 
 
+def cdc_refresh_from_logs(spark: SparkSession, transaction_log: DataFrame, card_log: DataFrame, source,
+                          wh: Warehouse, now: dt.datetime) -> DataFrame:
+    """The change-data job over logs landed by the streaming consumer; returns the fact.
+
+    Loads captured transactions above the raw CDC table's highest id, brings
+    the card history up to date incrementally (only cards with new log
+    positions are recomputed), and rebuilds the fact from the captured
+    transactions with the source snapshot's entities as dimensions.
+    """
+    captured = append_captured(spark, captured_from_log(transaction_log), wh, now)
+    refresh_card_versions(spark, card_log, wh, now)
+    dims = {e: snapshot_extract(spark, source, e) for e in ENTITIES}
+    return wh.replace("fact_atm_transaction_cdc", _fact(captured, dims, now, dedupe_dims=False))
+
+
 def lag_monitor(metrics: DataFrame, wh: Warehouse) -> DataFrame:
     """One monitoring run: append ``metrics`` to the metrics table, then fail on a breach.
 

@@ -116,3 +116,17 @@ def test_incremental_card_versions_equal_a_full_rebuild(spark):
     assert _rows(second) == _rows(full)
     again = jobs.refresh_card_versions(spark, log(messages, NOW), wh, NOW)
     assert _rows(again, drop=()) == _rows(second, drop=())
+
+
+def test_cdc_refresh_from_landed_logs_equals_the_message_job(spark):
+    from cardlake.operators import cdc
+
+    root = data_dir("sf0.001")
+    messages = read_table(spark, root, "cdc_messages")
+    routed = cdc.cdc_route(cdc.cdc_unwrap(messages, NOW))
+    txn_log, card_log = cdc.cdc_transaction_log(routed, NOW), cdc.cdc_card_log(routed, NOW)
+    from_logs = jobs.cdc_refresh_from_logs(spark, txn_log, card_log, ParquetSource(root),
+                                           jobs.Warehouse(tempfile.mkdtemp(prefix="cardlake-logs-")), NOW)
+    from_messages = jobs.cdc_refresh(spark, messages, ParquetSource(root),
+                                     jobs.Warehouse(tempfile.mkdtemp(prefix="cardlake-msgs-")), NOW)
+    assert _rows(from_logs) == _rows(from_messages)
