@@ -3,6 +3,7 @@
     python -m cardlake snapshot    --source /data/bank --warehouse /lake/wh
     python -m cardlake incremental --source /data/bank --messages /data/bank/cdc_messages.parquet --warehouse /lake/wh
     python -m cardlake cdc         --source /data/bank --messages /data/bank/cdc_messages.parquet --warehouse /lake/wh
+    python -m cardlake cdc-logs    --source /data/bank --transaction-log /lake/stg_cdc_transaction --card-log /lake/stg_cdc_card --warehouse /lake/wh
     python -m cardlake lag-monitor --messages /data/bank/cdc_messages.parquet --commits /data/bank/consumer_commits.parquet --warehouse /lake/wh
 
 ``--source`` is a folder with one Parquet table per source entity
@@ -27,10 +28,12 @@ from .sources import ParquetSource, schemas
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cardlake", description="Run one scheduled warehouse job.")
-    parser.add_argument("job", choices=["snapshot", "incremental", "cdc", "lag-monitor"])
+    parser.add_argument("job", choices=["snapshot", "incremental", "cdc", "cdc-logs", "lag-monitor"])
     parser.add_argument("--source", help="folder of source tables")
     parser.add_argument("--messages", help="landed change messages (Parquet)")
     parser.add_argument("--commits", help="consumer commits (Parquet)")
+    parser.add_argument("--transaction-log", help="landed transaction change log (Parquet)")
+    parser.add_argument("--card-log", help="landed card change log (Parquet)")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder")
     parser.add_argument("--now", help="run time, ISO 8601; default now (UTC)")
     args = parser.parse_args(argv)
@@ -49,6 +52,9 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.incremental_refresh(spark, ParquetSource(args.source), messages(), wh, now)
     elif args.job == "cdc":
         result = jobs.cdc_refresh(spark, messages(), ParquetSource(args.source), wh, now)
+    elif args.job == "cdc-logs":
+        result = jobs.cdc_refresh_from_logs(spark, spark.read.parquet(args.transaction_log),
+                                            spark.read.parquet(args.card_log), ParquetSource(args.source), wh, now)
     else:
         commits = spark.read.schema(schemas.CONSUMER_COMMITS).parquet(args.commits)
         lag = monitoring.partition_lag(messages(), commits)
