@@ -32,7 +32,8 @@ class JdbcSource:
     """A relational source read over JDBC, split on the table's numeric key.
 
     ``bounds`` maps a table to ``(lower, upper)`` key bounds so that the read is
-    spread over ``partitions`` tasks; tables without bounds are read by one task.
+    spread over ``partitions`` tasks; for a table without given bounds they are
+    asked of the database (``MIN``/``MAX`` of the key) before the read.
     ``tables`` maps an entity to its qualified table name when that is not
     ``<schema_name>.<entity>``.
     """
@@ -64,12 +65,10 @@ def snapshot_extract(spark: SparkSession, source, table: str) -> DataFrame:
     schema, key = schemas.SOURCES[table]
     columns = [f.name for f in schema.fields]
     if isinstance(source, JdbcSource):
-        reader = spark.read.format("jdbc").option("url", source.url)
-        for k, v in source.properties.items():
-            reader = reader.option(k, v)
-        reader = reader.option("dbtable", source.table_name(table))
-        if table in source.bounds:
-            lo, hi = source.bounds[table]
+        bounds = source.bounds.get(table) or _key_bounds(spark, source, table, key)
+        reader = _jdbc_reader(spark, source).option("dbtable", source.table_name(table))
+        if bounds is not None and bounds[0] is not None:
+            lo, hi = bounds
             reader = (reader.option("partitionColumn", key).option("lowerBound", lo)
                       .option("upperBound", hi).option("numPartitions", source.partitions))
         df = reader.option("customSchema", ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)).load()
@@ -79,6 +78,28 @@ def snapshot_extract(spark: SparkSession, source, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(source.path(source.prefix + table)).select(*columns)
 
 
+def _jdbc_reader(spark: SparkSession, source: JdbcSource):
+    reader = spark.read.format("jdbc").option("url", source.url)
+    for k, v in source.properties.items():
+        reader = reader.option(k, v)
+    return reader
+
+
+def _key_bounds(spark: SparkSession, source: JdbcSource, table: str, key: str):
+    """The key's lowest and highest value, computed by the database; None when the read is not split.
+
+    Aggregate pushdown is requested, so where the database's dialect supports
+    it (PostgreSQL does) only one row crosses the wire; elsewhere Spark reads
+    the key column alone to compute them. Give ``bounds`` to skip this step.
+    """
+    if source.partitions <= 1:
+        return None
+    keys = (_jdbc_reader(spark, source).option("dbtable", source.table_name(table))
+            .option("pushDownAggregate", "true").load().select(key))
+    row = keys.agg(F.min(key), F.max(key)).first()
+    return (row[0], row[1]) if row is not None else None
+
+
 def incremental_extract(source_txn: DataFrame, last_id: int, id_col: str = "txn_id") -> DataFrame:
     """Source rows whose id is strictly above the load cursor ``last_id``.
 

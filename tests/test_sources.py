@@ -44,6 +44,10 @@ def test_jdbc_snapshot_is_split_and_equals_parquet(spark):
     above = incremental_extract(jdbc, hi // 2)
     assert "*GreaterThan(txn_id," in _pushed_filters(above)
     assert _rows(above) == _rows(incremental_extract(parquet, hi // 2))
+    unbounded = JdbcSource(url=f"jdbc:derby:{db}", properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"},
+                           partitions=3, tables={"transaction": "APP.BANK_TRANSACTION"})
+    found = snapshot_extract(spark, unbounded, "transaction")
+    assert found.rdd.getNumPartitions() == 3 and _rows(found) == _rows(parquet)
 
 
 def test_cursor_filter_reaches_the_parquet_scan(spark):
