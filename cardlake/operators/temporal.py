@@ -37,14 +37,16 @@ def forward_windows(events: DataFrame, key: str, ts: str,
     also holds earlier events of the same second. Events with a NULL key or
     time are dropped. All frames share one shuffle and one sort.
 
-    Scale: rows are grouped by (key, bucket of ``split_seconds``); an event
+    Scale: rows are grouped by (key, bucket of ``split_seconds``, by default
+    an hour or three times the longest frame, whichever is longer); an event
     also joins the previous bucket's group, as a non-anchor, when it lies
     within the longest frame of its bucket's start. Every window then falls
     inside one group, a hot key spreads over as many tasks as it has busy
     buckets, and the extra shuffle volume is about ``longest / split_seconds``.
     """
     reach = max(int(sec) for sec, _ in frames.values())
-    split = max(int(split_seconds or SPLIT_SECONDS), reach, 1)
+    # By default a bucket spans at least three windows, so at most about a third of the rows are copied.
+    split = max(int(split_seconds), reach, 1) if split_seconds else max(SPLIT_SECONDS, 3 * reach, 1)
     t = epoch_seconds(F.col(ts))
     prepared = (events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
                 .withColumn("_t", t)

@@ -30,11 +30,10 @@ def _events(seed: int, n: int = 400):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("split", [None, 300, 450])
-def test_forward_window_matches_brute_force(spark, seed, split):
+@pytest.mark.parametrize("split,win", [(None, 300), (300, 300), (450, 300), (None, 2000)])
+def test_forward_window_matches_brute_force(spark, seed, split, win):
     rows = _events(seed)
     df = spark.createDataFrame(rows, "id long, k long, ts timestamp, terminal long")
-    win = 300
     aggs = {"n": lambda w: F.count(F.lit(1)).over(w),
             "nt": lambda w: F.size(F.collect_set("terminal").over(w))}
     got = {r["id"]: (r["n"], r["nt"]) for r in temporal.forward_window(df, "k", "ts", win, aggs, split).collect()}
