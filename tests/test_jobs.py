@@ -130,3 +130,17 @@ def test_cdc_refresh_from_landed_logs_equals_the_message_job(spark):
     from_messages = jobs.cdc_refresh(spark, messages, ParquetSource(root),
                                      jobs.Warehouse(tempfile.mkdtemp(prefix="cardlake-msgs-")), NOW)
     assert _rows(from_logs) == _rows(from_messages)
+
+
+def test_lag_monitor_stores_rows_then_fails_on_a_breach(spark):
+    import pytest
+
+    from cardlake.operators import monitoring
+
+    root = data_dir("sf0.001")
+    lag = monitoring.partition_lag(read_table(spark, root, "cdc_messages"), read_table(spark, root, "consumer_commits"))
+    wh = jobs.Warehouse(tempfile.mkdtemp(prefix="cardlake-lag-"))
+    assert jobs.lag_monitor(monitoring.lag_metrics(lag, NOW), wh).count() == lag.count() + 1
+    with pytest.raises(monitoring.LagThresholdExceeded):
+        jobs.lag_monitor(monitoring.lag_metrics(lag, NOW, threshold=0), wh)
+    assert spark.read.parquet(wh.path("dwh_metrics")).count() == 2 * (lag.count() + 1)
