@@ -7,18 +7,28 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.llm.bpe import encode_texts
+from cardlake.llm.embedding_dedup import near_vectors
 from cardlake.llm.exact_dedup import exact_copies
+from cardlake.llm.language import identify_languages
 from cardlake.llm.line_dedup import drop_repeated_lines
 from cardlake.llm.mixing import mix_sources
+from cardlake.llm.near_dedup import near_copies
+from cardlake.llm.toxicity import score_toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(folds: int) -> Column:
+    """The fold of a document, from its id; rows without an id are in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the copy that stays and the size of its group of equal texts."""
     return exact_copies(table(spark, folder, "documents"))
@@ -33,3 +43,33 @@ def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The documents repeated or left out so that small sources gain weight, in random order."""
     return mix_sources(table(spark, folder, "documents"))
+
+
+def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document; a fifth of the labels is held out to measure the accuracy."""
+    held_out = fold(5) == 0
+    scores = score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of each document, and hashes of its token ids and of the decoded text."""
+    encoded = encode_texts(table(spark, folder, "documents"))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out to measure the accuracy."""
+    held_out = fold(4) == 2
+    found = identify_languages(table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its class of near copies, which shares four fifths of its five-word runs."""
+    return near_copies(table(spark, folder, "documents"))
+
+
+def find_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector with the number of vectors close to it and its connected component."""
+    return near_vectors(table(spark, folder, "embeddings"))
