@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from cardlake.llm.bpe import encode_texts
 from cardlake.llm.embedding_dedup import near_vectors
 from cardlake.llm.exact_dedup import exact_copies
+from cardlake.llm.html_text import extract_main_text
 from cardlake.llm.language import identify_languages
 from cardlake.llm.line_dedup import drop_repeated_lines
 from cardlake.llm.mixing import mix_sources
 from cardlake.llm.near_dedup import near_copies
+from cardlake.llm.privacy import KINDS, find_personal_data
 from cardlake.llm.toxicity import score_toxicity
 
 
@@ -73,3 +75,24 @@ def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector with the number of vectors close to it and its connected component."""
     return near_vectors(table(spark, folder, "embeddings"))
+
+
+def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the number of addresses, card and phone numbers in it, and the places of all personal data."""
+    found = find_personal_data(table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        names = F.array(*[F.lit(k) for k in KINDS])
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] < 4)
+    return found.select("doc_id", *[number(kind) for kind in KINDS[:4]], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
