@@ -80,12 +80,6 @@ def stamp(now: dt.datetime | Column) -> Column:
     return F.lit(now).cast("timestamp")
 
 
-def version_key(*parts: Column) -> Column:
-    """A 60-bit surrogate key determined by ``parts`` alone.
-
-    The parts are joined with a separator and hashed with MD5; the first 15
-    hex digits become a non-negative long. Timestamps should be passed as epoch
-    milliseconds so the key does not depend on the session time zone.
-    """
-    text = F.concat_ws("|", *[p.cast("string") for p in parts])
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
+def version_key(partition: Column, offset: Column) -> Column:
+    """A log position as one long: distinct for every position with an offset below 2**47."""
+    return F.shiftleft(partition.cast("long"), 47).bitwiseOR(offset)

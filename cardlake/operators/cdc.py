@@ -38,11 +38,6 @@ TOPIC_KINDS = ((".transaction", "transaction"), (".card", "card"))
 # Key column of each log's table.
 LOG_KEYS = {"transaction": "txn_id", "card": "card_id"}
 
-_ENVELOPE = "op string, ts_ms long, before string, after string, _corrupt string"
-_OUTER = "payload string, " + _ENVELOPE
-# The parser diverts the raw text of malformed JSON, of JSON that is not an object, and of an
-# object with a field of the wrong type into this field; the other fields keep what parsed.
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 # Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999 UTC: the range a timestamp holds.
 _MIN_MS, _MAX_MS = -62135596800000, 253402300799999
 
@@ -62,52 +57,58 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _image_or_empty(c: Column) -> Column:
-    return F.coalesce(c, F.lit("{}"))
+def _json(text: Column) -> Column:
+    """The text as a variant, which keeps types and exact decimals; NULL unless it is one JSON value.
 
+    The parser ignores what follows the first value, so the text must also be
+    the only element of an array around it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone, F.try_parse_json(text))
 
-def _parsed_object(text: Column, schema: str) -> Column:
-    return F.from_json(text, schema, _CORRUPT)
 
+def _part(json: Column, name: str) -> Column:
+    return F.variant_get(json, "$." + name, "variant")
 
-def _is_object(text: Column, parsed: Column) -> Column:
-    """Whether ``text`` is a JSON object.
 
-    A clean parse is one. Only text the parser diverted (rare) has its keys
-    listed, which tells a wrongly typed field inside an object from text that
-    is malformed or not an object.
-    """
-    return parsed.isNotNull() & (parsed["_corrupt"].isNull() | F.json_object_keys(text).isNotNull())
+def _has_type(json: Column, *types: str) -> Column:
+    """Whether a variant is of one of the types, by their names' beginnings; false when it is absent."""
+    name = F.schema_of_variant(json)
+    found = F.lit(False)
+    for t in types:
+        found = found | name.startswith(t)
+    return F.coalesce(found, F.lit(False))
+
+
+def _typed(json: Column, name: str, kind: str, *types: str) -> Column:
+    """A field as ``kind``, or NULL when it is absent or not of one of the JSON types."""
+    return F.when(_has_type(_part(json, name), *types), F.try_variant_get(json, "$." + name, kind))
+
+
+def _image(json: Column) -> Column:
+    """A row image as JSON text, ``{}`` when it is null or absent."""
+    return F.when(json.isNull() | F.is_variant_null(json), F.lit("{}")).otherwise(F.to_json(json))
 
 
 def _envelopes(messages: DataFrame, now) -> DataFrame:
     """Messages with their envelope decoded and ``_reason`` set when it is not a change event.
 
-    Each message is parsed once as the outer object and, when it is wrapped,
-    once more as its ``payload``. Only a message whose text mentions
-    ``"payload"`` has its keys listed, to tell a NULL payload from an absent one.
+    Each message is parsed once. Its envelope is its ``payload``, where that key
+    is present, else the whole object.
     """
-    value = F.col("value")
-    outer = _once(messages, "_o", F.struct(
-        _parsed_object(value, _OUTER).alias("j"),
-        F.when(value.contains('"payload"'), F.array_contains(F.json_object_keys(value), "payload"))
-         .otherwise(F.lit(False)).alias("has_payload")))
-    is_object = _is_object(value, F.col("_o.j"))
-    wrapped = is_object & F.coalesce(F.col("_o.has_payload"), F.lit(False))
-    inner = _once(outer, "_w", F.when(wrapped, _parsed_object(F.col("_o.j.payload"), _ENVELOPE)))
-
-    def field(name: str) -> Column:
-        return F.when(wrapped, F.col("_w." + name)).otherwise(F.col("_o.j." + name))
-
-    ts_ms = field("ts_ms")
-    valid_ms = ts_ms.isNotNull() & ts_ms.between(_MIN_MS, _MAX_MS)
-    reason = (F.when(~is_object, F.lit("not_json_object"))
-              .when(wrapped & ~_is_object(F.col("_o.j.payload"), F.col("_w")), F.lit("bad_payload"))
-              .when(field("op").isNull(), F.lit("no_op")))
-    return inner.select(
-        "topic", "partition", "offset", reason.alias("_reason"), field("op").alias("op"),
-        _image_or_empty(field("before")).alias("before"), _image_or_empty(field("after")).alias("after"),
-        F.when(valid_ms, F.timestamp_millis(ts_ms)).otherwise(stamp(now)).alias("src_ts"))
+    parsed = _once(messages, "_v", _json(F.col("value")))
+    whole, payload = F.col("_v"), _part(F.col("_v"), "payload")
+    parsed = _once(parsed, "_e", F.when(payload.isNotNull(), payload).otherwise(whole))
+    envelope = F.col("_e")
+    op = _part(envelope, "op")
+    ts_ms = _typed(envelope, "ts_ms", "long", "BIGINT")
+    reason = (F.when(~_has_type(whole, "OBJECT"), F.lit("not_json_object"))
+              .when(~_has_type(envelope, "OBJECT"), F.lit("bad_payload"))
+              .when(op.isNull() | F.is_variant_null(op), F.lit("no_op")))
+    return parsed.select(
+        "topic", "partition", "offset", reason.alias("_reason"), F.try_variant_get(envelope, "$.op", "string").alias("op"),
+        _image(_part(envelope, "before")).alias("before"), _image(_part(envelope, "after")).alias("after"),
+        F.when(ts_ms.between(_MIN_MS, _MAX_MS), F.timestamp_millis(ts_ms)).otherwise(stamp(now)).alias("src_ts"))
 
 
 def cdc_unwrap(messages: DataFrame, now: dt.datetime) -> DataFrame:
@@ -145,8 +146,9 @@ _KEYS = "txn_id long, card_id long"
 
 def _with_image_keys(routed: DataFrame) -> DataFrame:
     """Adds ``_ka``/``_kb``: the table keys found in the after and before images, parsed once each."""
-    keyed = _once(routed, "_ka", F.from_json(F.col("after"), _KEYS))
-    return _once(keyed, "_kb", F.from_json(F.col("before"), _KEYS))
+    strict = {"allowSingleQuotes": "false"}
+    keyed = _once(routed, "_ka", F.from_json(F.col("after"), _KEYS, strict))
+    return _once(keyed, "_kb", F.from_json(F.col("before"), _KEYS, strict))
 
 
 def _log_key(kind: str) -> Column:
@@ -225,8 +227,13 @@ def cdc_dedup(log: DataFrame) -> DataFrame:
             .select(*[F.col(c) if c in position else F.col("_first." + c).alias(c) for c in log.columns]))
 
 
-def _parsed_time(text: Column) -> Column:
-    return whole_seconds(F.try_to_timestamp(text))
+# A date and time with a zone: Z or a UTC offset.
+ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)$"
+
+
+def _time(json: Column, name: str) -> Column:
+    text = _typed(json, name, "string", "STRING")
+    return F.when(text.rlike(ISO_TIME), whole_seconds(F.try_to_timestamp(text)))
 
 
 def cdc_decode_transactions(log: DataFrame, ops=TRANSACTION_OPS) -> DataFrame:
@@ -236,20 +243,13 @@ def cdc_decode_transactions(log: DataFrame, ops=TRANSACTION_OPS) -> DataFrame:
     ``amount`` is the JSON number as an exact decimal(18,2). A field that is
     absent, NULL or of the wrong type gives NULL; such rows are kept.
     """
-    parsed = _once(log.where(F.col("op").isin(list(ops))), "_img", F.struct(
-        F.from_json(F.col("payload_after"), "card_id long, terminal_id long, txn_ts string, amount decimal(18,2), "
-                                            "currency_code string, txn_type string, status string").alias("j"),
-        F.from_json(F.col("payload_after"), "amount double")["amount"].alias("amount_as_double")))
-    image = F.col("_img.j")
-    # A JSON string such as "12.5" would parse as a decimal; only a JSON number also parses as double.
-    amount_is_number = F.col("_img.amount_as_double").isNotNull()
-    return parsed.select(
+    image = F.col("_img")
+    return _once(log.where(F.col("op").isin(list(ops))), "_img", _json(F.col("payload_after"))).select(
         "kafka_partition", "kafka_offset", "op", "txn_id",
-        image["card_id"].alias("card_id"), image["terminal_id"].alias("terminal_id"),
-        _parsed_time(image["txn_ts"]).alias("txn_ts"),
-        F.when(amount_is_number, image["amount"]).alias("amount"),
-        image["currency_code"].alias("currency_code"), image["txn_type"].alias("txn_type"),
-        image["status"].alias("status"), "src_ts")
+        _typed(image, "card_id", "long", "BIGINT").alias("card_id"),
+        _typed(image, "terminal_id", "long", "BIGINT").alias("terminal_id"), _time(image, "txn_ts").alias("txn_ts"),
+        _typed(image, "amount", "decimal(18,2)", "BIGINT", "DECIMAL", "DOUBLE").alias("amount"),
+        *[_typed(image, c, "string", "STRING").alias(c) for c in ("currency_code", "txn_type", "status")], "src_ts")
 
 
 def cdc_decode_cards(log: DataFrame) -> DataFrame:
@@ -260,15 +260,13 @@ def cdc_decode_cards(log: DataFrame) -> DataFrame:
     key-only delete has NULL attributes and ``is_deleted = 1``.
     """
     is_delete = F.col("op") == "d"
-    parsed = _once(log, "_img", F.from_json(
-        F.when(is_delete, F.col("payload_before")).otherwise(F.col("payload_after")),
-        "card_number string, account_id long, status string, opened_at string, closed_at string, is_deleted string"))
+    parsed = _once(log, "_img", _json(F.when(is_delete, F.col("payload_before")).otherwise(F.col("payload_after"))))
     image = F.col("_img")
-    flag_set = F.lower(F.trim(image["is_deleted"])).isin("true", "1")
+    flag_set = F.lower(F.trim(F.try_variant_get(image, "$.is_deleted", "string"))).isin("true", "1")
     return parsed.select(
-        "card_id", "op", image["card_number"].alias("card_number"), image["account_id"].alias("account_id"),
-        image["status"].alias("status"), _parsed_time(image["opened_at"]).alias("opened_at"),
-        _parsed_time(image["closed_at"]).alias("closed_at"),
+        "card_id", "op", _typed(image, "card_number", "string", "STRING").alias("card_number"),
+        _typed(image, "account_id", "long", "BIGINT").alias("account_id"), _typed(image, "status", "string", "STRING").alias("status"),
+        _time(image, "opened_at").alias("opened_at"), _time(image, "closed_at").alias("closed_at"),
         F.when(is_delete | F.coalesce(flag_set, F.lit(False)), 1).otherwise(0).alias("is_deleted"),
         "src_ts", "kafka_partition", "kafka_offset")
 

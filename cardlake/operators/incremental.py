@@ -23,12 +23,14 @@ def highest(df: DataFrame, col: str):
 def changed_since(source: DataFrame, target: DataFrame, cursor: str) -> DataFrame:
     """Source rows whose ``cursor`` is strictly above the target's highest; all on a first run.
 
-    A row updated in the same instant as the target's maximum is not selected.
+    ``cursor`` is a timestamp column. A row updated in the same instant as the
+    target's maximum is not selected. The maximum is fetched as microseconds,
+    which, unlike local time, are unambiguous when clocks are put back.
     """
-    m = highest(target, cursor)
+    m = target.agg(F.unix_micros(F.max(cursor)).alias("m")).first()["m"]
     if m is None:
         return source
-    return source.where(F.col(cursor) > F.lit(m))
+    return source.where(F.col(cursor) > F.timestamp_micros(F.lit(m)))
 
 
 def upsert_by_key(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:

@@ -116,11 +116,12 @@ def scd2(changes: DataFrame, key: str, ts: str, tiebreak: Sequence[str], now: dt
     ``ts``; ``valid_to`` is the next change's ``ts``, or 2999-12-31 for the
     last, which is the current version (``is_current = 1``). Equal times give
     zero-length versions; a delete stays current. ``sk`` is a surrogate key
-    determined by (key, ts in epoch milliseconds, *tiebreak) alone.
+    made of the change's log position, so ``tiebreak`` names its partition and
+    offset.
     """
     order = [ts, *tiebreak]
     nxt = next_in_key(changes, key, order, ts, "_next_ts", split_seconds)
-    return (nxt.withColumn(sk, version_key(F.col(key), F.unix_millis(F.col(ts)), *[F.col(c) for c in tiebreak]))
+    return (nxt.withColumn(sk, version_key(*[F.col(c) for c in tiebreak]))
             .withColumn("valid_from", F.col(ts))
             .withColumn("valid_to", F.coalesce(F.col("_next_ts"), stamp(OPEN_END)))
             .withColumn("is_current", F.col("_next_ts").isNull().cast("int"))

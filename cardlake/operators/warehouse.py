@@ -29,9 +29,6 @@ DIMENSION_COLUMNS = {
                  "is_deleted"),
 }
 
-# Largest reference table, in rows, that joins are allowed to broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
-
 FACT_COLUMNS = ("txn_id", "txn_ts", "amount", "currency_code", "card_id", "card_number", "account_id",
                 "account_number", "customer_id", "customer_city", "terminal_id", "terminal_city",
                 "txn_type", "status", "loaded_at")
@@ -76,8 +73,8 @@ def dimension(raw: DataFrame, entity: str, now: dt.datetime) -> DataFrame:
     return raw.select(*DIMENSION_COLUMNS[entity], stamp(now).alias("loaded_at"))
 
 
-def latest_per_key(df: DataFrame, key: str, order: str = "loaded_at") -> DataFrame:
-    """One row per ``key``: the one with the greatest ``order``.
+def latest_per_key(df: DataFrame, key: str, order: tuple[str, ...] = ("updated_at", "loaded_at")) -> DataFrame:
+    """One row per ``key``: the one with the greatest ``order``, by default the last updated, then last loaded.
 
     Built as an aggregate (``max_by``), so repeated keys collapse map-side
     before the shuffle instead of piling into one window partition.
@@ -85,19 +82,10 @@ def latest_per_key(df: DataFrame, key: str, order: str = "loaded_at") -> DataFra
     others = [c for c in df.columns if c != key]
     packed = F.struct(*[F.col(c) for c in others])
     return (df.groupBy(key)
-            .agg(F.max_by(packed, F.struct(F.col(order), F.hash(packed))).alias("_row"))
+            .agg(F.max_by(packed, F.struct(*order, F.hash(packed))).alias("_row"))
             .select(key, *[F.col("_row." + c).alias(c) for c in others]))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The row count is measured, so the broadcast side has a proven bound; a
-    larger table falls back to a shuffle join.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def fact_atm_transaction(txn: DataFrame, card: DataFrame, account: DataFrame, customer: DataFrame,
                          terminal: DataFrame, now: dt.datetime) -> DataFrame:
     """Wide transaction fact: each transaction with its dimensions' current attributes.
@@ -109,10 +97,9 @@ def fact_atm_transaction(txn: DataFrame, card: DataFrame, account: DataFrame, cu
 
     Plan: the card chain (card -> account -> customer) is joined first, on the
     dimension side, so that the large transaction table is shuffled once on
-    ``card_id``. The terminal table is a small reference table: it is
-    broadcast when its measured row count is within ``MAX_BROADCAST_ROWS``, so
-    the transactions are not shuffled a second time. Hot cards are split by
-    adaptive skew-join handling on the transaction side.
+    ``card_id``. How the terminals are joined is left to Spark's own size
+    estimates. Hot cards are split by adaptive skew-join handling on the
+    transaction side.
     """
     accounts = account.select("account_id", "account_number", F.col("customer_id").alias("acct_customer_id"))
     customers = customer.select(F.col("customer_id").alias("cust_id"), F.col("city").alias("customer_city"))
@@ -122,8 +109,7 @@ def fact_atm_transaction(txn: DataFrame, card: DataFrame, account: DataFrame, cu
                   .join(customers, F.col("acct_customer_id") == F.col("cust_id"), "left")
                   .select("c_card_id", "card_number", "account_id", "account_number",
                           F.col("cust_id").alias("customer_id"), "customer_city"))
-    terminals = broadcast_if_small(
-        terminal.select(F.col("terminal_id").alias("t_terminal_id"), F.col("city").alias("terminal_city")))
+    terminals = terminal.select(F.col("terminal_id").alias("t_terminal_id"), F.col("city").alias("terminal_city"))
     t = txn.select("txn_id", "txn_ts", "amount", "currency_code", F.col("card_id").alias("txn_card_id"),
                    F.col("terminal_id").alias("txn_terminal_id"), "txn_type", "status")
     joined = (t.join(card_chain, F.col("txn_card_id") == F.col("c_card_id"), "left")

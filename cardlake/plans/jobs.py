@@ -78,9 +78,7 @@ def load_dimension(spark: SparkSession, source, entity: str, wh: Warehouse, now:
     return wh.replace(f"dim_{entity}", warehouse.dimension(raw, entity, now))
 
 
-def _fact(txn: DataFrame, dims: dict[str, DataFrame], now: dt.datetime, dedupe_dims: bool) -> DataFrame:
-    keys = {"customer": "customer_id", "account": "account_id", "card": "card_id", "terminal": "terminal_id"}
-    d = {e: (warehouse.latest_per_key(df, keys[e]) if dedupe_dims else df) for e, df in dims.items()}
+def _fact(txn: DataFrame, d: dict[str, DataFrame], now: dt.datetime) -> DataFrame:
     return warehouse.fact_atm_transaction(txn, d["card"], d["account"], d["customer"], d["terminal"], now)
 
 
@@ -100,12 +98,13 @@ def snapshot_refresh(spark: SparkSession, source, wh: Warehouse, now: dt.datetim
     cursor = incremental.cursor_of(wh.read(spark, "ctl_load_ledger", schemas.LOAD_LEDGER), process, table)
     increment = warehouse.conform_source(
         incremental_extract(snapshot_extract(spark, source, "transaction"), cursor), now)
-    append_increment(increment, wh.path("stg_transaction"), "txn_id")
-    raw = append_increment(warehouse.raw_snapshot(increment, now), wh.path("raw_transaction"), "txn_id")
-    entry = incremental.ledger_entry(increment, process, table, now)
+    # The source is read once: what was staged decides what is loaded and how far the cursor moves.
+    staged = append_increment(increment, wh.path("stg_transaction"), "txn_id", cursor).where(F.col("txn_id") > cursor)
+    raw = append_increment(warehouse.raw_snapshot(staged, now), wh.path("raw_transaction"), "txn_id", cursor)
+    entry = incremental.ledger_entry(staged, process, table, now)
     entry.write.mode("append").parquet(ledger_path)
     loaded = raw.dropDuplicates(["txn_id"])
-    fact = _fact(loaded, dims, now, dedupe_dims=False)
+    fact = _fact(loaded, dims, now)
     return write_monthly(fact, wh.path("fact_atm_transaction")).drop("txn_month")
 
 
@@ -202,9 +201,11 @@ def incremental_refresh(spark: SparkSession, source, messages: DataFrame, wh: Wa
             raw[entity] = append_above_highest_id(spark, stg, wh, "raw_transaction", now)
         else:
             raw[entity] = merge_into(spark, wh, f"raw_{entity}", stg, key, now)
-    dims = {e: wh.replace(f"dim_{e}", warehouse.dimension(raw[e], e, now)) for e in ENTITIES}
+    for e in ENTITIES:
+        wh.replace(f"dim_{e}", warehouse.dimension(raw[e], e, now))
+    current = {e: warehouse.latest_per_key(raw[e], schemas.SOURCES[e][1]) for e in ENTITIES}
     scd2 = card_history(spark, messages, wh, now)
-    fact = _fact(raw["transaction"].dropDuplicates(["txn_id"]), dims, now, dedupe_dims=True)
+    fact = _fact(raw["transaction"].dropDuplicates(["txn_id"]), current, now)
     stored_fact = write_monthly(fact, wh.path("fact_atm_transaction")).drop("txn_month")
     fraud_mart_refresh(stored_fact, scd2, wh, now)
     return spark.read.parquet(wh.path("dm_fraud_daily")).orderBy("fraud_dt", "fraud_type")
@@ -291,7 +292,7 @@ def cdc_refresh(spark: SparkSession, messages: DataFrame, source, wh: Warehouse,
     captured = load_captured_transactions(spark, messages, wh, now)
     card_history(spark, messages, wh, now)
     dims = {e: snapshot_extract(spark, source, e) for e in ENTITIES}
-    fact = _fact(captured, dims, now, dedupe_dims=False)
+    fact = _fact(captured, dims, now)
     return wh.replace("fact_atm_transaction_cdc", fact)
 
 
@@ -307,7 +308,7 @@ def cdc_refresh_from_logs(spark: SparkSession, transaction_log: DataFrame, card_
     captured = append_captured(spark, captured_from_log(transaction_log), wh, now)
     refresh_card_versions(spark, card_log, wh, now)
     dims = {e: snapshot_extract(spark, source, e) for e in ENTITIES}
-    return wh.replace("fact_atm_transaction_cdc", _fact(captured, dims, now, dedupe_dims=False))
+    return wh.replace("fact_atm_transaction_cdc", _fact(captured, dims, now))
 
 
 def lag_monitor(metrics: DataFrame, wh: Warehouse) -> DataFrame:

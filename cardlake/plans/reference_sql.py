@@ -120,8 +120,7 @@ SCD2_CTE = f"""scd2_next AS (
   SELECT *, lead(src_ts) OVER (PARTITION BY card_id ORDER BY src_ts, kafka_partition, kafka_offset) AS nxt
   FROM decoded_cards),
 scd2 AS (
-  SELECT CAST(('0x' || substr(md5(concat_ws('|', card_id, epoch_ms(src_ts), kafka_partition, kafka_offset)), 1, 15))
-              AS BIGINT) AS card_sk,
+  SELECT CAST(kafka_partition AS BIGINT) * 140737488355328 + kafka_offset AS card_sk,
          card_id, card_number, account_id, status, opened_at, closed_at, is_deleted,
          src_ts AS valid_from, coalesce(nxt, {OPEN_END}) AS valid_to, CASE WHEN nxt IS NULL THEN 1 ELSE 0 END AS is_current,
          src_ts, kafka_partition, kafka_offset, {NOW} AS loaded_at

@@ -20,15 +20,20 @@ def full_refresh(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append_increment(df: DataFrame, path: str, key: str) -> DataFrame:
+def append_increment(df: DataFrame, path: str, key: str, above: int | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` the stored table lacks.
 
+    When all keys of ``df`` are known to be ``above`` a value, only stored keys
+    above it are read.
+
     A retry after a partial failure, or a second run with the same increment,
     appends nothing: keys already stored are skipped by an anti join. Rows
     already stored, repeats included, are left untouched.
     """
     spark = df.sparkSession
     stored = read_if_exists(spark, path, df.schema)
+    if above is not None:
+        stored = stored.where(F.col(key) > above)
     new_rows = df.join(stored.select(key), key, "left_anti")
     new_rows.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -50,5 +55,4 @@ def write_monthly(df: DataFrame, path: str, ts_col: str = "txn_ts",
     laid_out = (with_month.repartitionByRange(n, month_col, *sort_cols)
                 .sortWithinPartitions(month_col, *sort_cols))
     laid_out.write.mode("overwrite").partitionBy(month_col).parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select(*[c for c in with_month.columns])
+    return spark.read.schema(with_month.schema).parquet(path).select(*with_month.columns)

@@ -175,3 +175,27 @@ def test_event_sequences_per_chunk_concatenate_to_the_whole(spark):
     whole = temporal.event_sequences(df, "card", ("ts", "id"), arrays).first()
     chunks = temporal.event_sequences(df, "card", ("ts", "id"), arrays, per_chunk=True).orderBy("chunk_start").collect()
     assert len(chunks) > 1 and [i for c in chunks for i in c["ids"]] == whole["ids"] == list(range(20))
+
+
+def test_messages_that_are_not_strict_json_or_hold_text_for_an_object_are_rejected(spark):
+    # Deliberately corrupted messages, made up for the test.
+    after = '{"txn_id":7,"amount":9999999999999999.99,"currency_code":643,"txn_ts":2026,"status":true}'
+    good = '{"op":"c","ts_ms":1,"after":%s}' % after
+    values = [good, '{"payload":%s}' % good, '{"payload":"{\\"op\\":\\"c\\"}"}', good + " x", good + good, good.replace('"', "'"),
+              '{"op":"c","after":"{\\"txn_id\\":7}"}', '{"payload":null}', "[1]", None]
+    rows = [("bank.transaction", 0, k, v) for k, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+    log = cdc.cdc_transaction_log(cdc.cdc_route(cdc.cdc_unwrap(messages, NOW)), NOW)
+    assert sorted(r.kafka_offset for r in log.collect()) == [0, 1]
+    reasons = {r.offset: r.reason for r in cdc.cdc_rejected_messages(messages, NOW).collect()}
+    assert reasons == {2: "bad_payload", 3: "not_json_object", 4: "not_json_object", 5: "not_json_object", 6: "no_key", 7: "bad_payload",
+                       8: "not_json_object", 9: "not_json_object"}
+    row = cdc.cdc_decode_transactions(log).first()
+    assert str(row.amount) == "9999999999999999.99" and row.currency_code is row.txn_ts is row.status is None
+
+
+def test_only_full_times_with_a_zone_are_read(spark):
+    times = {"2026-10-01T10:00:00Z": True, "2026-10-01T10:00:00.5+03:00": True, "10:00": False, "2026-10-01T10:00:00": False, "2026": False}
+    rows = [(0, k, "c", k, '{"txn_id":1,"txn_ts":"%s"}' % t, NOW) for k, t in enumerate(times)]
+    log = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, op string, txn_id long, payload_after string, src_ts timestamp")
+    assert [r.txn_ts is not None for r in cdc.cdc_decode_transactions(log).orderBy("kafka_offset").collect()] == list(times.values())
