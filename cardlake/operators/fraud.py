@@ -206,3 +206,32 @@ def all_alerts(rapid: DataFrame, probe: DataFrame, blocked: DataFrame) -> DataFr
     return (rapid.select(*ALERT_COLUMNS[:6], no_status, *ALERT_COLUMNS[6:])
             .unionByName(probe.select(*ALERT_COLUMNS[:6], no_status, *ALERT_COLUMNS[6:]))
             .unionByName(blocked.select(*MART_ALERT_COLUMNS)))
+
+
+def card_velocity_daily(fact: DataFrame, win_sec: int = 1200, success_statuses=SUCCESS_STATUSES, types=WITHDRAWAL_TYPES,
+                        split_seconds: int | None = None) -> DataFrame:
+    """Features per card and UTC day with a withdrawal: how many, at how many terminals, how many declined, and the largest burst.
+
+    ``max_burst_20m`` is the largest number of successful withdrawals within
+    ``win_sec`` seconds of one made on that day; the window may run past midnight.
+    """
+    events = card_withdrawals(fact, types).withColumn("day", utc_date(F.col("txn_ts")))
+    daily = events.groupBy("card_id", "day").agg(
+        F.count(F.lit(1)).alias("withdrawal_cnt"), F.count_distinct("terminal_id").alias("terminal_cnt"),
+        F.avg(F.coalesce(F.lower("status") == "declined", F.lit(False)).cast("double")).alias("declined_share"))
+    successful = events.where(is_success(F.col("status"), success_statuses)).select("card_id", "day", "txn_ts")
+    windows = forward_window(successful, "card_id", "txn_ts", win_sec, {"n": lambda w: F.count(F.lit(1)).over(w)}, split_seconds)
+    bursts = windows.groupBy("card_id", "day").agg(F.max("n").alias("n"))
+    return daily.join(bursts, ["card_id", "day"], "left").select(
+        "card_id", "day", "withdrawal_cnt", "terminal_cnt", "declined_share", F.coalesce("n", F.lit(0)).cast("long").alias("max_burst_20m"))
+
+
+def terminal_exposure(alerts: DataFrame) -> DataFrame:
+    """Per terminal and day, the alerts anchored there and the cards involved, to find compromised terminals.
+
+    A card has at most one alert of each type, so a terminal's daily list of
+    cards stays as short as the number of cards first flagged there.
+    """
+    cards = F.sort_array(F.collect_set("card_id"))
+    return alerts.where(F.col("terminal_id").isNotNull()).groupBy("terminal_id", "fraud_dt").agg(
+        F.count(F.lit(1)).alias("alert_cnt"), F.count_distinct("card_id").alias("card_cnt"), cards.alias("card_ids"))

@@ -100,3 +100,22 @@ def ledger_entry(batch: DataFrame, process: str, table: str, now: dt.datetime,
             .where(F.col("last_id").isNotNull())
             .select(F.lit(process).alias("process_name"), F.lit(table).alias("src_table"),
                     F.col("last_id").cast("long").alias("last_id"), stamp(now).alias("updated_at")))
+
+
+def reconcile(source: DataFrame, target: DataFrame, key: str, compared: tuple[str, ...]) -> DataFrame:
+    """Keys on which a loaded table and its source disagree: ``key``, issue and raw_rows, the rows loaded.
+
+    ``issue`` is the first that applies: missing (in the source only), unknown
+    (loaded only), different (a loaded row differs in a ``compared`` column) or
+    repeated (loaded more than once). NULL equals NULL. Source rows above the
+    target's highest key await the next load and are left out.
+    """
+    source = source.where(F.col(key) <= F.lit(highest(target, key) or 0))
+    loaded = target.select(key, F.struct(*compared).alias("loaded"))
+    given = source.select(key, F.struct(*compared).alias("given"))
+    differs = F.col("given").isNotNull() & F.col("loaded").isNotNull() & ~F.col("given").eqNullSafe(F.col("loaded"))
+    rows = F.count("loaded")
+    issue = (F.when(rows == 0, "missing").when(F.count("given") == 0, "unknown")
+             .when(F.bool_or(differs), "different").when(rows > 1, "repeated"))
+    return (given.join(loaded, key, "full_outer").groupBy(key).agg(issue.alias("issue"), rows.alias("raw_rows"))
+            .where(F.col("issue").isNotNull()))

@@ -245,14 +245,17 @@ def raw_schema(stg: DataFrame) -> StructType:
     return warehouse.raw_snapshot(stg, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).schema
 
 
-def captured_transactions(messages: DataFrame, now: dt.datetime) -> DataFrame:
-    """Decoded transactions of the change messages, one per ``txn_id``: the one at the highest log position."""
-    return captured_from_log(cdc.cdc_transaction_log(cdc.cdc_route(cdc.cdc_unwrap(messages, now)), now))
+LOG_ORDER = ("kafka_partition", "kafka_offset", "ingested_at", "payload_after")
 
 
-def captured_from_log(transaction_log: DataFrame) -> DataFrame:
-    """Decoded transactions of a landed transaction log, one per ``txn_id``, at its highest log position."""
-    return cdc.latest_by_position(cdc.cdc_decode_transactions(cdc.cdc_dedup(transaction_log)))
+def captured_from_log(transaction_log: DataFrame, above: int | None = None) -> DataFrame:
+    """Decoded transactions of a transaction log, one per ``txn_id``, at its highest log position.
+
+    Only ids ``above`` the given one are read; the filter reaches the log's scan,
+    so a load costs what is new, not the whole log.
+    """
+    fresh = transaction_log if above is None else transaction_log.where(F.col("txn_id") > above)
+    return cdc.cdc_decode_transactions(warehouse.latest_per_key(fresh, "txn_id", LOG_ORDER))
 
 
 RAW_TRANSACTION_COLUMNS = ("txn_id", "card_id", "terminal_id", "txn_ts", "amount", "currency_code", "txn_type",
@@ -268,16 +271,16 @@ def load_captured_transactions(spark: SparkSession, messages: DataFrame, wh: War
     are appended: the table is never rewritten, and a re-run after a failure
     finds the higher id and appends nothing.
     """
-    return append_captured(spark, captured_transactions(messages, now), wh, now)
+    log = cdc.cdc_transaction_log(cdc.cdc_route(cdc.cdc_unwrap(messages, now)), now)
+    return append_captured(spark, log, wh, now)
 
 
-def append_captured(spark: SparkSession, latest: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFrame:
-    """Append captured transactions with ids above the raw CDC table's highest id; returns the table as stored."""
+def append_captured(spark: SparkSession, log: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFrame:
+    """Append a log's transactions with ids above the raw CDC table's highest id; returns the table as stored."""
     path = wh.path("raw_transaction_cdc")
     target = wh.read(spark, "raw_transaction_cdc", schemas.RAW_TRANSACTION)
-    m = incremental.highest(target, "txn_id")
-    delta = latest if m is None else latest.where(F.col("txn_id") > F.lit(m))
-    rows = delta.withColumn("loaded_at", F.lit(now).cast("timestamp")).select(*RAW_TRANSACTION_COLUMNS)
+    rows = captured_from_log(log, incremental.highest(target, "txn_id"))
+    rows = rows.withColumn("loaded_at", F.lit(now).cast("timestamp")).select(*RAW_TRANSACTION_COLUMNS)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(schemas.RAW_TRANSACTION).parquet(path)
 
@@ -305,7 +308,7 @@ def cdc_refresh_from_logs(spark: SparkSession, transaction_log: DataFrame, card_
     positions are recomputed), and rebuilds the fact from the captured
     transactions with the source snapshot's entities as dimensions.
     """
-    captured = append_captured(spark, captured_from_log(transaction_log), wh, now)
+    captured = append_captured(spark, transaction_log, wh, now)
     refresh_card_versions(spark, card_log, wh, now)
     dims = {e: snapshot_extract(spark, source, e) for e in ENTITIES}
     return wh.replace("fact_atm_transaction_cdc", _fact(captured, dims, now))

@@ -38,6 +38,8 @@ from .jobs import Warehouse
 AS_OF = dt.datetime(2026, 11, 2, tzinfo=UTC)
 # Run time of the earlier of two successive change-data loads.
 FIRST_CDC_RUN = dt.datetime(2026, 10, 25, tzinfo=UTC)
+# Run time of the earlier of two successive loads from the landed logs.
+FIRST_LOG_RUN = dt.datetime(2026, 10, 20, tzinfo=UTC)
 # Parameters of the sampling query: how many active cards, and the seed.
 SAMPLE_K, SAMPLE_SEED = 10, 7
 
@@ -366,6 +368,18 @@ def fraud_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.fraud_mart_refresh(fact, versions, wh, AS_OF)
 
 
+def card_velocity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily feature table per card for the fraud detectors, stored."""
+    wh = _wh(spark, "card_velocity_daily")
+    return wh.replace("card_velocity_daily", fraud.card_velocity_daily(_fact(spark, root)))
+
+
+def terminal_fraud_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud alerts per terminal and day, with the cards involved."""
+    _, alerts = _all_alerts(spark, root, "terminal_fraud_exposure")
+    return fraud.terminal_exposure(alerts)
+
+
 # ---------------------------------------------------------------- change data capture
 
 def cdc_unwrap(spark: SparkSession, root: str) -> DataFrame:
@@ -425,8 +439,38 @@ def cdc_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.cdc_refresh(spark, _messages(spark, root), _src(root), wh, AS_OF)
 
 
+def cdc_refresh_from_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The change-data job over the landed logs, run on 2026-10-20 and again on all rows; the fact after the second run."""
+    wh = _wh(spark, "cdc_refresh_from_logs")
+    transactions, cards = _table(spark, root, "dwh_cdc_transaction_log"), _table(spark, root, "dwh_cdc_card_log")
+    landed = F.col("ingested_at") < stamp(FIRST_LOG_RUN)
+    jobs.cdc_refresh_from_logs(spark, transactions.where(landed), cards.where(landed), _src(root), wh, FIRST_LOG_RUN)
+    return jobs.cdc_refresh_from_logs(spark, transactions, cards, _src(root), wh, AS_OF)
+
+
 # ---------------------------------------------------------------- monitoring
 
+def cdc_log_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing offsets, lost messages and repeated rows of both landed change logs, per partition."""
+    routed = _routed(spark, root)
+    card_topic, transaction_topic = monitoring.LOADER_TOPICS
+    cards = cdc.cdc_card_log(routed.where(F.col("topic") == card_topic), AS_OF)
+    transactions = cdc.cdc_transaction_log(routed.where(F.col("topic") == transaction_topic), AS_OF)
+    return monitoring.log_gaps(_table(spark, root, "dwh_cdc_card_log"), cards, card_topic).unionByName(
+        monitoring.log_gaps(_table(spark, root, "dwh_cdc_transaction_log"), transactions, transaction_topic))
+
+
+def reconcile_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Where the raw transactions and their source disagree; the missing ones are loaded and the findings stored."""
+    wh = _wh(spark, "reconcile_transactions")
+    source, raw = _conformed(spark, root, "transaction"), _table(spark, root, "dwh_raw_transaction")
+    compared = ("card_id", "terminal_id", "txn_ts", "amount", "currency_code", "txn_type", "status")
+    findings = wh.replace("transaction_audit", incremental.reconcile(source, raw, "txn_id", compared))
+    missing = source.join(findings.where("issue = 'missing'").select("txn_id"), "txn_id", "left_semi")
+    wh.replace("raw_transaction", raw.unionByName(warehouse.raw_snapshot(missing, AS_OF).select(*raw.columns)))
+    return findings
+
+
 def partition_lag(spark: SparkSession, root: str) -> DataFrame:
     """Lag of the warehouse loader per topic partition."""
     return monitoring.partition_lag(_messages(spark, root), _table(spark, root, "consumer_commits"))

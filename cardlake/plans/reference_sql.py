@@ -432,3 +432,54 @@ RETIRE_TERMINALS = f"""SELECT terminal_id, terminal_code, city, country, latitud
        CASE WHEN hit THEN {NOW} ELSE updated_at END AS updated_at, CASE WHEN hit THEN false ELSE is_working END AS is_working,
        CASE WHEN hit THEN true ELSE is_deleted END AS is_deleted
 FROM (SELECT *, (is_working = false AND NOT coalesce(is_deleted, false)) AS hit FROM bank_terminal)"""
+
+CARD_VELOCITY_DAILY = f"""WITH {FACT},
+events AS (SELECT *, CAST(txn_ts AT TIME ZONE 'UTC' AS DATE) AS day, {SUCCESS} AS ok FROM fact WHERE card_id IS NOT NULL AND {WITHDRAWAL}),
+bursts AS (
+  SELECT a.card_id, a.day, a.txn_id, count(*) AS n FROM events a JOIN events b
+    ON a.card_id = b.card_id AND b.ok AND epoch(b.txn_ts) BETWEEN epoch(a.txn_ts) AND epoch(a.txn_ts) + 1200
+  WHERE a.ok GROUP BY ALL),
+largest AS (SELECT card_id, day, max(n) AS n FROM bursts GROUP BY ALL)
+SELECT card_id, day, count(*) AS withdrawal_cnt, count(DISTINCT terminal_id) AS terminal_cnt,
+       avg(CASE WHEN lower(status) = 'declined' THEN 1.0 ELSE 0.0 END) AS declined_share, coalesce(any_value(n), 0) AS max_burst_20m
+FROM events LEFT JOIN largest USING (card_id, day) GROUP BY card_id, day"""
+
+TERMINAL_FRAUD_EXPOSURE = f"""WITH {ALL_DETECTORS},
+alerts AS (SELECT terminal_id, fraud_dt, card_id FROM rapid UNION ALL SELECT terminal_id, fraud_dt, card_id FROM probe
+           UNION ALL SELECT terminal_id, fraud_dt, card_id FROM blocked)
+SELECT terminal_id, fraud_dt, count(*) AS alert_cnt, count(DISTINCT card_id) AS card_cnt, list_sort(list(DISTINCT card_id)) AS card_ids
+FROM alerts WHERE terminal_id IS NOT NULL GROUP BY ALL"""
+
+RECONCILE_TRANSACTIONS = f"""WITH source AS (
+  SELECT {STG_TRANSACTION_COLUMNS} FROM bank_transaction WHERE txn_id <= (SELECT max(txn_id) FROM dwh_raw_transaction)),
+rows AS (SELECT txn_id, count(*) AS n FROM dwh_raw_transaction GROUP BY txn_id),
+different AS (
+  SELECT DISTINCT r.txn_id FROM dwh_raw_transaction r JOIN source s USING (txn_id)
+  WHERE (r.card_id, r.terminal_id, r.txn_ts, r.amount, r.currency_code, r.txn_type, r.status)
+    IS DISTINCT FROM (s.card_id, s.terminal_id, s.txn_ts, s.amount, s.currency_code, s.txn_type, s.status))
+SELECT txn_id, issue, raw_rows FROM (
+  SELECT txn_id, coalesce(n, 0) AS raw_rows, CASE WHEN n IS NULL THEN 'missing'
+    WHEN txn_id NOT IN (SELECT txn_id FROM source) THEN 'unknown'
+    WHEN txn_id IN (SELECT txn_id FROM different) THEN 'different' WHEN n > 1 THEN 'repeated' END AS issue
+  FROM (SELECT txn_id FROM source UNION SELECT txn_id FROM rows) LEFT JOIN rows USING (txn_id)) WHERE issue IS NOT NULL"""
+
+_LANDED = """landed AS (
+  SELECT 'corebank.public.card' AS topic, kafka_partition, kafka_offset FROM dwh_cdc_card_log
+  UNION ALL SELECT 'corebank.public.transaction', kafka_partition, kafka_offset FROM dwh_cdc_transaction_log),
+landable AS (
+  SELECT 'corebank.public.card' AS topic, kafka_partition, kafka_offset FROM card_log
+  UNION ALL SELECT 'corebank.public.transaction', kafka_partition, kafka_offset FROM txn_log)"""
+CDC_LOG_GAPS = f"""WITH {_envelope_ctes()},\n{_log_ctes()},\n{_LANDED},
+steps AS (
+  SELECT *, kafka_offset - lag(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS step
+  FROM (SELECT DISTINCT * FROM landed)),
+ends AS (
+  SELECT topic, kafka_partition, min(kafka_offset) AS lo, max(kafka_offset) AS hi, count(*) AS n,
+         count(*) FILTER (WHERE step > 1) AS gaps FROM steps GROUP BY ALL),
+all_rows AS (SELECT topic, kafka_partition, count(*) AS n_rows FROM landed GROUP BY ALL)
+SELECT topic, kafka_partition AS "partition", n_rows AS landed_rows, lo AS first_offset, hi AS last_offset, gaps AS gap_cnt,
+       hi - lo + 1 - n AS missing_offsets,
+       (SELECT count(*) FROM landable m WHERE m.topic = e.topic AND m.kafka_partition = e.kafka_partition AND m.kafka_offset < e.hi
+          AND (m.topic, m.kafka_partition, m.kafka_offset) NOT IN (SELECT topic, kafka_partition, kafka_offset FROM steps)) AS lost_messages,
+       n_rows - n AS redelivered_rows
+FROM ends e JOIN all_rows USING (topic, kafka_partition)"""

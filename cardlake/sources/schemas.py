@@ -59,6 +59,14 @@ RAW_TRANSACTION = _struct(
     ("txn_id", _L), ("card_id", _L), ("terminal_id", _L), ("txn_ts", _TS), ("amount", MONEY),
     ("currency_code", _S), ("txn_type", _S), ("status", _S), ("loaded_at", _TS),
 )
+CARD_LOG = _struct(
+    ("kafka_partition", _I), ("kafka_offset", _L), ("op", _S), ("card_id", _L), ("payload_before", _S), ("payload_after", _S),
+    ("src_ts", _TS), ("ingested_at", _TS),
+)
+TRANSACTION_LOG = _struct(
+    ("kafka_partition", _I), ("kafka_offset", _L), ("op", _S), ("txn_id", _L), ("payload_after", _S), ("src_ts", _TS),
+    ("ingested_at", _TS),
+)
 
 # Source entity name -> (table schema, key column).
 SOURCES = {
@@ -81,4 +89,6 @@ TABLES = {
     "load_ledger": LOAD_LEDGER,
     "dwh_raw_card": RAW_CARD,
     "dwh_raw_transaction": RAW_TRANSACTION,
+    "dwh_cdc_card_log": CARD_LOG,
+    "dwh_cdc_transaction_log": TRANSACTION_LOG,
 }

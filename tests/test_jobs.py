@@ -8,9 +8,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cardlake.context import shared_folder
-from cardlake.operators import incremental, lifecycle
-from cardlake.plans import jobs
+from cardlake.operators import incremental, lifecycle, warehouse
+from cardlake.plans import jobs, queries
 from cardlake.sources import ParquetSource, schemas
+from cardlake.sources.store import write_monthly
 from cardlake.sources.tables import read_table
 
 from .conftest import data_dir
@@ -144,3 +145,19 @@ def test_lag_monitor_stores_rows_then_fails_on_a_breach(spark):
     with pytest.raises(monitoring.LagThresholdExceeded):
         jobs.lag_monitor(monitoring.lag_metrics(lag, NOW, threshold=0), wh)
     assert spark.read.parquet(wh.path("dwh_metrics")).count() == 2 * (lag.count() + 1)
+
+
+def test_a_repeated_card_is_its_last_updated_row(spark):
+    rows = [(1, "old", 1, 3), (1, "new", 2, 1), (2, "only", 1, 1)]
+    cards = spark.createDataFrame(rows, "card_id long, status string, updated_at long, loaded_at long")
+    assert {r.card_id: r.status for r in warehouse.latest_per_key(cards, "card_id").collect()} == {1: "new", 2: "only"}
+
+
+def test_jobs_over_landed_logs_load_each_transaction_once(spark):
+    fact = queries.cdc_refresh_from_logs(spark, data_dir("sf0.001"))
+    assert fact.count() == fact.select("txn_id").distinct().count() > 0
+
+
+def test_a_fact_without_transactions_is_stored_by_month(spark, tmp_path):
+    empty = queries.fact_atm_transaction(spark, data_dir("sf0.001")).where("false")
+    assert write_monthly(empty, str(tmp_path / "fact")).count() == 0
