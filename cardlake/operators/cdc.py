@@ -85,19 +85,33 @@ def _typed(json: Column, name: str, kind: str, *types: str) -> Column:
     return F.when(_has_type(_part(json, name), *types), F.try_variant_get(json, "$." + name, kind))
 
 
-def _image(json: Column) -> Column:
-    """A row image as JSON text, ``{}`` when it is null or absent."""
-    return F.when(json.isNull() | F.is_variant_null(json), F.lit("{}")).otherwise(F.to_json(json))
+_IMAGES = "before string, after string"
+# What the text parser makes of a decimal with more digits than a double holds exactly: an exponent or many digits.
+_ROUNDED = r"[0-9]E[0-9]|[0-9]{13,}\.[0-9]"
+
+
+def _image(json: Column, text: Column) -> Column:
+    """A row image as JSON text, ``{}`` when it is null or absent.
+
+    ``text`` is the image as the text parser returns it: fields in their order,
+    but long decimals rounded and a text's quotes lost. In those rare cases the
+    variant is written out instead.
+    """
+    exact = _has_type(json, "OBJECT") & ~text.rlike(_ROUNDED)
+    return F.when(json.isNull() | F.is_variant_null(json), F.lit("{}")).when(exact, text).otherwise(F.to_json(json))
 
 
 def _envelopes(messages: DataFrame, now) -> DataFrame:
     """Messages with their envelope decoded and ``_reason`` set when it is not a change event.
 
-    Each message is parsed once. Its envelope is its ``payload``, where that key
-    is present, else the whole object.
+    Each message is parsed once for its types and once for the text of its row
+    images. Its envelope is its ``payload``, where that key is present, else the
+    whole object.
     """
-    parsed = _once(messages, "_v", _json(F.col("value")))
-    whole, payload = F.col("_v"), _part(F.col("_v"), "payload")
+    parsed = _once(messages, "_v", F.struct(
+        _json(F.col("value")).alias("json"), F.from_json("value", f"{_IMAGES}, payload struct<{_IMAGES}>").alias("text")))
+    whole, texts = F.col("_v.json"), F.col("_v.text")
+    payload = _part(whole, "payload")
     parsed = _once(parsed, "_e", F.when(payload.isNotNull(), payload).otherwise(whole))
     envelope = F.col("_e")
     op = _part(envelope, "op")
@@ -105,9 +119,13 @@ def _envelopes(messages: DataFrame, now) -> DataFrame:
     reason = (F.when(~_has_type(whole, "OBJECT"), F.lit("not_json_object"))
               .when(~_has_type(envelope, "OBJECT"), F.lit("bad_payload"))
               .when(op.isNull() | F.is_variant_null(op), F.lit("no_op")))
+
+    def image(name: str) -> Column:
+        return _image(_part(envelope, name), F.when(payload.isNotNull(), texts["payload"][name]).otherwise(texts[name]))
+
     return parsed.select(
         "topic", "partition", "offset", reason.alias("_reason"), F.try_variant_get(envelope, "$.op", "string").alias("op"),
-        _image(_part(envelope, "before")).alias("before"), _image(_part(envelope, "after")).alias("after"),
+        image("before").alias("before"), image("after").alias("after"),
         F.when(ts_ms.between(_MIN_MS, _MAX_MS), F.timestamp_millis(ts_ms)).otherwise(stamp(now)).alias("src_ts"))
 
 
