@@ -97,16 +97,21 @@ def _bucket(name: str, bits: int) -> int:
     return zlib.crc32(name.encode("utf-8", "surrogatepass")) * 0x9E3779B1 % (1 << 32) >> (32 - bits)
 
 
-def _features(block: Block) -> np.ndarray:
-    names, text, linked = block
+@lru_cache(maxsize=10_000)
+def _path_features(names: tuple[str, ...]) -> np.ndarray:
     x = np.zeros(FEATURES, np.float32)
     for name in names:
         x[_bucket(name, PATH_BITS)] = 1
     for name in names[-2:]:
         x[(1 << PATH_BITS) + _bucket(name, PATH_BITS)] = 1
-    words = text[:400].lower().split()
-    for word in words:
-        x[2 * (1 << PATH_BITS) + _bucket(word, WORD_BITS)] += 1 / len(words)
+    return x
+
+
+def _features(block: Block) -> np.ndarray:
+    names, text, linked = block
+    x = _path_features(names).copy()
+    words = text[:200].lower().split()
+    x[2 << PATH_BITS:-3] = np.bincount([_bucket(word, WORD_BITS) for word in words], minlength=1 << WORD_BITS) / len(words)
     x[-3:] = np.log1p(len(text)) / 8, linked, text[-1] in ".!?:"
     return x
 
