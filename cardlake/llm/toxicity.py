@@ -58,12 +58,14 @@ def _distinct(grams: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def _log_ratios(gram_documents: DataFrame, n_toxic: int, n: int, prior: float) -> np.ndarray:
-    """Per bucket, the log ratio of its share of toxic texts to its estimated share of clean texts."""
-    found = gram_documents.where(f"toxic >= {LEAST_TOXIC}").toPandas()
-    toxic = found["toxic"].to_numpy() / n_toxic
-    clean = np.maximum(found["n"].to_numpy() / n - prior * toxic, 0) / (1 - prior)
+    """Per bucket, the log ratio of its share of toxic texts to its estimated share of clean texts; 0 where that is too low to tell."""
+    toxic = F.col("toxic") / n_toxic
+    clean = F.greatest(F.col("n") / n - prior * toxic, F.lit(0.0)) / (1 - prior)
+    ratio = F.log((toxic + PSEUDO / n_toxic) / (clean + PSEUDO / n_toxic)).cast("float")
+    telling = gram_documents.where(f"toxic >= {LEAST_TOXIC}").select("bucket", ratio.alias("ratio")).where(F.col("ratio") > float(RATIOS[0]))
+    found = telling.toArrow()
     ratios = np.zeros(1 << BITS, dtype=np.float32)
-    ratios[found["bucket"].to_numpy()] = np.log((toxic + PSEUDO / n_toxic) / (clean + PSEUDO / n_toxic))
+    ratios[found["bucket"].to_numpy()] = found["ratio"].to_numpy()
     return ratios
 
 
@@ -87,6 +89,11 @@ def _described(texts: DataFrame, ratios: np.ndarray) -> DataFrame:
     return texts.select(*[f.name for f in kept], "text").mapInArrow(describe, schema)
 
 
+def _matrix(described: DataFrame) -> np.ndarray:
+    """The descriptions of a bounded number of texts, one a row."""
+    return described.select("x").toArrow()["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(RATIOS) + 1)
+
+
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic classifier with the least non-negative positive-unlabelled risk."""
     x = np.vstack([positive, unlabelled])
@@ -135,9 +142,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: Column |
     ratios = _log_ratios(_gram_documents(learning), size["toxic"], size["n"], prior)
     described = stored(_described(texts, ratios), "toxicity-features")
     learning = described.where("learns")
-    positive = learning.where("toxic = 1").select("x").toPandas()["x"]
-    unlabelled = learning.where(F.pmod(F.xxhash64(id_col), F.lit(size["n"])) < UNLABELLED).limit(2 * UNLABELLED).select("x").toPandas()["x"]
-    weights, intercept = fit_positive_unlabelled(np.stack(positive), np.stack(unlabelled), prior)
+    positive = _matrix(learning.where("toxic = 1"))
+    unlabelled = _matrix(learning.where(F.pmod(F.xxhash64(id_col), F.lit(size["n"])) < UNLABELLED).limit(2 * UNLABELLED))
+    weights, intercept = fit_positive_unlabelled(positive, unlabelled, prior)
     total = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(intercept))
     return described.select(id_col, (1 / (1 + F.exp(-total))).alias("score"))
 
