@@ -85,9 +85,9 @@ def _examples(texts: DataFrame) -> tuple[np.ndarray, list[str]]:
             found = [describe(text.as_py()).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["lang", "x"])
 
-    drawn = texts.where(uniform(F.col("text")) < share[F.col("lang")]).select("lang", "text")
-    found = drawn.mapInArrow(features, "lang string, x binary").toPandas()
-    return np.stack([np.frombuffer(x, np.float32) for x in found["x"]]) if len(found) else np.zeros((0, 0)), list(found["lang"])
+    drawn = texts.where(uniform(F.col("id"), F.col("text")) < share[F.col("lang")]).select("lang", "text")
+    found = drawn.mapInArrow(features, "lang string, x binary").toArrow()
+    return np.stack([np.frombuffer(x.as_py(), np.float32) for x in found["x"]]) if len(found) else np.zeros((0, 0)), found["lang"].to_pylist()
 
 
 def identify_languages(documents: DataFrame, learn_from: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -101,7 +101,8 @@ def identify_languages(documents: DataFrame, learn_from: Column | None = None, i
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     learns = F.col(lang_col).isNotNull() & (F.coalesce(learn_from, F.lit(False)) if learn_from is not None else F.lit(True))
-    x, langs = _examples(documents.where(learns & text.rlike(r"\p{L}")).select(F.col(lang_col).alias("lang"), text.alias("text")))
+    x, langs = _examples(documents.where(learns & text.rlike(r"\p{L}")).select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text.alias("text")))
     known = sorted(set(langs))
     texts = documents.select(F.col(id_col), F.when(text.rlike(r"\p{L}"), text).alias("text"))
     if not known:
