@@ -92,7 +92,7 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, disclosure: float, t
     pairs = stored(around.select("id", "version", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
                    .where(F.col("both") >= together), "words-with-entities")
     in_text = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    with_term = in_text.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
+    with_term = in_text.groupBy("term").agg(F.count("*").alias("with_term"))
     with_entity = entities.select("id", "version", F.col("value").alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     n = F.lit(float(texts.count()))
     mutual = F.log(n * F.col("both") / F.col("with_term") / F.col("with_entity"))
