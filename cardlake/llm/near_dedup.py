@@ -7,15 +7,17 @@ registers hold earlier arrivals than a shingle's next one could be, that shingle
 is done, so long texts cost little more than one arrival per shingle. Two texts
 agree in a register with their probability Jaccard similarity.
 
-Bands of registers are then sorted so that similar signatures lie next to each
-other, and each text is compared with its neighbours in every band. That stays
-linear in the number of texts however many near copies share a band. Pairs are
-linked only if their sets of shingles really overlap by the threshold.
+Texts that agree in all registers of a band, directly or through other texts,
+form a group, and in a group every two texts of similar size are compared. Large
+groups are dealt out in blocks of texts, so that each pair of blocks is a piece of
+work of its own. Two texts are linked only if their sets of shingles really
+overlap by the threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
-NEIGHBOURS = 3
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 22
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,48 +99,103 @@ def _signatures(texts: DataFrame) -> DataFrame:
 
 
 def _bands(signatures: DataFrame) -> DataFrame:
-    """(band, rest, node): for each band a hash of its registers, and a byte of each of the eight registers after it."""
+    """(band, node): for each band a hash of its registers."""
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             registers = np.stack([np.frombuffer(s.as_py(), "<u4") for s in batch.column(1)]).astype(np.uint64)
-            around = np.hstack([registers, registers[:, :8]])
             for k in range(BANDS):
                 band = np.full(len(registers), k, dtype=np.uint64)
                 for r in range(k * ROWS, (k + 1) * ROWS):
                     band = _mixed(band * STEP + registers[:, r])
-                rest = np.ascontiguousarray((around[:, (k + 1) * ROWS:(k + 1) * ROWS + 8] & np.uint64(255)).astype(np.uint8))
-                yield pa.RecordBatch.from_arrays([pa.array(band.view(np.int64)), pa.array(rest.view(">i8").ravel().astype(np.int64)), batch.column(0)],
-                                                 names=["band", "rest", "node"])
+                yield pa.RecordBatch.from_arrays([pa.array(band.view(np.int64)), batch.column(0)], names=["band", "node"])
 
-    return signatures.select("node", "signature").mapInArrow(banded, "band long, rest long, node binary")
+    return signatures.select("node", "signature").mapInArrow(banded, "band long, node binary")
 
 
-def _neighbours(bands: DataFrame) -> DataFrame:
-    """Pairs of nodes that lie within ``NEIGHBOURS`` places in a band's order."""
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            new = rows.num_rows - batch.num_rows
-            band, node = rows.column("band").to_numpy(), rows.column("node").combine_chunks()
-            for k in range(1, NEIGHBOURS + 1):
-                later = np.arange(max(new, k), rows.num_rows)
-                later = later[band[later] == band[later - k]]
-                yield pa.RecordBatch.from_arrays([node.take(pa.array(later - k)), node.take(pa.array(later))], names=["a", "b"])
-            last = rows.slice(max(0, rows.num_rows - NEIGHBOURS)).to_batches()[0]
-
-    ordered = bands.repartitionByRange("band", "rest", "node").sortWithinPartitions("band", "rest", "node")
-    pairs = ordered.mapInArrow(paired, "a binary, b binary")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _groups(bands: DataFrame) -> DataFrame:
+    """(node, group) for the nodes that share a band with another; nodes joined by shared bands have the same group."""
+    several = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = stored(bands.join(several, "band", "left_semi"), "shared-bands")
+    first = shared.groupBy("band").agg(F.min("node").alias("first"))
+    found = stored(connected_components(shared.join(first, "band").select("node", "first")), "groups").toDF("node", "group")
+    return found.union(found.select("group", "group").distinct())
 
 
 def _shingle_sets(texts: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(shingles(w.values.to_numpy().view(np.uint64)).astype(np.uint32)).view(np.int32) for w in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["node", "shingles"])
+            found = [np.unique(shingles(w.values.to_numpy().view(np.uint64)).astype(np.uint32)).view(np.int32) for w in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))], names=["node", "group", "shingles"])
 
-    return texts.select("node", "words").mapInArrow(sets, "node binary, shingles array<int>")
+    return texts.select("node", "group", "words").mapInArrow(sets, "node binary, group binary, shingles array<int>")
+
+
+def _dealt(sets: DataFrame, similarity: float) -> DataFrame:
+    """(group, place, side, node, shingles): each text at every place where it meets others of its group.
+
+    Sets that overlap by ``similarity`` differ in size by that factor at most, so
+    a text meets the texts of its own level of size and of the two next to it. A
+    level is cut into blocks. At a place either one block meets itself, with side
+    0, or two blocks meet, with sides -1 and 1. A small group has one place.
+    """
+    size, width = F.size("shingles"), 1e-6 - math.log(similarity)  # a little wider, against rounding
+    sets = sets.withColumn("level", F.floor(F.log(size) / width))
+
+    def blocks(texts: Column, held: Column) -> Column:
+        return F.ceil(F.greatest(texts / BLOCK_TEXTS, held / BLOCK_SHINGLES)).cast("int")
+
+    levels = sets.groupBy("group", "level").agg(F.count("*").alias("texts"), F.sum(size).alias("held"))
+    groups = levels.groupBy("group").agg(blocks(F.sum("texts"), F.sum("held")).alias("all"), F.map_from_entries(
+        F.collect_list(F.struct("level", blocks(F.col("texts"), F.col("held"))))).alias("blocks"))
+    level, own = F.col("level"), F.pmod(F.xxhash64("node"), F.col("blocks")[F.col("level")]).cast("int")
+
+    def meet(step: int) -> Column:
+        """The places shared with the blocks of the level ``step`` above."""
+        def place(_: Column, other: Column) -> Column:
+            mine, its = F.struct(level.alias("level"), own.alias("block")), F.struct((level + step).alias("level"), other.alias("block"))
+            side = F.when(mine < its, -1).when(mine > its, 1).otherwise(0)
+            return F.struct(F.struct(F.least(mine, its).alias("a"), F.greatest(mine, its).alias("b")).alias("place"), side.alias("side"))
+
+        return F.transform(F.array_repeat(F.lit(0), F.coalesce(F.col("blocks")[level + step], F.lit(0))), place)
+
+    nowhere = F.struct(F.lit(0).cast("long").alias("level"), F.lit(0).alias("block"))
+    only = F.array(F.struct(F.struct(nowhere.alias("a"), nowhere.alias("b")).alias("place"), F.lit(0).alias("side")))
+    places = F.when(F.col("all") == 1, only).otherwise(F.concat(meet(-1), meet(0), meet(1)))
+    return sets.join(groups, "group").select("group", "node", "shingles", F.inline(places))
+
+
+def _shared_shingles(sets: pa.ListArray) -> np.ndarray:
+    """For every two sets the number of shingles they share."""
+    n = len(sets)
+    _, item, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    holder = np.repeat(np.arange(n), np.diff(sets.offsets.to_numpy()))
+    order = np.argsort(item, kind="stable")
+    order = order[holders[item[order]] > 1]
+    holder, item = holder[order], (np.cumsum(holders > 1) - 1)[item[order]]
+    shared = np.zeros((n, n))
+    for start in range(0, int((holders > 1).sum()), 4096):
+        part = slice(*np.searchsorted(item, (start, start + 4096)))
+        held = np.zeros((n, item[part][-1] - start + 1), np.float32)
+        held[holder[part], item[part] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _linked(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Compares the texts that meet at a place: (node, first, n_links) for each linked one, where ``first`` names those linked there."""
+    def link(met: pa.Table) -> pa.Table:
+        side, sets = met["side"].to_numpy(), met["shingles"].combine_chunks()
+        shared, size = _shared_shingles(sets), np.diff(sets.offsets.to_numpy())
+        links = (shared >= similarity * (size[:, None] + size - shared)) & (side[:, None] + side == 0)
+        np.fill_diagonal(links, False)
+        first, before = np.arange(len(side)), None
+        while before is None or (first != before).any():
+            before, first = first, np.minimum(first, np.where(links, first, len(side)).min(axis=1))
+        n_links = links.sum(axis=1)
+        found = pa.table({"node": met["node"], "first": met["node"].take(pa.array(first)), "n_links": pa.array(n_links, pa.int64())})
+        return found.filter(pa.array(n_links > 0))
+
+    return link
 
 
 def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -155,18 +212,13 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = _hashed_texts(documents, id_col, text_col)
     signatures = stored(_signatures(texts), "signatures")
     distinct = signatures.groupBy("node").agg(F.first("signature").alias("signature")).where("signature is not null")
-    pairs = stored(_neighbours(stored(_bands(distinct), "bands")), "candidates")
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = texts.join(involved, "node", "left_semi").dropDuplicates(["node"])
-    sets = stored(_shingle_sets(wanted), "shingle-sets")
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    links = stored(both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"), "links")
-
-    n_links = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    components = connected_components(links)
+    groups = _groups(stored(_bands(distinct), "bands"))
+    sets = stored(_shingle_sets(texts.join(groups, "node").dropDuplicates(["node"])), "shingle-sets")
+    met = _dealt(sets, similarity).groupBy("group", "place").applyInArrow(_linked(similarity), "node binary, first binary, n_links long")
+    links = stored(met, "links")
+
+    n_links = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    components = connected_components(links.select("node", "first"))
     members = stored(signatures.select("id", "node").join(components, "node", "left").join(n_links, "node", "left").select(
         "id", F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "members")
     classes = stored(members.groupBy("component").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size")), "classes")

@@ -92,6 +92,31 @@ def test_near_copies_match_a_comparison_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in found)
 
 
+def test_all_links_of_a_large_group_of_near_copies_are_found(spark):
+    rng = random.Random(6)
+    text = [f"w{k}" for k in range(200)]
+    texts = []
+    for k in range(700):
+        changed = text[:rng.randint(110, 200)]
+        for _ in range(rng.randint(0, 3)):
+            changed[rng.randrange(len(changed))] = f"changed{k}"
+        texts.append((k, " ".join([*changed, f"end{k}"])))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for _, t in texts)]
+    n_links, class_of = dict.fromkeys(range(len(sets)), 0), {i: i for i, _ in texts}
+    for i, a in enumerate(sets):
+        for j in range(i):
+            shared = len(a & sets[j])
+            if shared >= 0.8 * (len(a) + len(sets[j]) - shared):
+                n_links[i] += 1
+                n_links[j] += 1
+                if class_of[i] != class_of[j]:
+                    old, new = max(class_of[i], class_of[j]), min(class_of[i], class_of[j])
+                    class_of = {k: new if c == old else c for k, c in class_of.items()}
+    found = near_copies(documents(spark, texts)).collect()
+    assert max(n_links.values()) > 300 and {r.doc_id: r.n_links for r in found} == n_links
+    assert {r.doc_id: r.class_id for r in found} == class_of
+
+
 def test_near_vectors_match_all_cosines(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(20, 16))
