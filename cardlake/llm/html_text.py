@@ -110,7 +110,7 @@ def _path_features(names: tuple[str, ...]) -> np.ndarray:
 def _features(block: Block) -> np.ndarray:
     names, text, linked = block
     x = _path_features(names).copy()
-    words = text[:200].lower().split()
+    words = text.lower().split()
     x[2 << PATH_BITS:-3] = np.bincount([_bucket(word, WORD_BITS) for word in words], minlength=1 << WORD_BITS) / len(words)
     x[-3:] = np.log1p(len(text)) / 8, linked, text[-1] in ".!?:"
     return x

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.llm import bpe
-from cardlake.llm.html_text import extract_main_text
+from cardlake.llm.html_text import _features, extract_main_text
 from cardlake.llm.language import codewords, decode, identify_languages
 from cardlake.llm.privacy import KINDS, find_personal_data, remove_personal_data
 from cardlake.llm.toxicity import score_toxicity
@@ -105,6 +105,12 @@ def test_the_main_text_of_a_page_is_extracted(spark):
     assert found == {1: "Big title First bold, x < y. Second paragraph", 2: "", 3: "", 4: ""}
 
 
+def test_a_block_is_described_by_all_its_words():
+    start = "word " * 60
+    one, other = (_features((("p",), f"{start}{end * 60}end", False)) for end in ("some ", "else "))
+    assert (one != other).any()
+
+
 def test_empty_tables_give_empty_results(spark):
     table, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, toxic int")
     for found in (bpe.encode_texts(table), find_personal_data(table), identify_languages(table), score_toxicity(table, labels)):
