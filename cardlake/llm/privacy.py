@@ -1,7 +1,7 @@
-"""Find personal data, and the words around it that would give it away.
+"""Find personal data, and the words in the same texts that would give it away.
 
 Addresses and numbers are found by their form. Removing them is not enough when
-a word near them, such as a name, appears almost only together with them:
+a word of the same text, such as a name, appears almost only together with them:
 whoever reads the word can tell the number. How much a word reveals about an
 entity is measured on the whole corpus, as their pointwise mutual information
 relative to the information of the entity itself: 1 means the word gives the
@@ -25,26 +25,24 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-AROUND = 60
 TERM = r"\p{L}{4,}"
 DISCLOSURE = 0.9
 TOGETHER = 3
-SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """All matches with their places in code points, and up to ``AROUND`` characters before and after each."""
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(between.alias("gap"), found.alias("value"), F.slice(between, 2, 2147483647).alias("next"))
+def _located(text: Column, pattern: str, terms: Column | None = None) -> Column:
+    """All matches with their places in code points; with ``terms``, only the matches that are one of these in lower case."""
+    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
 
     def add(so_far: Column, step: Column) -> Column:
         start = so_far["at"] + F.char_length(step["gap"])
         end = start + F.char_length(step["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"),
-                        F.right(F.concat(F.lit(" "), step["gap"]), F.lit(AROUND)).alias("before"),
-                        F.left(F.concat(step["next"], F.lit(" ")), F.lit(AROUND)).alias("after"))
-        return F.when(step["value"].isNull(), so_far).otherwise(
-            F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).cast(SPANS).alias("spans")))
+        span = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"))
+        found = F.concat(so_far["spans"], F.array(span)).cast(SPANS)
+        if terms is not None:
+            found = F.when(F.array_contains(terms, F.lower(step["value"])), found).otherwise(so_far["spans"])
+        return F.when(step["value"].isNull(), so_far).otherwise(F.struct(end.alias("at"), found.alias("spans")))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
     return F.when(text.rlike(pattern), F.aggregate(steps, start, add, lambda x: x["spans"])).otherwise(F.array().cast(SPANS))
@@ -70,9 +68,7 @@ def _valid(kind: str, value: Column) -> Column:
 def _entities(text: Column, kind: str) -> Column:
     """The valid matches of one kind, with the place of the kind in ``KINDS``."""
     valid = F.filter(_located(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
-    fields = ("value", "before", "after")
-    return F.transform(valid, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end"),
-                                                 *[s[f].alias(f) for f in fields]))
+    return F.transform(valid, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
 
 
 def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -80,24 +76,37 @@ def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return documents.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
 
 
-def _revealing_terms(texts: DataFrame, entities: DataFrame, disclosure: float, together: int) -> DataFrame:
-    """The places of words near an entity that give it away: (id, version, start, end)."""
-    near = entities.select("id", "version", F.col("value").alias("entity"), "start", "end", "before", "after")
-    before = near.select("id", "version", "entity", (F.col("start") - F.char_length("before")).alias("at"),
-                         F.explode(_located(F.col("before"), rf"(?<=\P{{L}}){TERM}")).alias("w"))
-    after = near.select("id", "version", "entity", F.col("end").alias("at"), F.explode(_located(F.col("after"), rf"{TERM}(?=\P{{L}})")).alias("w"))
-    around = stored(before.union(after).select("id", "version", "entity", F.lower("w.value").alias("term"), (F.col("at") + F.col("w.start")).alias("start"),
-                                               (F.col("at") + F.col("w.end")).alias("end")), "words-near-entities")
-
-    pairs = stored(around.select("id", "version", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
-                   .where(F.col("both") >= together), "words-with-entities")
-    in_text = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    with_term = in_text.groupBy("term").agg(F.count("*").alias("with_term"))
-    with_entity = entities.select("id", "version", F.col("value").alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    n = F.lit(float(texts.count()))
+def _same_text(a: str, b: str) -> Column:
+    return F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id")) & (F.col(f"{a}.version") == F.col(f"{b}.version"))
+
+
+def _revealing_terms(found: DataFrame, disclosure: float, together: int) -> DataFrame:
+    """(id, version, terms): the places of the words that give away an entity of the same text.
+
+    Words count wherever they stand in a text, but not inside an entity.
+    """
+    rest = F.aggregate("spans", F.col("text"), lambda text, s: F.overlay(
+        text, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1, s["end"] - s["start"]))
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("rest"), F.lit(TERM), F.lit(0)))).alias("term")
+    with_term = found.select(rest.alias("rest")).select(words).groupBy("term").agg(F.count("*").alias("with_term"))
+
+    entities = found.select("id", "version", F.explode("spans.value").alias("entity")).distinct()
+    with_entity = stored(entities.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= together), "entities-of-several-texts")
+    holding = entities.join(with_entity, "entity").groupBy("id", "version").agg(F.collect_list("entity").alias("entities"))
+    texts = stored(found.alias("f").join(holding.alias("h"), _same_text("f", "h")).select("f.id", "f.version", "entities", rest.alias("rest"))
+                   .dropDuplicates(["id", "version"]), "texts-with-entities")
+
+    pairs = stored(texts.select("entities", words).select("term", F.explode("entities").alias("entity")).groupBy("entity", "term")
+                   .agg(F.count("*").alias("both")).where(F.col("both") >= together), "words-with-entities")
+    n = F.lit(float(found.count()))
     mutual = F.log(n * F.col("both") / F.col("with_term") / F.col("with_entity"))
     revealing = pairs.join(with_term, "term").join(with_entity, "entity").where(mutual >= disclosure * F.log(n / F.col("with_entity"))).where(mutual > 0)
-    return around.join(revealing.select("entity", "term"), ["entity", "term"], "left_semi").select("id", "version", "start", "end").distinct()
+    of_entity = revealing.groupBy("entity").agg(F.collect_list("term").alias("terms"))
+    of_text = texts.select("id", "version", F.explode("entities").alias("entity")).join(of_entity, "entity").groupBy("id", "version").agg(
+        F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    located = _located(F.col("rest"), TERM, F.col("terms"))
+    return texts.alias("t").join(of_text.alias("o"), _same_text("t", "o")).select("t.id", "t.version", F.transform(located, lambda s: F.struct(
+        s["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), s["end"].alias("end"))).alias("terms"))
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", disclosure: float = DISCLOSURE,
@@ -107,18 +116,18 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     ``spans`` is an array of (start, kind, end) in code points, sorted; ``kind``
     is a place in ``KINDS``. Addresses of mail and network, card numbers with a
     right check digit and phone numbers with a country code are found by their
-    form. A term is a word within ``AROUND`` characters of an entity, found near it
-    in at least ``together`` texts, whose disclosure reaches ``disclosure``. Null
-    texts count as empty and have no spans. Other columns are not read.
+    form. A term is a word that shares at least ``together`` texts with an entity
+    and whose disclosure reaches ``disclosure``; it is reported wherever it stands
+    in the texts that hold the entity. Null texts count as empty and have no spans.
+    Other columns are not read.
     """
     texts = _texts(documents, id_col, text_col)
     by_kind = [_entities(F.col("text"), kind) for kind in PATTERNS]
-    found = stored(texts.select("id", "version", F.concat(*by_kind).alias("spans")), "entities").dropDuplicates(["id", "version"])
-    entities = found.select("id", "version", F.inline("spans"))
-    terms = _revealing_terms(texts, entities, disclosure, together).groupBy("id", "version").agg(
-        F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms"))
+    rows = stored(texts.select("id", "version", F.concat(*by_kind).alias("spans"), "text"), "entities")
+    found = rows.select("id", "version", "spans").dropDuplicates(["id", "version"])
+    terms = _revealing_terms(rows, disclosure, together)
     own = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    joined = found.alias("f").join(terms.alias("t"), F.col("f.id").eqNullSafe(F.col("t.id")) & (F.col("f.version") == F.col("t.version")), "left")
+    joined = found.alias("f").join(terms.alias("t"), _same_text("f", "t"), "left")
     spans = F.sort_array(F.when(F.col("terms").isNull(), own).otherwise(F.concat(own, "terms")))
     return joined.select(F.col("f.id").alias(id_col), F.col("f.version").alias("version"), spans.alias("spans"))
 

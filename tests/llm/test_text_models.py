@@ -55,6 +55,15 @@ def test_personal_data_is_found_and_so_is_the_name_that_gives_it_away(spark):
     assert "Zaphira" not in clean[0] and "[email]" in clean[0] and clean[20] == text[20] and clean[101] == ""
 
 
+def test_a_name_far_from_the_address_it_gives_away_is_removed_everywhere(spark):
+    # Names and addresses are made up for the test.
+    filler = "please write about it to number one " * 10
+    rows = [(k, f"Zaphira {filler} other{k}@mail.example.org {filler} ZAPHIRA {filler} box@mail.example.org", None, None) for k in range(8)]
+    rows += [(k, filler, None, None) for k in range(20, 60)]
+    clean = {r.doc_id: r.text for r in remove_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(clean[k] == f" {filler} [email] {filler}  {filler} [email]" for k in range(8)) and clean[20] == filler
+
+
 def words_of(letters: str, seed: int, n: int = 40) -> str:
     rng = random.Random(seed)
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(n))
