@@ -25,7 +25,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-TERM = r"\p{L}{4,}"
+TERM = r"\p{L}+"
 DISCLOSURE = 0.9
 TOGETHER = 3
 SPANS = "array<struct<start:int,end:int,value:string>>"

@@ -64,6 +64,14 @@ def test_a_name_far_from_the_address_it_gives_away_is_removed_everywhere(spark):
     assert all(clean[k] == f" {filler} [email] {filler}  {filler} [email]" for k in range(8)) and clean[20] == filler
 
 
+def test_a_short_name_gives_an_address_away_too(spark):
+    # Names and addresses are made up for the test.
+    rows = [(k, "please write to Li or 李 about it: box@mail.example.org", None, None) for k in range(8)]
+    rows += [(k, "please write to me or us about it", None, None) for k in range(20, 60)]
+    clean = {r.doc_id: r.text for r in remove_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert clean[0] == "please write to  or  about it: [email]" and clean[20] == rows[-1][1]
+
+
 def words_of(letters: str, seed: int, n: int = 40) -> str:
     rng = random.Random(seed)
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(n))
