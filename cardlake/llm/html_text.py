@@ -28,8 +28,9 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style title noscript template svg iframe object canvas select textarea button".split())
-PATH_BITS, WORD_BITS = 7, 5
-FEATURES = 2 * (1 << PATH_BITS) + (1 << WORD_BITS) + 3
+PATH_BITS, WORD_BITS = 12, 5
+OWN = (1 << WORD_BITS) + 3
+FEATURES = OWN + 2 * (1 << PATH_BITS)
 PAGES, ROUNDS = 640, 12
 
 Block = tuple[tuple[str, ...], str, bool]  # names above the text, the text, whether it is all links
@@ -99,32 +100,34 @@ def _bucket(name: str, bits: int) -> int:
 
 @lru_cache(maxsize=10_000)
 def _path_features(names: tuple[str, ...]) -> np.ndarray:
-    x = np.zeros(FEATURES, np.float32)
-    for name in names:
-        x[_bucket(name, PATH_BITS)] = 1
-    for name in names[-2:]:
-        x[(1 << PATH_BITS) + _bucket(name, PATH_BITS)] = 1
-    return x
+    """The features that are 1 for a block below these names."""
+    near = [(1 << PATH_BITS) + _bucket(name, PATH_BITS) for name in names[-2:]]
+    return OWN + np.unique(np.array([_bucket(name, PATH_BITS) for name in names] + near, np.int64))
 
 
 def _features(block: Block) -> np.ndarray:
-    names, text, linked = block
-    x = _path_features(names).copy()
+    """The first ``OWN`` features, which describe the text."""
+    _, text, linked = block
+    x = np.empty(OWN, np.float32)
     words = text.lower().split()
-    x[2 << PATH_BITS:-3] = np.bincount([_bucket(word, WORD_BITS) for word in words], minlength=1 << WORD_BITS) / len(words)
+    x[:-3] = np.bincount([_bucket(word, WORD_BITS) for word in words], minlength=1 << WORD_BITS) / len(words)
     x[-3:] = np.log1p(len(text)) / 8, linked, text[-1] in ".!?:"
     return x
 
 
-def _sequences(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray]:
-    """The pages side by side, padded to the longest."""
-    x = np.zeros((max(map(len, pages)), len(pages), FEATURES), np.float32)
+def _sequences(pages: list[list[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pages side by side, padded to the longest, with the features that occur in them, and the mask."""
+    paths = {names: _path_features(names) for blocks in pages for names, _, _ in blocks}
+    columns = np.unique(np.concatenate([np.arange(OWN), *paths.values()]))
+    places = {names: np.searchsorted(columns, found) for names, found in paths.items()}
+    x = np.zeros((max(map(len, pages)), len(pages), len(columns)), np.float32)
     mask = np.zeros(x.shape[:2], np.float32)
     for k, blocks in enumerate(pages):
         mask[:len(blocks), k] = 1
         for t, block in enumerate(blocks):
-            x[t, k] = _features(block)
-    return x, mask
+            x[t, k, :OWN] = _features(block)
+            x[t, k, places[block[0]]] = 1
+    return x, columns, mask
 
 
 # Names that page templates commonly give to their parts; the first of each is also an element's name.
@@ -177,11 +180,11 @@ def trained_labeller(pages: int = PAGES, rounds: int = ROUNDS, seed: int = 0) ->
     made = sorted((_made_page(rng) for _ in range(pages)), key=lambda page: len(page[0]))
     batches = []
     for k in range(0, pages, 32):
-        x, mask = _sequences([blocks for blocks, _ in made[k:k + 32]])
+        x, columns, mask = _sequences([blocks for blocks, _ in made[k:k + 32]])
         labels = np.zeros_like(mask)
         for column, (_, right) in enumerate(made[k:k + 32]):
             labels[:len(right), column] = right
-        batches.append((x, mask, labels))
+        batches.append((x, columns, mask, labels))
     rng.shuffle(batches)
     labeller = SequenceLabeller(FEATURES, seed=seed)
     labeller.fit(batches, rounds)

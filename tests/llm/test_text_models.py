@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.llm import bpe
-from cardlake.llm.html_text import _features, extract_main_text
+from cardlake.llm.html_text import _features, extract_main_text, main_texts, trained_labeller
 from cardlake.llm.language import codewords, decode, identify_languages
 from cardlake.llm.privacy import KINDS, find_personal_data, remove_personal_data
 from cardlake.llm.toxicity import score_toxicity
@@ -122,6 +122,13 @@ def test_the_main_text_of_a_page_is_extracted(spark):
     assert found == {1: "Big title First bold, x < y. Second paragraph", 2: "", 3: "", 4: ""}
 
 
+def test_articles_with_unusual_class_names_are_kept():
+    text = "This is the first paragraph of a longer text about rivers, and it says how they flow to the sea."
+    names = ["lesson", "product", "prose", "content", "post", "recipe", "chapter"]
+    pages = [f"<body><nav><a>Home</a></nav><div class={name}><h1>Rivers</h1><p>{text}</p><p>{text}</p></div><footer>Legal</footer>" for name in names]
+    assert main_texts(trained_labeller(), pages) == [f"Rivers {text} {text}"] * len(names)
+
+
 def test_a_block_is_described_by_all_its_words():
     start = "word " * 60
     one, other = (_features((("p",), f"{start}{end * 60}end", False)) for end in ("some ", "else "))
