@@ -1,8 +1,8 @@
 """The corpus operations applied to a folder of tables: one function of (spark, folder) each.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``embeddings``
-(vec_id, embedding). Every function reads its whole table.
+(doc_id, quality, toxic), ``pages`` (page_id, url, html), ``embeddings``
+(vec_id, embedding, label) and ``benchmark`` (item_id, text). Every function reads its whole table.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.bpe import encode_texts
+from cardlake.llm.decontamination import find_benchmark_passages
 from cardlake.llm.embedding_dedup import near_vectors
 from cardlake.llm.exact_dedup import exact_copies
 from cardlake.llm.html_text import extract_main_text
@@ -96,3 +97,10 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page and its length."""
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def find_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with how many of its words lie in passages of benchmark items, and of which items."""
+    found = find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
