@@ -14,6 +14,7 @@ from cardlake.llm.bpe import encode_texts
 from cardlake.llm.decontamination import find_benchmark_passages
 from cardlake.llm.embedding_dedup import near_vectors
 from cardlake.llm.exact_dedup import exact_copies
+from cardlake.llm.hard_negatives import hard_negatives
 from cardlake.llm.html_text import extract_main_text
 from cardlake.llm.language import identify_languages
 from cardlake.llm.line_dedup import drop_repeated_lines
@@ -104,3 +105,12 @@ def find_contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and each of its nearest of the same label, the nearest of other labels.
+
+    A seventh of the vectors count under the next label, as if labelled by mistake, so that close vectors differ in label.
+    """
+    mislabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(table(spark, folder, "embeddings").withColumn("label", mislabelled), F.col("vec_id") % 100 == 0)
