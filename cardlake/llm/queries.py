@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.bpe import encode_texts
+from cardlake.llm.collocations import mine_phrases
 from cardlake.llm.decontamination import find_benchmark_passages
 from cardlake.llm.embedding_dedup import near_vectors
 from cardlake.llm.exact_dedup import exact_copies
@@ -114,3 +115,8 @@ def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """
     mislabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(table(spark, folder, "embeddings").withColumn("label", mislabelled), F.col("vec_id") % 100 == 0)
+
+
+def find_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words meet far more often than by chance."""
+    return mine_phrases(table(spark, folder, "documents"))
