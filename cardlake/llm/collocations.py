@@ -1,78 +1,199 @@
 """Mine the phrases of a corpus by growing relations of occurrences, one word at a time.
 
-The relation of a length holds a row for every occurrence of a frequent phrase:
-its position and the number of the phrase. Two occurrences at adjacent positions
-overlap in all but one word each and make a candidate that is one word longer.
-Candidates are counted in groups, and a semi-join with the frequent groups leaves
-the relation of the next length. It is written out before the next step, and each
-relation is smaller than the one before.
-
-Positions are numbered through, with a gap between pieces of text, so that words
-of different pieces are never adjacent. Occurrences are merged within blocks of
-positions, which spreads a text or piece of any length over many tasks.
+The relation of a length holds, for every text, the sorted positions at which a
+frequent phrase of that length occurs, and the ids of those phrases. Occurrences at
+adjacent positions overlap in all but one word each, so merging the relation with
+itself gives all candidates that are one word longer. They are counted in groups
+over the whole corpus, and those outside the frequent groups leave the relation,
+which is written out before the next step.
+
+Most candidates are rare, so they are first counted by a short hash, and only those
+with a frequent hash are counted as phrases. The frequent hashes reach the tasks as
+a table of bits with a fixed size. A rare phrase whose bit is set stays in the
+relation a step longer, but is never taken for frequent; no frequent one is lost.
+Punctuation and ends of texts take a position, so that phrases do not cross them.
 """
 
 from __future__ import annotations
 
-import string
+import hashlib
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.llm.common import stored
+from cardlake.llm.common import python_batches, stored
+from cardlake.llm.words import BASE, slices, text_bytes, word_hashes
 
 LONGEST = 5
 LEAST = 100
 PHRASES = 2000
-BREAKS = r"[.,;:!?\n-\r]"
-BLANKS = r"[ \t]+"
-POSITIONS = 4096
+HASH_BITS, BITS = 40, 26
+SLICE_BYTES = 2 << 20
+BATCH_TEXTS = 1000
+HELD_GROUPS = 1 << 20
 
+BLANK, BREAK = 1, 2
+KIND = np.array([BLANK if b in b" \t" else BREAK if b in b".,;:!?\n\v\f\r" else 0 for b in range(256)], dtype=np.uint8)
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
-def _words(documents: DataFrame, text_col: str, lang_col: str) -> DataFrame:
-    """(lang, word, next): every word with the one that follows it in its piece, if any."""
-    text = F.translate(F.coalesce(F.col(text_col), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    pieces = documents.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.explode(F.split(text, BREAKS)).alias("piece"))
-    words = pieces.select("lang", F.split(F.btrim("piece", F.lit(" \t")), BLANKS).alias("words"))
-    return words.select("lang", "words", F.posexplode("words").alias("k", "word")).where("word != ''").select(
-        "lang", "word", F.get("words", F.col("k") + 1).alias("next"))
+Batches = Iterator[pa.RecordBatch]
 
 
-def _pairs_of_words(words: DataFrame, frequent: DataFrame) -> DataFrame:
-    """(at, a, b): the position and numbers of every two adjacent frequent words.
+def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The id of the phrase that two overlapping phrases make."""
+    mixed = (a.view(np.uint64) ^ (b.view(np.uint64) >> np.uint64(31))) * np.uint64(BASE) + b.view(np.uint64)
+    return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(BASE)).view(np.int64)
 
-    The last word of a piece takes a position without a pair, so pairs of different pieces are never adjacent.
-    """
-    def numbered(name: str, word: str) -> DataFrame:
-        return frequent.select("lang", F.col("words")[0].alias(word), F.col("phrase").alias(name))
 
-    placed = words.withColumn("at", F.monotonically_increasing_id())
-    return placed.join(numbered("a", "word"), ["lang", "word"]).join(numbered("b", "next"), ["lang", "next"]).select("at", "a", "b")
+def _bit(ids: np.ndarray) -> np.ndarray:
+    """The place of each id in a table of bits."""
+    return (ids.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
+
+
+def _held(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether the bit of each id is set."""
+    bit = _bit(ids)
+    return (bits[bit >> 6] >> (bit & 63)) & 1 == 1
+
+
+def _split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of (lang, text) rows: (text, start, end, id, row, position). A word has another id in another language."""
+    raw, begin = text_bytes(batch.column(1))
+    kind = KIND[raw]
+    in_word = np.r_[False, kind == 0, False]
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    start, end = edges[::2], edges[1::2]
+    text = LOWER[raw]
+    row = np.searchsorted(begin, start, side="right") - 1
+    languages = batch.column(0).dictionary_encode()
+    seeds = np.array([int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little") for lang in languages.dictionary.to_pylist()], dtype=np.uint64)
+    ids = _joined(word_hashes(text, start, end), seeds[languages.indices.to_numpy()][row])
+    pieces = np.cumsum(kind == BREAK, dtype=np.int64)[start] if len(start) else start
+    position = np.arange(len(start)) + np.cumsum(np.diff(pieces, prepend=0) > 0)
+    first = np.minimum(np.searchsorted(start, begin[:-1]), max(len(start) - 1, 0))
+    return text, start, end, ids, row, position - position[first][row] if len(start) else position
+
+
+def _summed(counted: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The groups of ``counted``, whose last column is a count, summed up in the task as long as there are not too many."""
+    def summed(batches: Batches) -> Batches:
+        held, rows = [], 0
+        for batch in counted(batches):
+            held, rows = [*held, batch], rows + batch.num_rows
+            if rows > HELD_GROUPS:
+                held = _sum(held)
+                rows = sum(b.num_rows for b in held)
+                if rows > HELD_GROUPS // 2:
+                    yield from held
+                    held, rows = [], 0
+        yield from _sum(held) if held else ()
+
+    return summed
+
+
+def _sum(groups: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    *keys, n = groups[0].schema.names
+    return pa.Table.from_batches(groups).group_by(keys).aggregate([(n, "sum")]).rename_columns([*keys, n]).to_batches()
+
+
+def _counted_words(batches: Batches) -> Batches:
+    """(lang, word, id, n) for the different words of each part of (lang, text) rows."""
+    for whole in batches:
+        for batch in slices(whole, 1, SLICE_BYTES):
+            text, start, end, ids, row, _ = _split(batch)
+            different, first, n = np.unique(ids, return_index=True, return_counts=True)
+            held = text.tobytes()
+            words = [held[s:e] for s, e in zip(start[first].tolist(), end[first].tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[first])), pa.array(words, pa.binary()).cast(pa.string()), pa.array(different), pa.array(n)],
+                                             names=["lang", "word", "id", "n"])
+
+
+def _relation(rows: int, row: np.ndarray, at: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """One line for each of ``rows`` texts: the positions and ids of the phrases in it."""
+    begin = pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32())
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(begin, pa.array(at.astype(np.int32))), pa.ListArray.from_arrays(begin, pa.array(ids))], names=["at", "id"])
+
 
+def _word_occurrences(frequent: Broadcast) -> Callable[[Batches], Batches]:
+    """The relation of frequent words of (lang, text) rows."""
+    def occurrences(batches: Batches) -> Batches:
+        for whole in batches:
+            for batch in slices(whole, 1, SLICE_BYTES):
+                *_, ids, row, at = _split(batch)
+                often = _held(frequent.value, ids)
+                yield _relation(batch.num_rows, row[often], at[often], ids[often])
 
-def _overlapping_pairs(occurrences: DataFrame) -> DataFrame:
-    """(at, a, b): the phrases of every two occurrences at adjacent positions, and the first position."""
-    block = F.floor(F.col("at") / POSITIONS)
-    blocks = F.when(F.col("at") % POSITIONS == 0, F.array(block, block - 1)).otherwise(F.array(block))
-    merged = Window.partitionBy("block").orderBy("at")
-    following = occurrences.select("at", "phrase", F.explode(blocks).alias("block")).select(
-        "at", "block", F.col("phrase").alias("a"), F.lead(F.struct("at", "phrase")).over(merged).alias("next"))
-    return following.where((F.col("next.at") == F.col("at") + 1) & (F.floor(F.col("at") / POSITIONS) == F.col("block"))).select(
-        "at", "a", F.col("next.phrase").alias("b"))
+    return occurrences
 
 
-def _frequent_pairs(pairs: DataFrame, shorter: DataFrame, least: int) -> DataFrame:
-    """The pairs that occur at least ``least`` times, as phrases that are one word longer than those of ``shorter``.
+def _merged(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, position, a, b) of every two phrases at adjacent positions of a text."""
+    row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch.column(0)).to_numpy())
+    at, ids = batch.column(0).flatten().to_numpy(), batch.column(1).flatten().to_numpy()
+    adjacent = np.flatnonzero((np.diff(at) == 1) & (np.diff(row) == 0))
+    return row[adjacent], at[adjacent], ids[adjacent], ids[adjacent + 1]
+
+
+def _counted_hashes(batches: Batches) -> Batches:
+    """(hash, n) for the different pairs of overlapping phrases of each part of a relation."""
+    for batch in batches:
+        _, _, a, b = _merged(batch)
+        hashes, n = np.unique(_joined(a, b).view(np.uint64) >> np.uint64(64 - HASH_BITS), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(n)], names=["hash", "n"])
+
+
+def _counted_pairs(possible: Broadcast) -> Callable[[Batches], Batches]:
+    """(a, b, id, n) for the different pairs of overlapping phrases, of those that may be frequent, of each part of a relation."""
+    def counted(batches: Batches) -> Batches:
+        for batch in batches:
+            _, _, a, b = _merged(batch)
+            ids = _joined(a, b)
+            often = _held(possible.value, ids)
+            different, first, n = np.unique(ids[often], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(a[often][first]), pa.array(b[often][first]), pa.array(different), pa.array(n)], names=["a", "b", "id", "n"])
+
+    return counted
+
+
+def _longer_occurrences(frequent: Broadcast) -> Callable[[Batches], Batches]:
+    """The relation of frequent phrases one word longer than those of the given one."""
+    def occurrences(batches: Batches) -> Batches:
+        for batch in batches:
+            row, at, a, b = _merged(batch)
+            ids = _joined(a, b)
+            often = _held(frequent.value, ids)
+            yield _relation(batch.num_rows, row[often], at[often], ids[often])
+
+    return occurrences
+
+
+def _bits(frequent: DataFrame, bit: Column) -> Broadcast:
+    """A table of ``2**BITS`` bits, 64 in a number, in which those of the frequent phrases are set."""
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bits = frequent.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
+    table = np.zeros(max(1, (1 << BITS) // 64), dtype=np.int64)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    return frequent.sparkSession.sparkContext.broadcast(table)
+
+
+def _frequent_pairs(occurrences: DataFrame, possible: Broadcast, shorter: DataFrame, least: int) -> DataFrame:
+    """The pairs of overlapping phrases that occur at least ``least`` times, as phrases one word longer than those of ``shorter``.
 
     ``first`` and ``last`` hold how often the first and the last words of a phrase occur, for each number of words.
     """
-    groups = pairs.groupBy("a", "b").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    a = shorter.select(F.col("phrase").alias("a"), "lang", F.col("words").alias("begin"), "first", F.col("n").alias("n_a"))
-    b = shorter.select(F.col("phrase").alias("b"), F.col("words").alias("end"), "last", F.col("n").alias("n_b"))
+    groups = occurrences.mapInArrow(_summed(_counted_pairs(possible)), "a long, b long, id long, n long").groupBy("a", "b", "id").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= least)
+    a = shorter.select(F.col("id").alias("a"), "lang", F.col("words").alias("begin"), "first", F.col("n").alias("n_a"))
+    b = shorter.select(F.col("id").alias("b"), F.col("words").alias("end"), "last", F.col("n").alias("n_b"))
     return stored(groups.join(a, "a").join(b, "b").select(
-        F.monotonically_increasing_id().alias("phrase"), "lang", F.concat("begin", F.slice("end", -1, 1)).alias("words"), "n",
-        F.concat("first", F.array("n")).alias("first"), F.concat("last", F.array("n")).alias("last"), "a", "b", "n_a", "n_b"), "frequent-phrases")
+        "id", "lang", F.concat("begin", F.slice("end", -1, 1)).alias("words"), "n", F.concat("first", F.array("n")).alias("first"),
+        F.concat("last", F.array("n")).alias("last"), "a", "b", "n_a", "n_b"), "frequent-phrases")
 
 
 def _lowest_cut(length: int) -> Column:
@@ -88,6 +209,42 @@ def _lowest_cut(length: int) -> Column:
     return F.sort_array(F.array(*cuts))[0]
 
 
+def _scored(found: DataFrame, length: int, totals: DataFrame, longer: DataFrame | None) -> DataFrame:
+    """The phrases of a length with their scores, but for those that occur only inside one of the ``longer`` ones."""
+    if longer is not None:
+        inside = longer.where("n = n_a").select(F.col("a").alias("id")).union(longer.where("n = n_b").select("b"))
+        found = found.join(inside, "id", "left_anti")
+    cut = F.col("cut")
+    return found.join(totals, "lang").withColumn("cut", _lowest_cut(length)).select(
+        "lang", F.array_join("words", " ").alias("phrase"), F.col("n").alias("a"), cut["l"].alias("l"), cut["r"].alias("r"),
+        F.col("total").alias("n"), cut["score"].alias("score"))
+
+
+def _scored_phrases(texts: DataFrame, least: int, longest: int) -> list[DataFrame]:
+    """The frequent phrases of each length, with their scores."""
+    counts = stored(texts.mapInArrow(_summed(_counted_words), "lang string, word string, id long, n long")
+                    .groupBy("lang", "word", "id").agg(F.sum("n").alias("n")), "word-counts")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    frequent = counts.where(F.col("n") >= least).select(
+        "id", "lang", F.array("word").alias("words"), "n", F.array("n").alias("first"), F.array("n").alias("last"))
+    relation = "at array<int>, id array<long>"
+    possible = _bits(frequent, F.shiftrightunsigned("id", 64 - BITS))
+    occurrences = stored(texts.mapInArrow(_word_occurrences(possible), relation), "occurrences")
+
+    scored = []
+    for length in range(2, longest + 1):
+        possible.unpersist()
+        hashes = occurrences.mapInArrow(_summed(_counted_hashes), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        possible = _bits(hashes, F.shiftright("hash", HASH_BITS - BITS))
+        shorter, frequent = frequent, _frequent_pairs(occurrences, possible, frequent, least)
+        if length > 2:
+            scored.append(_scored(shorter, length - 1, totals, frequent))
+        if length < longest:
+            occurrences = stored(occurrences.mapInArrow(_longer_occurrences(possible), relation), "occurrences")
+    scored.append(_scored(frequent, longest, totals, None))
+    return scored
+
+
 def mine_phrases(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST, longest: int = LONGEST,
                  phrases: int = PHRASES) -> DataFrame:
     """The first ``phrases`` phrases of each language by score: lang, rank, phrase, a, l, r, n and score.
@@ -99,36 +256,11 @@ def mine_phrases(documents: DataFrame, text_col: str = "text", lang_col: str = "
     by chance; ``n`` is the number of words, and the score 1000 times how much more often
     they meet. A phrase that occurs only inside one longer phrase is left out. Ties go to
     the more frequent phrase, then to the first by its bytes. A null language counts as
-    ``und``, a null text as empty. Repeated rows count each time. Other columns are not read.
+    ``und``, a null text as empty. Repeated rows count each time. Other columns are not
+    read. Words are told apart by a hash of 64 bits.
     """
-    words = _words(documents, text_col, lang_col)
-    counts = stored(words.groupBy("lang", "word").agg(F.count("*").alias("n")), "word-counts")
-    frequent = stored(counts.where(F.col("n") >= least).select(
-        F.monotonically_increasing_id().alias("phrase"), "lang", F.array("word").alias("words"), "n",
-        F.array("n").alias("first"), F.array("n").alias("last")), "frequent-words")
-    pairs = stored(_pairs_of_words(words, frequent), "phrase-pairs")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-
-    scored = []
-    for length in range(2, longest + 1):
-        shorter, frequent = frequent, _frequent_pairs(pairs, frequent, least)
-        if length > 2:
-            scored.append(_scored(shorter, length - 1, totals, frequent))
-        if length < longest:
-            occurrences = pairs.join(frequent.select("a", "b", "phrase"), ["a", "b"]).select("at", "phrase")
-            pairs = stored(_overlapping_pairs(occurrences), "phrase-pairs")
-    scored.append(_scored(frequent, longest, totals, None))
+    with python_batches(documents.sparkSession, BATCH_TEXTS):
+        scored = _scored_phrases(documents.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")), least, longest)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = reduce(DataFrame.union, scored).withColumn("rank", F.row_number().over(order).cast("long"))
     return ranked.where(F.col("rank") <= phrases).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
-
-
-def _scored(found: DataFrame, length: int, totals: DataFrame, longer: DataFrame | None) -> DataFrame:
-    """The phrases of a length with their scores, but for those that occur only inside one of the ``longer`` ones."""
-    if longer is not None:
-        inside = longer.where("n = n_a").select(F.col("a").alias("phrase")).union(longer.where("n = n_b").select("b"))
-        found = found.join(inside, "phrase", "left_anti")
-    cut = F.col("cut")
-    return found.join(totals, "lang").withColumn("cut", _lowest_cut(length)).select(
-        "lang", F.array_join("words", " ").alias("phrase"), F.col("n").alias("a"), cut["l"].alias("l"), cut["r"].alias("r"),
-        F.col("total").alias("n"), cut["score"].alias("score"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.context import run_folder
@@ -27,3 +30,15 @@ def fingerprint(value: Column) -> Column:
 def uniform(*values: Column) -> Column:
     """A number between 0 and 1 (both excluded) that depends only on the hashed values."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + F.lit(0.5)) * F.lit(2.0 ** -52)
+
+
+@contextmanager
+def python_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within this, jobs hand at most ``rows`` rows at a time to Python, which bounds their memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -18,25 +18,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.common import stored
+from cardlake.llm.words import BASE, slices, text_bytes, word_hashes
 
 WORDS = 10
 LOOKED_AT = 3
 SHIFT_BITS = 20
 CURSOR_WORDS = 64
-BLOCK_BYTES = 8 << 20
-STRETCH = 1 << 20
+BLOCK_BYTES, COMPARED_BYTES = 8 << 20, 1 << 20
 
 SPACE = 32
 # What each byte of UTF-8 text becomes: digits, letters in lower case and all of non-ASCII stay, the rest separates words.
 WORD_BYTES = np.array([b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else b + 32 if 65 <= b <= 90 else SPACE for b in range(256)], dtype=np.uint8)
-BASE = 0x9E3779B97F4A7C15
-POWERS = np.cumprod(np.r_[np.uint64(1), np.full(STRETCH, BASE, dtype=np.uint64)])
-INVERSES = np.cumprod(np.r_[np.uint64(1), np.full(STRETCH, pow(BASE, -1, 1 << 64), dtype=np.uint64)])
 
 
 @dataclass
@@ -50,39 +46,18 @@ class Words:
     first: np.ndarray
 
 
-def _word_hashes(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A polynomial hash of the bytes of each word, from differences of running sums taken stretch by stretch."""
-    found, total, power, inverse = np.zeros(len(start), dtype=np.uint64), np.uint64(0), np.uint64(1), np.uint64(1)
-    at_start = np.zeros(len(start), dtype=np.uint64)
-    unshift = np.zeros(len(start), dtype=np.uint64)
-    for low in range(0, len(text), STRETCH):
-        part = text[low:low + STRETCH]
-        sums = np.cumsum(part * (POWERS[:len(part)] * power)) + total
-        before = np.r_[total, sums]
-        starts = slice(*np.searchsorted(start, (low, low + len(part))))
-        at_start[starts] = before[start[starts] - low]
-        unshift[starts] = INVERSES[start[starts] - low] * inverse
-        ends = slice(*np.searchsorted(end, (low, low + len(part))))
-        found[ends] = before[end[ends] - low]
-        total, power, inverse = sums[-1], power * POWERS[-1], inverse * INVERSES[-1]
-    return (found - at_start) * unshift
-
-
 def split_words(texts: pa.Array) -> Words:
     """The words of each text, null ones as empty; a word never runs on into the next text."""
-    large = pa.large_string()
-    apart = pc.binary_join_element_wise(pc.fill_null(texts.cast(large), ""), pa.scalar("", large), pa.scalar("\n", large))
-    offsets = np.frombuffer(apart.buffers()[1], dtype=np.int64)[apart.offset:apart.offset + len(apart) + 1]
-    raw = np.frombuffer(apart.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]] if len(apart) else np.zeros(0, np.uint8)
+    raw, begin = text_bytes(texts)
     text = WORD_BYTES[raw]
     in_word = text != SPACE
     after_word = np.zeros(len(text), dtype=bool)
     after_word[1:] = in_word[:-1] & ~in_word[1:]
-    first = np.searchsorted(np.flatnonzero(after_word), offsets - offsets[0])
+    first = np.searchsorted(np.flatnonzero(after_word), begin)
     text = text[in_word | after_word]
     end = np.flatnonzero(text == SPACE)
     start = np.r_[0, end[:-1] + 1] if len(end) else end
-    return Words(text, start, end, _word_hashes(text, start, end), first)
+    return Words(text, start, end, word_hashes(text, start, end), first)
 
 
 def _run_hash(words: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
@@ -176,7 +151,7 @@ def _possible_starts(words: Words, strings: TestStrings) -> np.ndarray:
 def _same_text(a: np.ndarray, a_start: np.ndarray, b: np.ndarray, b_start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Whether the bytes of ``a`` and ``b`` are equal, for each pair of starts and size."""
     same = np.zeros(len(size), dtype=bool)
-    pairs = max(1, STRETCH // int(size.max(initial=1)))
+    pairs = max(1, COMPARED_BYTES // int(size.max(initial=1)))
     for low in range(0, len(size), pairs):
         part = slice(low, low + pairs)
         begin = np.cumsum(size[part]) - size[part]
@@ -215,15 +190,6 @@ def _search(words: Words, items: Items) -> tuple[np.ndarray, dict[int, np.ndarra
     return np.cumsum(edges)[:-1] > 0, {r: np.unique(np.concatenate(parts)) for r, parts in found.items()}
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of a few megabytes of text, or of one longer text."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // (4 * STRETCH)
-    cuts = np.r_[0, np.flatnonzero(np.diff(size)) + 1, batch.num_rows]
-    for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        if high > low:
-            yield batch.slice(low, high - low)
-
-
 FOUND = "n_words long, n_hit long, spans array<struct<first:long,last:long>>, items array<string>"
 
 
@@ -233,7 +199,7 @@ def _with_passages(documents: DataFrame, items: Items) -> DataFrame:
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in _slices(whole):
+            for batch in slices(whole, 1):
                 words = split_words(batch.column(1))
                 hit, found = _search(words, shared.value)
                 before = batch.column(5).to_pylist()

@@ -42,9 +42,10 @@ def mined(spark, rows, **more):
     return sorted(map(tuple, found.collect()))
 
 
-@pytest.mark.parametrize("positions", [4096, 7])
-def test_equals_counting_every_run(spark, monkeypatch, positions):
-    monkeypatch.setattr(collocations, "POSITIONS", positions)
+@pytest.mark.parametrize("bits", [26, 8])
+def test_equals_counting_every_run(spark, monkeypatch, bits):
+    monkeypatch.setattr(collocations, "BITS", bits)
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 1000)
     rng = random.Random(5)
     vocabulary = ["New", "york", "öl", "the", "日本", "a|b", "x y"]
     passage = "one two three four five six seven"
