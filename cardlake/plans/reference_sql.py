@@ -483,3 +483,19 @@ SELECT topic, kafka_partition AS "partition", n_rows AS landed_rows, lo AS first
           AND (m.topic, m.kafka_partition, m.kafka_offset) NOT IN (SELECT topic, kafka_partition, kafka_offset FROM steps)) AS lost_messages,
        n_rows - n AS redelivered_rows
 FROM ends e JOIN all_rows USING (topic, kafka_partition)"""
+
+# Each captured withdrawal against its card's withdrawals of the minutes before it.
+FRAUD_ALERT_STREAM = f"""WITH {_envelope_ctes()},
+{_log_ctes()},
+{DECODED_TRANSACTIONS},
+captured AS (SELECT *, {SUCCESS} AS ok FROM decoded_txn WHERE card_id IS NOT NULL AND txn_ts IS NOT NULL AND {WITHDRAWAL}),
+rapid AS (
+  SELECT a.card_id, a.txn_id, a.txn_ts FROM captured a JOIN captured b
+    ON b.card_id = a.card_id AND b.txn_ts BETWEEN a.txn_ts - INTERVAL 1200 SECOND AND a.txn_ts
+  WHERE a.ok AND b.ok GROUP BY ALL HAVING count(DISTINCT b.txn_id) >= 4 AND count(DISTINCT b.terminal_id) >= 3),
+probe AS (
+  SELECT a.card_id, a.txn_id, a.txn_ts FROM captured a JOIN captured b
+    ON b.card_id = a.card_id AND b.txn_ts BETWEEN a.txn_ts - INTERVAL 600 SECOND AND a.txn_ts
+  GROUP BY ALL HAVING count(DISTINCT CASE WHEN b.amount <= 10 THEN b.txn_id END) >= 3 AND bool_or(b.ok AND b.amount >= 5000))
+SELECT 'rapid_withdrawals' AS fraud_type, card_id, txn_id, txn_ts FROM rapid
+UNION ALL SELECT 'amount_probe', card_id, txn_id, txn_ts FROM probe"""

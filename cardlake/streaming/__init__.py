@@ -1,9 +1,10 @@
 """Structured Streaming consumers of the change topics."""
 
+from .alerts import Thresholds, alert_stream, fraud_alerts_of
 from .ingest import (
     MAX_MESSAGES_PER_BATCH, batch_commits, decode_transactions_stream, kafka_change_stream, land_change_logs, landed_logs,
     read_landed_logs,
 )
 
-__all__ = ["MAX_MESSAGES_PER_BATCH", "batch_commits", "decode_transactions_stream", "kafka_change_stream", "land_change_logs",
+__all__ = ["MAX_MESSAGES_PER_BATCH", "Thresholds", "alert_stream", "batch_commits", "decode_transactions_stream", "fraud_alerts_of", "kafka_change_stream", "land_change_logs",
            "landed_logs", "read_landed_logs"]
