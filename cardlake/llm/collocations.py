@@ -27,6 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.llm.bits import is_set, spread_bits
 from cardlake.llm.common import python_batches, stored
 from cardlake.llm.words import BASE, slices, text_bytes, word_hashes
 
@@ -56,12 +57,6 @@ def _bit(ids: np.ndarray) -> np.ndarray:
     return (ids.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def _held(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Whether the bit of each id is set."""
-    bit = _bit(ids)
-    return (bits[bit >> 6] >> (bit & 63)) & 1 == 1
-
-
 def _split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words of (lang, text) rows: (text, start, end, id, row, position). A word has another id in another language."""
     raw, begin = text_bytes(batch.column(1))
@@ -126,7 +121,7 @@ def _word_occurrences(frequent: Broadcast) -> Callable[[Batches], Batches]:
         for whole in batches:
             for batch in slices(whole, 1, SLICE_BYTES):
                 *_, ids, row, at = _split(batch)
-                often = _held(frequent.value, ids)
+                often = is_set(frequent, _bit(ids))
                 yield _relation(batch.num_rows, row[often], at[often], ids[often])
 
     return occurrences
@@ -154,7 +149,7 @@ def _counted_pairs(possible: Broadcast) -> Callable[[Batches], Batches]:
         for batch in batches:
             _, _, a, b = _merged(batch)
             ids = _joined(a, b)
-            often = _held(possible.value, ids)
+            often = is_set(possible, _bit(ids))
             different, first, n = np.unique(ids[often], return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(a[often][first]), pa.array(b[often][first]), pa.array(different), pa.array(n)], names=["a", "b", "id", "n"])
 
@@ -167,21 +162,12 @@ def _longer_occurrences(frequent: Broadcast) -> Callable[[Batches], Batches]:
         for batch in batches:
             row, at, a, b = _merged(batch)
             ids = _joined(a, b)
-            often = _held(frequent.value, ids)
+            often = is_set(frequent, _bit(ids))
             yield _relation(batch.num_rows, row[often], at[often], ids[often])
 
     return occurrences
 
 
-def _bits(frequent: DataFrame, bit: Column) -> Broadcast:
-    """A table of ``2**BITS`` bits, 64 in a number, in which those of the frequent phrases are set."""
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    bits = frequent.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
-    table = np.zeros(max(1, (1 << BITS) // 64), dtype=np.int64)
-    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-    return frequent.sparkSession.sparkContext.broadcast(table)
-
-
 def _frequent_pairs(occurrences: DataFrame, possible: Broadcast, shorter: DataFrame, least: int) -> DataFrame:
     """The pairs of overlapping phrases that occur at least ``least`` times, as phrases one word longer than those of ``shorter``.
 
@@ -228,14 +214,14 @@ def _scored_phrases(texts: DataFrame, least: int, longest: int) -> list[DataFram
     frequent = counts.where(F.col("n") >= least).select(
         "id", "lang", F.array("word").alias("words"), "n", F.array("n").alias("first"), F.array("n").alias("last"))
     relation = "at array<int>, id array<long>"
-    possible = _bits(frequent, F.shiftrightunsigned("id", 64 - BITS))
+    possible = spread_bits(frequent, F.shiftrightunsigned("id", 64 - BITS), BITS)
     occurrences = stored(texts.mapInArrow(_word_occurrences(possible), relation), "occurrences")
 
     scored = []
     for length in range(2, longest + 1):
         possible.unpersist()
         hashes = occurrences.mapInArrow(_summed(_counted_hashes), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        possible = _bits(hashes, F.shiftright("hash", HASH_BITS - BITS))
+        possible = spread_bits(hashes, F.shiftright("hash", HASH_BITS - BITS), BITS)
         shorter, frequent = frequent, _frequent_pairs(occurrences, possible, frequent, least)
         if length > 2:
             scored.append(_scored(shorter, length - 1, totals, frequent))

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.bits import is_set, spread_bits
 from cardlake.llm.common import stored
 from cardlake.llm.components import connected_components
 
@@ -32,6 +33,7 @@ SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
 BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 22
+BITS = 26
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -121,13 +123,22 @@ def _groups(bands: DataFrame) -> DataFrame:
     return found.union(found.select("group", "group").distinct())
 
 
-def _shingle_sets(texts: DataFrame) -> DataFrame:
+def _shingle_sets(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """(group, node, shingles) for each text that is in a group.
+
+    Most texts are in none. Their words are left out by a table of bits before the join with the groups, so they are not shuffled.
+    """
+    bit = F.pmod(F.xxhash64("node"), F.lit(1 << BITS))
+    grouped = spread_bits(groups, bit, BITS)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(shingles(w.values.to_numpy().view(np.uint64)).astype(np.uint32)).view(np.int32) for w in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))], names=["node", "group", "shingles"])
+            batch = batch.filter(pa.array(is_set(grouped, batch.column(2).to_numpy())))
+            found = [np.unique(shingles(w.values.to_numpy().view(np.uint64)).astype(np.uint32)).view(np.int32) for w in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["node", "shingles"])
 
-    return texts.select("node", "group", "words").mapInArrow(sets, "node binary, group binary, shingles array<int>")
+    found = texts.select("node", "words", bit.alias("bit")).mapInArrow(sets, "node binary, shingles array<int>")
+    return found.join(groups, "node").dropDuplicates(["node"]).select("group", "node", "shingles")
 
 
 def _dealt(sets: DataFrame, similarity: float) -> DataFrame:
@@ -213,7 +224,7 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     signatures = stored(_signatures(texts), "signatures")
     distinct = signatures.groupBy("node").agg(F.first("signature").alias("signature")).where("signature is not null")
     groups = _groups(stored(_bands(distinct), "bands"))
-    sets = stored(_shingle_sets(texts.join(groups, "node").dropDuplicates(["node"])), "shingle-sets")
+    sets = stored(_shingle_sets(texts, stored(groups, "grouped-texts")), "shingle-sets")
     met = _dealt(sets, similarity).groupBy("group", "place").applyInArrow(_linked(similarity), "node binary, first binary, n_links long")
     links = stored(met, "links")
 
