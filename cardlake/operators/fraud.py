@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
     BLOCKED_STATUSES, SUCCESS_STATUSES, WITHDRAWAL_TYPES, is_success, is_withdrawal, one_of_ignoring_case,
     stamp, utc_date,
 )
-from .temporal import first_hit, forward_window, forward_windows
+from .temporal import InWindow, first_hit, forward_counts
 
 ALERT_COLUMNS = ("fraud_dt", "fraud_ts", "fraud_txn_id", "card_id", "card_number", "terminal_id",
                  "fraud_type", "loaded_at")
@@ -40,11 +40,10 @@ def _alerts(hits: DataFrame, fraud_type: str, now: dt.datetime, extra: tuple[str
         F.lit(fraud_type).alias("fraud_type"), stamp(now).alias("loaded_at"))
 
 
-def _first_qualifying(events: DataFrame, win_sec: int, aggs: dict, qualifies, keep: tuple[str, ...],
+def _first_qualifying(events: DataFrame, counts: dict[str, InWindow], qualifies: Column, keep: tuple[str, ...],
                       split_seconds: int | None) -> DataFrame:
-    windows = forward_window(events.select("card_id", *ORDER, *keep), "card_id", "txn_ts", win_sec, aggs,
-                             split_seconds)
-    return first_hit(windows, "card_id", ORDER, qualifies(windows), keep)
+    windows = forward_counts(events.select("card_id", *ORDER, *keep), "card_id", "txn_ts", counts, split_seconds)
+    return first_hit(windows, "card_id", ORDER, qualifies, keep)
 
 
 def forward_window_stats(fact: DataFrame, win_sec: int = 600, small_amt_max: float = 10,
@@ -60,13 +59,9 @@ def forward_window_stats(fact: DataFrame, win_sec: int = 600, small_amt_max: flo
         "txn_id", "card_id", "txn_ts", "terminal_id",
         (F.col("amount") <= F.lit(small_amt_max)).alias("_small"),
         ((F.col("amount") >= F.lit(big_amt_min)) & is_success(F.col("status"), success_statuses)).alias("_big"))
-    aggs = {
-        "n_events": lambda w: F.count(F.lit(1)).over(w),
-        "n_small": lambda w: F.count_if(F.col("_small")).over(w),
-        "has_big_success": lambda w: F.bool_or(F.col("_big")).over(w),
-        "n_terminals": lambda w: F.size(F.collect_set("terminal_id").over(w)).cast("long"),
-    }
-    out = forward_window(events, "card_id", "txn_ts", win_sec, aggs, split_seconds)
+    counts = {"n_events": InWindow(win_sec), "n_small": InWindow(win_sec, F.col("_small")), "_n_big": InWindow(win_sec, F.col("_big")),
+              "n_terminals": InWindow(win_sec, distinct=F.col("terminal_id"))}
+    out = forward_counts(events, "card_id", "txn_ts", counts, split_seconds).withColumn("has_big_success", F.col("_n_big") > 0)
     return out.select("txn_id", "card_id", "txn_ts", "n_events", "n_small", "has_big_success", "n_terminals")
 
 
@@ -75,13 +70,9 @@ def fraud_rapid_withdrawals(fact: DataFrame, now: dt.datetime, win_sec: int = 12
                             types=WITHDRAWAL_TYPES, split_seconds: int | None = None) -> DataFrame:
     """Each card's first burst: ``min_cnt`` successful withdrawals in ``win_sec`` at ``min_terminals`` terminals."""
     events = card_withdrawals(fact, types).where(is_success(F.col("status"), success_statuses))
-    aggs = {
-        "_n": lambda w: F.count(F.lit(1)).over(w),
-        "_terms": lambda w: F.size(F.collect_set("terminal_id").over(w)),
-    }
+    counts = {"_n": InWindow(win_sec), "_terms": InWindow(win_sec, distinct=F.col("terminal_id"))}
     hits = _first_qualifying(
-        events, win_sec, aggs,
-        lambda d: (F.col("_n") >= min_cnt) & (F.col("_terms") >= min_terminals),
+        events, counts, (F.col("_n") >= min_cnt) & (F.col("_terms") >= min_terminals),
         ("card_number", "terminal_id"), split_seconds)
     return _alerts(hits, "rapid_withdrawals", now)
 
@@ -99,13 +90,9 @@ def fraud_amount_probe(fact: DataFrame, now: dt.datetime, win_sec: int = 600, sm
         "card_id", "txn_ts", "txn_id", "card_number", "terminal_id",
         (F.col("amount") <= F.lit(small_amt_max)).alias("_small"),
         ((F.col("amount") >= F.lit(big_amt_min)) & is_success(F.col("status"), success_statuses)).alias("_big"))
-    aggs = {
-        "_n_small": lambda w: F.count_if(F.col("_small")).over(w),
-        "_big_ok": lambda w: F.bool_or(F.col("_big")).over(w),
-    }
+    counts = {"_n_small": InWindow(win_sec, F.col("_small")), "_n_big": InWindow(win_sec, F.col("_big"))}
     hits = _first_qualifying(
-        events, win_sec, aggs,
-        lambda d: (F.col("_n_small") >= small_cnt) & F.col("_big_ok"),
+        events, counts, (F.col("_n_small") >= small_cnt) & (F.col("_n_big") > 0),
         ("card_number", "terminal_id", "_small", "_big"), split_seconds)
     return _alerts(hits, "amount_probe", now)
 
@@ -124,9 +111,8 @@ def fraud_blocked_card_attempts(fact_with_status: DataFrame, now: dt.datetime, w
         ~is_success(F.col("status"), success_statuses)
         & (one_of_ignoring_case(F.col("card_status_at_txn"), blocked_statuses)
            | (F.col("card_is_deleted") == 1)))
-    aggs = {"_n": lambda w: F.count(F.lit(1)).over(w)}
     hits = _first_qualifying(
-        events, win_sec, aggs, lambda d: F.col("_n") >= min_cnt,
+        events, {"_n": InWindow(win_sec)}, F.col("_n") >= min_cnt,
         ("card_number", "terminal_id", "card_status_at_txn"), split_seconds)
     return _alerts(hits, "blocked_card_attempts", now, ("card_status_at_txn",))
 
@@ -155,17 +141,17 @@ def fraud_alerts(fact_with_status: DataFrame, now: dt.datetime, rapid_win_sec: i
         ((F.col("amount") >= F.lit(probe_big_amt_min)) & ok).alias("_big"),
         (~ok & (one_of_ignoring_case(F.col("card_status_at_txn"), blocked_statuses)
                 | (F.col("card_is_deleted") == 1))).alias("_blocked"))
-    frames = {
-        "_r_n": (rapid_win_sec, lambda w: F.count_if(F.col("_ok")).over(w)),
-        "_r_terms": (rapid_win_sec, lambda w: F.size(F.collect_set(F.when(F.col("_ok"), F.col("terminal_id"))).over(w))),
-        "_p_small": (probe_win_sec, lambda w: F.count_if(F.col("_small")).over(w)),
-        "_p_big": (probe_win_sec, lambda w: F.bool_or(F.col("_big")).over(w)),
-        "_b_n": (blocked_win_sec, lambda w: F.count_if(F.col("_blocked")).over(w)),
+    counts = {
+        "_r_n": InWindow(rapid_win_sec, F.col("_ok")),
+        "_r_terms": InWindow(rapid_win_sec, F.col("_ok"), F.col("terminal_id")),
+        "_p_small": InWindow(probe_win_sec, F.col("_small")),
+        "_p_big": InWindow(probe_win_sec, F.col("_big")),
+        "_b_n": InWindow(blocked_win_sec, F.col("_blocked")),
     }
-    windows = forward_windows(events, "card_id", "txn_ts", frames, split_seconds)
+    windows = forward_counts(events, "card_id", "txn_ts", counts, split_seconds)
     rules = {
         "rapid_withdrawals": F.col("_ok") & (F.col("_r_n") >= rapid_min_cnt) & (F.col("_r_terms") >= rapid_min_terminals),
-        "amount_probe": (F.col("_p_small") >= probe_small_cnt) & F.coalesce(F.col("_p_big"), F.lit(False)),
+        "amount_probe": (F.col("_p_small") >= probe_small_cnt) & (F.col("_p_big") > 0),
         "blocked_card_attempts": F.col("_blocked") & (F.col("_b_n") >= blocked_min_cnt),
     }
 
@@ -220,7 +206,7 @@ def card_velocity_daily(fact: DataFrame, win_sec: int = 1200, success_statuses=S
         F.count(F.lit(1)).alias("withdrawal_cnt"), F.count_distinct("terminal_id").alias("terminal_cnt"),
         F.avg(F.coalesce(F.lower("status") == "declined", F.lit(False)).cast("double")).alias("declined_share"))
     successful = events.where(is_success(F.col("status"), success_statuses)).select("card_id", "day", "txn_ts")
-    windows = forward_window(successful, "card_id", "txn_ts", win_sec, {"n": lambda w: F.count(F.lit(1)).over(w)}, split_seconds)
+    windows = forward_counts(successful, "card_id", "txn_ts", {"n": InWindow(win_sec)}, split_seconds)
     bursts = windows.groupBy("card_id", "day").agg(F.max("n").alias("n"))
     return daily.join(bursts, ["card_id", "day"], "left").select(
         "card_id", "day", "withdrawal_cnt", "terminal_cnt", "declined_share", F.coalesce("n", F.lit(0)).cast("long").alias("max_burst_20m"))

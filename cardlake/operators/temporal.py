@@ -15,7 +15,8 @@ bucket)``, and what crosses a bucket boundary is handled explicitly:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,45 +27,70 @@ from ..functions.columns import OPEN_END, epoch_seconds, stamp, version_key
 SPLIT_SECONDS = 3600
 
 
-def forward_windows(events: DataFrame, key: str, ts: str,
-                    frames: Mapping[str, tuple[int, Callable[[Window], Column]]],
-                    split_seconds: int | None = None) -> DataFrame:
-    """For every event, aggregates over the same key's events from it to some seconds later.
+class InWindow(NamedTuple):
+    """What to count in the ``seconds`` after an event: its rows, those that meet ``where``, or their ``distinct`` non-NULL values."""
 
-    ``frames`` maps an output column to ``(seconds, fn)``: ``fn`` receives the
-    window spec of the events ``t <= t' <= t + seconds`` (``t`` = whole epoch
-    seconds of ``ts``), e.g. ``lambda w: F.count(F.lit(1)).over(w)``. A window
-    also holds earlier events of the same second. Events with a NULL key or
-    time are dropped. All frames share one shuffle and one sort.
+    seconds: int
+    where: Column | None = None
+    distinct: Column | None = None
+
+
+def forward_counts(events: DataFrame, key: str, ts: str, counts: Mapping[str, InWindow], split_seconds: int | None = None) -> DataFrame:
+    """For every event, counts over the same key's events from it to some seconds later.
+
+    A window holds the events ``t <= t' <= t + seconds`` (``t`` = whole epoch
+    seconds of ``ts``), earlier events of the same second included. Events
+    with a NULL key or time are dropped.
+
+    Cost grows with the number of events, not with how many a window holds: a
+    count is the running total at the end of the window less that before its
+    start. Of a value that occurs several times in the window all but one
+    occurrence are taken off again: those that follow another of the same
+    value within the window. A repeat after more than ``seconds`` never does;
+    any other one lies in the window unless it ends after it or began before
+    it, and it cannot do both, so these too are differences of running totals.
 
     Scale: rows are grouped by (key, bucket of ``split_seconds``, by default
-    an hour or three times the longest frame, whichever is longer); an event
+    an hour or three times the longest window, whichever is longer); an event
     also joins the previous bucket's group, as a non-anchor, when it lies
-    within the longest frame of its bucket's start. Every window then falls
+    within the longest window of its bucket's start. Every window then falls
     inside one group, a hot key spreads over as many tasks as it has busy
     buckets, and the extra shuffle volume is about ``longest / split_seconds``.
     """
-    reach = max(int(sec) for sec, _ in frames.values())
+    reach = max(int(c.seconds) for c in counts.values())
     # By default a bucket spans at least three windows, so at most about a third of the rows are copied.
     split = max(int(split_seconds), reach, 1) if split_seconds else max(SPLIT_SECONDS, 3 * reach, 1)
-    t = epoch_seconds(F.col(ts))
+    t, part = F.col("_t"), (key, "_part")
     prepared = (events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-                .withColumn("_t", t)
-                .withColumn("_b", F.floor(F.col("_t") / F.lit(split))))
-    in_reach = (F.col("_t") - F.col("_b") * F.lit(split)) <= F.lit(reach)
+                .withColumn("_t", epoch_seconds(F.col(ts)))
+                .withColumn("_b", F.floor(t / F.lit(split))))
+    in_reach = (t - F.col("_b") * F.lit(split)) <= F.lit(reach)
     spread = prepared.withColumn(
         "_part", F.explode(F.when(in_reach, F.array(F.col("_b"), F.col("_b") - 1)).otherwise(F.array(F.col("_b")))))
-    base = Window.partitionBy(key, "_part").orderBy("_t")
-    computed = spread.select("*", *[fn(base.rangeBetween(0, int(sec))).alias(name)
-                                    for name, (sec, fn) in frames.items()])
-    return computed.where(F.col("_part") == F.col("_b")).drop("_t", "_b", "_part")
-
 
-def forward_window(events: DataFrame, key: str, ts: str, seconds: int,
-                   aggs: Mapping[str, Callable[[Window], Column]],
-                   split_seconds: int | None = None) -> DataFrame:
-    """:func:`forward_windows` with one frame length, ``seconds``, for every aggregate."""
-    return forward_windows(events, key, ts, {name: (seconds, fn) for name, fn in aggs.items()}, split_seconds)
+    totals = {}
+    for name, (seconds, where, distinct) in counts.items():
+        if distinct is None:
+            one = F.lit(1) if where is None else F.coalesce(where.cast("int"), F.lit(0))
+            totals[name] = one, one
+            continue
+        value = f"_value_{name}"
+        same = Window.partitionBy(*part, value).orderBy("_t")
+        spread = spread.withColumn(value, distinct if where is None else F.when(where, distinct))
+
+        def without_repeat(gap: Column) -> Column:
+            return F.when(F.col(value).isNotNull() & (gap.isNull() | (gap > seconds)), 1).otherwise(0)
+
+        spread = spread.withColumn(f"_last_{name}", without_repeat(t - F.lag("_t").over(same))).withColumn(
+            f"_next_{name}", without_repeat(F.lead("_t").over(same) - t))
+        totals[name] = F.col(f"_last_{name}"), F.col(f"_next_{name}")
+
+    running = Window.partitionBy(*part).orderBy("_t")
+    counted = spread.select("*", *[
+        (F.sum(until).over(running.rangeBetween(Window.unboundedPreceding, int(counts[name].seconds)))
+         - F.coalesce(F.sum(before).over(running.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias(name)
+        for name, (until, before) in totals.items()])
+    return counted.where(F.col("_part") == F.col("_b")).select(*events.columns, *counts)
 
 
 def first_hit(df: DataFrame, key: str, order: Sequence[str], condition: Column | None = None,

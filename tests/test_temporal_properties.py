@@ -31,17 +31,20 @@ def _events(seed: int, n: int = 400):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("split,win", [(None, 300), (300, 300), (450, 300), (None, 2000)])
-def test_forward_window_matches_brute_force(spark, seed, split, win):
+def test_forward_counts_match_brute_force(spark, seed, split, win):
     rows = _events(seed)
     df = spark.createDataFrame(rows, "id long, k long, ts timestamp, terminal long")
-    aggs = {"n": lambda w: F.count(F.lit(1)).over(w),
-            "nt": lambda w: F.size(F.collect_set("terminal").over(w))}
-    got = {r["id"]: (r["n"], r["nt"]) for r in temporal.forward_window(df, "k", "ts", win, aggs, split).collect()}
+    counts = {"n": temporal.InWindow(win), "nt": temporal.InWindow(win, distinct=F.col("terminal")),
+              "half": temporal.InWindow(win // 2, F.col("terminal") > 2), "half_nt": temporal.InWindow(win // 2, F.col("id") % 2 == 0, F.col("terminal"))}
+    found = temporal.forward_counts(df, "k", "ts", counts, split)
+    assert found.columns == [*df.columns, *counts]
+    got = {r["id"]: (r["n"], r["nt"], r["half"], r["half_nt"]) for r in found.collect()}
     expected = {}
     for i, k, ts, _ in rows:
         t = int(ts.timestamp())
         inside = [r for r in rows if r[1] == k and t <= int(r[2].timestamp()) <= t + win]
-        expected[i] = (len(inside), len({r[3] for r in inside if r[3] is not None}))
+        near = [r for r in inside if int(r[2].timestamp()) <= t + win // 2 and r[3] is not None]
+        expected[i] = (len(inside), len({r[3] for r in inside if r[3] is not None}), sum(r[3] > 2 for r in near), len({r[3] for r in near if r[0] % 2 == 0}))
     assert got == expected
 
 
@@ -107,7 +110,7 @@ def test_a_hot_key_is_spread_over_many_tasks(spark):
     """One key with all rows over ten hours lands in several tasks, not one."""
     rows = [(i, 1, T0 + dt.timedelta(seconds=7 * i), i % 5) for i in range(5000)]
     df = spark.createDataFrame(rows, "id long, k long, ts timestamp, terminal long")
-    windows = temporal.forward_window(df, "k", "ts", 600, {"n": lambda w: F.count(F.lit(1)).over(w)}, 600)
+    windows = temporal.forward_counts(df, "k", "ts", {"n": temporal.InWindow(600)}, 600)
     assert windows.select(F.spark_partition_id()).distinct().count() > 1
     changes = df.select(F.col("k").alias("card_id"), F.col("ts").alias("src_ts"), F.lit(0).alias("p"),
                         F.col("id").alias("o"), F.lit("active").alias("status"))
