@@ -61,10 +61,17 @@ def _json(text: Column) -> Column:
     """The text as a variant, which keeps types and exact decimals; NULL unless it is one JSON value.
 
     The parser ignores what follows the first value, so the text must also be
-    the only element of an array around it.
+    the only element of an array around it. A bracket in the text may close
+    that array early; such a text must fit an object as well.
     """
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(alone, F.try_parse_json(text))
+    fits_object = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone & (~text.contains("]") | fits_object), F.try_parse_json(text))
+
+
+def _keep_repeated_keys(df: DataFrame) -> None:
+    """Let objects repeat a key, of which the last one counts, when the session parses JSON."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
 
 
 def _part(json: Column, name: str) -> Column:
@@ -108,6 +115,7 @@ def _envelopes(messages: DataFrame, now) -> DataFrame:
     images. Its envelope is its ``payload``, where that key is present, else the
     whole object.
     """
+    _keep_repeated_keys(messages)
     parsed = _once(messages, "_v", F.struct(
         _json(F.col("value")).alias("json"), F.from_json("value", f"{_IMAGES}, payload struct<{_IMAGES}>").alias("text")))
     whole, texts = F.col("_v.json"), F.col("_v.text")
@@ -261,6 +269,7 @@ def cdc_decode_transactions(log: DataFrame, ops=TRANSACTION_OPS) -> DataFrame:
     ``amount`` is the JSON number as an exact decimal(18,2). A field that is
     absent, NULL or of the wrong type gives NULL; such rows are kept.
     """
+    _keep_repeated_keys(log)
     image = F.col("_img")
     return _once(log.where(F.col("op").isin(list(ops))), "_img", _json(F.col("payload_after"))).select(
         "kafka_partition", "kafka_offset", "op", "txn_id",
@@ -277,6 +286,7 @@ def cdc_decode_cards(log: DataFrame) -> DataFrame:
     (JSON boolean, number or text), else 0. Absent fields give NULL, so a
     key-only delete has NULL attributes and ``is_deleted = 1``.
     """
+    _keep_repeated_keys(log)
     is_delete = F.col("op") == "d"
     parsed = _once(log, "_img", _json(F.when(is_delete, F.col("payload_before")).otherwise(F.col("payload_after"))))
     image = F.col("_img")

@@ -199,3 +199,14 @@ def test_only_full_times_with_a_zone_are_read(spark):
     rows = [(0, k, "c", k, '{"txn_id":1,"txn_ts":"%s"}' % t, NOW) for k, t in enumerate(times)]
     log = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, op string, txn_id long, payload_after string, src_ts timestamp")
     assert [r.txn_ts is not None for r in cdc.cdc_decode_transactions(log).orderBy("kafka_offset").collect()] == list(times.values())
+
+
+def test_repeated_keys_count_once_and_text_after_a_message_is_rejected(spark):
+    """The messages are made up, two of them with text that closes a bracket too early."""
+    values = ['{"op":"x","op":"c","after":{"card_id":1,"card_id":2,"status":"a","status":"b"}}', '{"op":"c","after":{"card_id":1}}] trailing',
+              '{"op":"c","after":{"card_id":1}}} trailing', '{"op":"c","after":{"card_id":3,"tags":[1,2]}}']
+    log = cdc.cdc_card_log(cdc.cdc_route(cdc.cdc_unwrap(_messages(spark, values), NOW)), NOW)
+    cards = {r["kafka_offset"]: (r["op"], r["card_id"], r["status"]) for r in cdc.cdc_decode_cards(log).collect()}
+    assert cards == {0: ("c", 2, "b"), 3: ("c", 3, None)}
+    rejected = {r["offset"]: r["reason"] for r in cdc.cdc_rejected_messages(_messages(spark, values), NOW).collect()}
+    assert rejected == {1: "not_json_object", 2: "not_json_object"}
