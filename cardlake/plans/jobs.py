@@ -26,7 +26,7 @@ from ..context import shared_folder
 from ..functions.columns import UNKNOWN_STATUS
 from ..operators import cdc, fraud, incremental, monitoring, temporal, warehouse
 from ..sources import schemas
-from ..sources.store import append_increment, full_refresh, write_monthly
+from ..sources.store import KEY_RANGE, KEYS_PER_RANGE, append_increment, full_refresh, replace_ranges, with_key_range, write_monthly
 from ..sources.tables import incremental_extract, read_if_exists, snapshot_extract, table_exists
 
 ENTITIES = ("customer", "account", "card", "terminal")
@@ -67,6 +67,28 @@ class Warehouse:
         shared_folder(spark)
         return full_refresh(df.checkpoint(eager=True), self.path(table))
 
+    def merge(self, table: str, delta: DataFrame, key: str, keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
+        """Put the rows of ``delta`` in place of those with the same ``key``; returns the table as stored.
+
+        The table is stored by ranges of its key, and only ranges with a changed
+        key are read and written, so a small change costs little however large
+        the table is. A table that was stored in one piece is laid out by ranges
+        in its first merge.
+        """
+        spark, path = delta.sparkSession, self.path(table)
+        changed = with_key_range(delta, key, keys_per_range)
+        if not table_exists(spark, path):
+            replace_ranges(changed, path)
+        elif KEY_RANGE not in spark.read.parquet(path).columns:
+            merged = incremental.upsert_by_key(self.read(spark, table, delta.schema), delta, key)
+            shared_folder(spark)
+            with_key_range(merged, key, keys_per_range).checkpoint(eager=True).write.mode("overwrite").partitionBy(KEY_RANGE).parquet(path)
+        else:
+            ranges = [r[0] for r in changed.select(KEY_RANGE).distinct().collect()]
+            stored = spark.read.schema(changed.schema).parquet(path).where(F.col(KEY_RANGE).isin(ranges))
+            replace_ranges(incremental.upsert_by_key(stored, changed, key), path)
+        return self.read(spark, table, delta.schema)
+
 
 def load_dimension(spark: SparkSession, source, entity: str, wh: Warehouse, now: dt.datetime) -> DataFrame:
     """Snapshot task for one entity: replace its staged, raw and dimension tables.
@@ -215,15 +237,15 @@ def merge_into(spark: SparkSession, wh: Warehouse, table: str, stg: DataFrame, k
                now: dt.datetime, cursor: str = "updated_at") -> DataFrame:
     """Merge staged rows changed since the stored table's latest ``cursor`` into it by ``key``.
 
-    When nothing changed, the stored table already is the result and is not
-    rewritten; otherwise it is rebuilt from itself and the delta.
+    When nothing changed, the stored table already is the result; otherwise
+    only the key ranges with a changed row are written.
     """
     target = wh.read(spark, table, raw_schema(stg))
     delta = incremental.changed_since(stg.drop("extracted_at"), target, cursor)
     if table_exists(spark, wh.path(table)) and delta.isEmpty():
         return target
-    return wh.rebuild(table, incremental.upsert_by_key(target, delta.withColumn("loaded_at", F.lit(now).cast(
-        "timestamp")), key))
+    stamped = delta.withColumn("loaded_at", F.lit(now).cast("timestamp"))
+    return wh.merge(table, stamped.select(*target.columns), key)
 
 
 def append_above_highest_id(spark: SparkSession, stg: DataFrame, wh: Warehouse, table: str,

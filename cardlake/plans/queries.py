@@ -201,8 +201,7 @@ def _first_raw_load(spark: SparkSession, root: str, entity: str) -> DataFrame:
     wh = _wh(spark, f"raw_{entity}")
     stg = _conformed(spark, root, entity)
     key = schemas.SOURCES[entity][1]
-    target = wh.read(spark, f"raw_{entity}", jobs.raw_schema(stg))
-    return wh.rebuild(f"raw_{entity}", incremental.merge_changed(stg, target, key, AS_OF))
+    return jobs.merge_into(spark, wh, f"raw_{entity}", stg, key, AS_OF)
 
 
 def raw_customer(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from ..functions.columns import utc_month
 from .tables import read_if_exists
 
+# The partition column of tables stored by ranges of their key, and how many keys a range spans.
+KEY_RANGE = "key_range"
+KEYS_PER_RANGE = 1_000_000
+
 
 def full_refresh(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df``; an empty ``df`` leaves it empty."""
@@ -56,3 +60,18 @@ def write_monthly(df: DataFrame, path: str, ts_col: str = "txn_ts",
                 .sortWithinPartitions(month_col, *sort_cols))
     laid_out.write.mode("overwrite").partitionBy(month_col).parquet(path)
     return spark.read.schema(with_month.schema).parquet(path).select(*with_month.columns)
+
+
+def with_key_range(df: DataFrame, key: str, keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
+    """Add the range that each row's integer ``key`` falls into; rows without a key share one."""
+    return df.withColumn(KEY_RANGE, F.coalesce(F.call_function("div", F.col(key), F.lit(keys_per_range)), F.lit(-1)))
+
+
+def replace_ranges(df: DataFrame, path: str) -> None:
+    """Replace the key ranges that ``df`` has rows of; the other ranges keep their files.
+
+    ``df`` may be computed from the table itself. New files are put in place only
+    after all of them are written, so a failed write leaves the old rows as they were.
+    """
+    (df.repartition(KEY_RANGE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(KEY_RANGE).parquet(path))

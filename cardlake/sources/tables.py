@@ -120,5 +120,5 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The stored table at ``path``, or an empty table of ``schema`` when there is none."""
     if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     return spark.createDataFrame([], schema)
