@@ -47,7 +47,9 @@ def _codes(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
                     of = part.filter(pa.array(lengths == length))
                     if length not in planes:
                         planes[length] = np.random.default_rng([seed, length]).standard_normal((length, bits * tables)).astype(np.float32)
-                    signs = (np.stack(of.column(1).to_numpy(zero_copy_only=False)).astype(np.float32) @ planes[length] > 0).reshape(-1, tables, bits)
+                    v = np.stack(of.column(1).to_numpy(zero_copy_only=False)).astype(np.float64)
+                    v /= np.abs(v).max(axis=1, keepdims=True)
+                    signs = (v.astype(np.float32) @ planes[length] > 0).reshape(-1, tables, bits)
                     codes = signs @ (np.int64(1) << np.arange(bits, dtype=np.int64))
                     yield pa.RecordBatch.from_arrays([
                         pa.array(np.tile(np.arange(tables, dtype=np.int32), len(codes))), pa.array(codes.ravel()),
@@ -56,8 +58,10 @@ def _codes(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
     return vectors.select("rep", "v").mapInArrow(hashed, "table int, code long, rep long")
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
+def _dot(a: Column, largest_a: Column, b: Column, largest_b: Column) -> Column:
+    """The inner product of two vectors, each divided by its largest component, so that no product is too large or too small."""
+    products = F.zip_with(a, b, lambda x, y: (x.cast("double") / largest_a) * (y.cast("double") / largest_b))
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = COSINE,
@@ -77,16 +81,17 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     given = vectors.select(F.col(id_col).alias("id"), F.when(usable, v).alias("v"))
     valid = given.where("v is not null")
     distinct = stored(valid.groupBy("v").agg(F.min("id").alias("rep"), F.count("*").alias("size"))
-                      .withColumn("norm", F.sqrt(_dot(F.col("v"), F.col("v")))), "distinct-vectors")
+                      .withColumn("largest", F.array_max(F.transform("v", lambda x: F.abs(x.cast("double")))))
+                      .withColumn("norm", F.sqrt(_dot(F.col("v"), F.col("largest"), F.col("v"), F.col("largest")))), "distinct-vectors")
     codes = stored(_codes(distinct, *table_sizes(distinct.count(), cosine, recall), seed), "codes")
     pairs = codes.alias("a").join(codes.alias("b"), ["table", "code"]).where("a.rep < b.rep").select(
         F.col("a.rep").alias("a"), F.col("b.rep").alias("b")).distinct()
 
     def side(name: str) -> DataFrame:
-        return distinct.select(F.col("rep").alias(name), F.struct("v", "norm", "size").alias(f"of_{name}"))
+        return distinct.select(F.col("rep").alias(name), F.struct("v", "largest", "norm", "size").alias(f"of_{name}"))
 
     a, b = F.col("of_a"), F.col("of_b")
-    close = ((F.size(a["v"]) == F.size(b["v"])) & (_dot(a["v"], b["v"]) / a["norm"] / b["norm"] >= cosine))
+    close = ((F.size(a["v"]) == F.size(b["v"])) & (_dot(a["v"], a["largest"], b["v"], b["largest"]) / a["norm"] / b["norm"] >= cosine))
     links = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(close).select(
         "a", "b", a["size"].alias("size_a"), b["size"].alias("size_b")), "links")
 

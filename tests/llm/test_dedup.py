@@ -129,6 +129,14 @@ def test_near_vectors_match_all_cosines(spark):
     assert all(found[i].n_links == 0 and found[i].kept and found[i].component_id == i for i in range(201, 207))
 
 
+def test_very_small_and_large_vectors_link_by_their_angle(spark):
+    vectors = [(1, [1e-200, 1e-200]), (2, [2e-200, 2e-200]), (3, [1e200, 1e200]), (4, [1e200, -1e200]), (5, [5e-324, 0.0]), (6, [1.7e308, 0.0])]
+    schema = "vec_id long, embedding array<double>"
+    found = near_vectors(spark.createDataFrame(vectors, schema), recall=0.99999).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (1, 5), 6: (1, 5)}
+    assert near_vectors(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_sources_are_mixed_to_their_weights(spark):
     texts = [(k, f"text {k}") for k in range(4000)]
     table = documents(spark, texts, {k: "small" for k in range(400)} | {5: None})
