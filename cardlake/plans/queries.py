@@ -438,6 +438,17 @@ def cdc_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.cdc_refresh(spark, _messages(spark, root), _src(root), wh, AS_OF)
 
 
+def card_history_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Card versions from the landed card log, built on 2026-10-20 and then refreshed for the cards with new log positions."""
+    wh = _wh(spark, "card_history")
+    # Of the rows landed at one log position the first by this order counts.
+    log = _table(spark, root, "dwh_cdc_card_log").where(F.col("op").isin(list(cdc.CARD_OPS))).select(
+        "kafka_partition", "kafka_offset", "ingested_at", "src_ts", "op", "card_id", "payload_before", "payload_after")
+    first_run = dt.datetime(2026, 10, 20, tzinfo=UTC)
+    jobs.refresh_card_versions(spark, log.where(F.col("ingested_at") < F.lit(first_run).cast("timestamp")), wh, first_run)
+    return jobs.refresh_card_versions(spark, log, wh, AS_OF)
+
+
 def cdc_refresh_from_logs(spark: SparkSession, root: str) -> DataFrame:
     """The change-data job over the landed logs, run on 2026-10-20 and again on all rows; the fact after the second run."""
     wh = _wh(spark, "cdc_refresh_from_logs")

@@ -499,3 +499,13 @@ probe AS (
   GROUP BY ALL HAVING count(DISTINCT CASE WHEN b.amount <= 10 THEN b.txn_id END) >= 3 AND bool_or(b.ok AND b.amount >= 5000))
 SELECT 'rapid_withdrawals' AS fraud_type, card_id, txn_id, txn_ts FROM rapid
 UNION ALL SELECT 'amount_probe', card_id, txn_id, txn_ts FROM probe"""
+
+_FIRST_HISTORY_RUN = "TIMESTAMPTZ '2026-10-20 00:00:00+00'"
+CARD_HISTORY_INCREMENTAL = f"""WITH card_log AS (
+  SELECT * FROM dwh_cdc_card_log WHERE op IN ('r', 'c', 'u', 'd')
+  QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset
+                             ORDER BY ingested_at, src_ts, op, card_id, payload_before, payload_after) = 1),
+{DECODED_CARDS},
+{SCD2_CTE},
+refreshed AS (SELECT DISTINCT card_id FROM card_log WHERE ingested_at >= {_FIRST_HISTORY_RUN})
+SELECT * REPLACE (CASE WHEN card_id IN (SELECT card_id FROM refreshed) THEN {NOW} ELSE {_FIRST_HISTORY_RUN} END AS loaded_at) FROM scd2"""
