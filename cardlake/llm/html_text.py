@@ -33,6 +33,8 @@ OWN = (1 << WORD_BITS) + 3
 FEATURES = OWN + 2 * (1 << PATH_BITS)
 PAGES, ROUNDS = 640, 12
 
+# What a page's head may hold; anything else begins the body, whether or not the head was closed.
+IN_HEAD = frozenset("title meta link base style script noscript template".split())
 Block = tuple[tuple[str, ...], str, bool]  # names above the text, the text, whether it is all links
 
 
@@ -53,7 +55,13 @@ class _Blocks(HTMLParser):
             self.blocks.append((names, text, self.linked))
         self.text, self.linked = [], True
 
+    def _leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag == "br":
             self.text.append(" ")
         if tag not in INLINE:
@@ -75,6 +83,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         tags = {tag for tag, _ in self.open}
         if not tags & HIDDEN:
             self.text.append(data)

@@ -139,3 +139,9 @@ def test_empty_tables_give_empty_results(spark):
     table, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, toxic int")
     for found in (bpe.encode_texts(table), find_personal_data(table), identify_languages(table), score_toxicity(table, labels)):
         assert found.collect() == []
+
+
+def test_a_head_that_is_not_closed_ends_where_the_body_begins():
+    for begin in ("<body>", "<p>", ""):
+        blocks = page_blocks(f"<html><head><title>no</title><script>no</script><meta charset=utf-8>\n{begin}An article.")
+        assert [text for _, text, _ in blocks] == ["An article."]
