@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.llm import bpe
-from cardlake.llm.html_text import _features, extract_main_text, main_texts, trained_labeller
+from cardlake.llm.html_text import _features, extract_main_text, main_texts, page_blocks, trained_labeller
 from cardlake.llm.language import codewords, decode, identify_languages
 from cardlake.llm.privacy import KINDS, find_personal_data, remove_personal_data
 from cardlake.llm.toxicity import score_toxicity
