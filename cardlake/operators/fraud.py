@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
-    BLOCKED_STATUSES, SUCCESS_STATUSES, WITHDRAWAL_TYPES, is_success, is_withdrawal, one_of_ignoring_case,
+    BLOCKED_STATUSES, OPEN_END, SUCCESS_STATUSES, WITHDRAWAL_TYPES, is_success, is_withdrawal, one_of_ignoring_case,
     stamp, utc_date,
 )
-from .temporal import InWindow, first_hit, forward_counts
+from .temporal import SPLIT_SECONDS, InWindow, first_hit, forward_counts, next_in_key, point_in_time
 
 ALERT_COLUMNS = ("fraud_dt", "fraud_ts", "fraud_txn_id", "card_id", "card_number", "terminal_id",
                  "fraud_type", "loaded_at")
@@ -117,30 +117,31 @@ def fraud_blocked_card_attempts(fact_with_status: DataFrame, now: dt.datetime, w
     return _alerts(hits, "blocked_card_attempts", now, ("card_status_at_txn",))
 
 
-def fraud_alerts(fact_with_status: DataFrame, now: dt.datetime, rapid_win_sec: int = 1200,
-                 rapid_min_cnt: int = 4, rapid_min_terminals: int = 3, probe_win_sec: int = 600,
-                 probe_small_cnt: int = 3, probe_small_amt_max: float = 10, probe_big_amt_min: float = 5000,
-                 blocked_win_sec: int = 600, blocked_min_cnt: int = 3, success_statuses=SUCCESS_STATUSES,
-                 blocked_statuses=BLOCKED_STATUSES, types=WITHDRAWAL_TYPES,
-                 split_seconds: int | None = None) -> DataFrame:
-    """All three detectors in one pass; alerts in the columns of ``MART_ALERT_COLUMNS``.
+DETECTORS = ("rapid_withdrawals", "amount_probe", "blocked_card_attempts")
 
-    Gives exactly the rows of :func:`fraud_rapid_withdrawals`,
-    :func:`fraud_amount_probe` and :func:`fraud_blocked_card_attempts` (with
-    ``card_status_at_txn`` NULL for the first two). Each detector's events are
-    a subset of a card's withdrawals, so its counts are conditional aggregates
-    over windows of all of them, and an anchor must itself belong to the
-    detector's events. One shuffle, one sort and one window pass serve all
-    three, and one aggregate finds every first hit.
-    """
+
+def detector_events(fact_with_status: DataFrame, small_amt_max: float = 10, big_amt_min: float = 5000,
+                    success_statuses=SUCCESS_STATUSES, blocked_statuses=BLOCKED_STATUSES, types=WITHDRAWAL_TYPES) -> DataFrame:
+    """Withdrawals of known cards with what the detectors count: successful, small, large and successful, failed while blocked."""
     ok = is_success(F.col("status"), success_statuses)
-    events = card_withdrawals(fact_with_status, types).select(
+    return card_withdrawals(fact_with_status, types).select(
         "card_id", "txn_ts", "txn_id", "card_number", "terminal_id", "card_status_at_txn",
         ok.alias("_ok"),
-        (F.col("amount") <= F.lit(probe_small_amt_max)).alias("_small"),
-        ((F.col("amount") >= F.lit(probe_big_amt_min)) & ok).alias("_big"),
+        (F.col("amount") <= F.lit(small_amt_max)).alias("_small"),
+        ((F.col("amount") >= F.lit(big_amt_min)) & ok).alias("_big"),
         (~ok & (one_of_ignoring_case(F.col("card_status_at_txn"), blocked_statuses)
                 | (F.col("card_is_deleted") == 1))).alias("_blocked"))
+
+
+def qualifying_events(events: DataFrame, rapid_win_sec: int = 1200, rapid_min_cnt: int = 4, rapid_min_terminals: int = 3,
+                      probe_win_sec: int = 600, probe_small_cnt: int = 3, blocked_win_sec: int = 600,
+                      blocked_min_cnt: int = 3, split_seconds: int | None = None) -> DataFrame:
+    """Adds one boolean per detector to :func:`detector_events`: whether the window from this event on meets its rule.
+
+    Each detector's events are a subset of a card's withdrawals, so its counts
+    are conditional ones over windows of all of them, and an event can only
+    qualify when it belongs to the detector's events itself.
+    """
     counts = {
         "_r_n": InWindow(rapid_win_sec, F.col("_ok")),
         "_r_terms": InWindow(rapid_win_sec, F.col("_ok"), F.col("terminal_id")),
@@ -148,21 +149,32 @@ def fraud_alerts(fact_with_status: DataFrame, now: dt.datetime, rapid_win_sec: i
         "_p_big": InWindow(probe_win_sec, F.col("_big")),
         "_b_n": InWindow(blocked_win_sec, F.col("_blocked")),
     }
-    windows = forward_counts(events, "card_id", "txn_ts", counts, split_seconds)
-    rules = {
-        "rapid_withdrawals": F.col("_ok") & (F.col("_r_n") >= rapid_min_cnt) & (F.col("_r_terms") >= rapid_min_terminals),
-        "amount_probe": (F.col("_p_small") >= probe_small_cnt) & (F.col("_p_big") > 0),
-        "blocked_card_attempts": F.col("_blocked") & (F.col("_b_n") >= blocked_min_cnt),
-    }
+    return forward_counts(events, "card_id", "txn_ts", counts, split_seconds).select(
+        *events.columns,
+        (F.col("_ok") & (F.col("_r_n") >= rapid_min_cnt) & (F.col("_r_terms") >= rapid_min_terminals)).alias("rapid_withdrawals"),
+        ((F.col("_p_small") >= probe_small_cnt) & (F.col("_p_big") > 0)).alias("amount_probe"),
+        (F.col("_blocked") & (F.col("_b_n") >= blocked_min_cnt)).alias("blocked_card_attempts"))
+
+
+def fraud_alerts(fact_with_status: DataFrame, now: dt.datetime, **thresholds) -> DataFrame:
+    """All three detectors in one pass; alerts in the columns of ``MART_ALERT_COLUMNS``.
+
+    Gives exactly the rows of :func:`fraud_rapid_withdrawals`,
+    :func:`fraud_amount_probe` and :func:`fraud_blocked_card_attempts` (with
+    ``card_status_at_txn`` NULL for the first two). One shuffle, one sort and
+    one window pass serve all three, and one aggregate finds every first hit.
+    ``thresholds`` are those of :func:`qualifying_events`.
+    """
+    windows = qualifying_events(detector_events(fact_with_status), **thresholds)
 
     def anchor(fraud_type: str):
         status = F.col("card_status_at_txn") if fraud_type == "blocked_card_attempts" else F.lit(None).cast("string")
-        return F.min(F.when(rules[fraud_type], F.struct(
+        return F.min(F.when(F.col(fraud_type), F.struct(
             F.col("txn_ts"), F.col("txn_id"), F.col("card_number"), F.col("terminal_id"),
             status.alias("card_status_at_txn"), F.lit(fraud_type).alias("fraud_type"))))
 
-    hits = windows.groupBy("card_id").agg(*[anchor(t).alias(t) for t in rules])
-    hit = F.explode(F.filter(F.array(*[F.col(t) for t in rules]), lambda h: h.isNotNull())).alias("_h")
+    hits = windows.groupBy("card_id").agg(*[anchor(t).alias(t) for t in DETECTORS])
+    hit = F.explode(F.filter(F.array(*[F.col(t) for t in DETECTORS]), lambda h: h.isNotNull())).alias("_h")
     return hits.select("card_id", hit).select(
         utc_date(F.col("_h.txn_ts")).alias("fraud_dt"), F.col("_h.txn_ts").alias("fraud_ts"),
         F.col("_h.txn_id").alias("fraud_txn_id"), "card_id", F.col("_h.card_number").alias("card_number"),
@@ -170,6 +182,86 @@ def fraud_alerts(fact_with_status: DataFrame, now: dt.datetime, rapid_win_sec: i
         F.col("_h.fraud_type").alias("fraud_type"), stamp(now).alias("loaded_at"))
 
 
+def fraud_incidents(fact_with_status: DataFrame, rapid_win_sec: int = 1200, probe_win_sec: int = 600,
+                    blocked_win_sec: int = 600, split_seconds: int = SPLIT_SECONDS, **thresholds) -> DataFrame:
+    """Every separate incident on a card, per detector, where an alert reports only the first qualifying event.
+
+    Windows that share an event belong to one incident. A window starts with an
+    event, so two of them share one exactly when the later starts before the
+    earlier ends: an incident is a chain of qualifying events, each at most a
+    window after the one before it, and it holds all of the detector's events
+    in these windows. Times are whole seconds, as the fact holds them.
+
+    Scale: a chain may run on for months on a busy card, so no step gathers a
+    card. Each event looks up the latest qualifying event, and that one the
+    latest start of a chain, both split by time as well as by card.
+    """
+    seconds = dict(zip(DETECTORS, (rapid_win_sec, probe_win_sec, blocked_win_sec)))
+    judged = qualifying_events(detector_events(fact_with_status), rapid_win_sec=rapid_win_sec, probe_win_sec=probe_win_sec,
+                               blocked_win_sec=blocked_win_sec, **thresholds)
+    member = {"rapid_withdrawals": F.col("_ok"), "amount_probe": F.lit(True), "blocked_card_attempts": F.col("_blocked")}
+    seen_by = F.filter(F.array(*[
+        F.when(member[t], F.struct(F.lit(t).alias("fraud_type"), F.col(t).alias("qualifies"), F.lit(seconds[t]).alias("seconds")))
+        for t in DETECTORS]), lambda d: d.isNotNull())
+    events = judged.select("card_id", "txn_ts", "terminal_id", F.explode(seen_by).alias("_d")).select(
+        F.struct("_d.fraud_type", "card_id").alias("series"), "txn_ts", "terminal_id", "_d.qualifies", "_d.seconds")
+
+    anchors = events.where("qualifies").select("series", "txn_ts", "seconds").distinct()
+    followed = next_in_key(anchors, "series", ("txn_ts",), "txn_ts", "next_ts", split_seconds)
+    apart = F.unix_seconds("next_ts") - F.unix_seconds("txn_ts") > F.col("seconds")
+    starts = (anchors.groupBy("series").agg(F.min("txn_ts").alias("start_ts"))
+              .unionByName(followed.where(apart).select("series", F.col("next_ts").alias("start_ts")))
+              .select("series", F.col("start_ts").alias("valid_from"), stamp(OPEN_END).alias("valid_to"), "start_ts"))
+    chained = point_in_time(anchors, starts, "series", "txn_ts", ["start_ts"], split_seconds=split_seconds).select(
+        "series", F.col("txn_ts").alias("valid_from"), "start_ts",
+        F.timestamp_seconds(F.unix_seconds("txn_ts") + F.col("seconds") + 1).alias("valid_to"))
+    inside = point_in_time(events, chained, "series", "txn_ts", ["start_ts"], split_seconds=split_seconds)
+    return (inside.where(F.col("start_ts").isNotNull()).groupBy("series", "start_ts").agg(
+        F.max("txn_ts").alias("end_ts"), F.count(F.lit(1)).alias("txn_cnt"), F.count_distinct("terminal_id").alias("terminal_cnt"))
+        .select("series.fraud_type", "series.card_id", "start_ts", "end_ts", "txn_cnt", "terminal_cnt"))
+
+
+def threshold_sweep(fact_with_status: DataFrame, windows=(300, 600, 1200, 1800, 3600), min_counts=(2, 3, 4, 5, 6),
+                    min_terminals: int = 3, split_seconds: int | None = None) -> DataFrame:
+    """Cards that each detector would flag for every window length and minimum count, against its default values.
+
+    One row per detector, ``win_sec`` and ``min_cnt``. ``added_cards`` are
+    flagged only with these values, ``lost_cards`` only with the default ones.
+    For the amount probe ``min_cnt`` is the number of small withdrawals.
+
+    The detectors run once, not once per pair: a card is flagged up to the
+    largest count that it reaches in a window, so one aggregate per window
+    length answers every minimum count.
+    """
+    defaults = {"rapid_withdrawals": (1200, 4), "amount_probe": (600, 3), "blocked_card_attempts": (600, 3)}
+    lengths = sorted({*windows, *(seconds for seconds, _ in defaults.values())})
+    counts, ok, terminal = {}, F.col("_ok"), F.col("terminal_id")
+    for w in lengths:
+        counts |= {f"_ok_{w}": InWindow(w, ok), f"_terminals_{w}": InWindow(w, ok, terminal),
+                   f"_small_{w}": InWindow(w, F.col("_small")), f"_big_{w}": InWindow(w, F.col("_big")),
+                   f"_blocked_{w}": InWindow(w, F.col("_blocked"))}
+    counted = forward_counts(detector_events(fact_with_status), "card_id", "txn_ts", counts, split_seconds)
+
+    def reached(fraud_type: str, w: int):
+        return {"rapid_withdrawals": F.when(F.col("_ok") & (F.col(f"_terminals_{w}") >= min_terminals), F.col(f"_ok_{w}")),
+                "amount_probe": F.when(F.col(f"_big_{w}") > 0, F.col(f"_small_{w}")),
+                "blocked_card_attempts": F.when(F.col("_blocked"), F.col(f"_blocked_{w}"))}[fraud_type]
+
+    cards = counted.groupBy("card_id").agg(*[
+        F.coalesce(F.max(reached(t, w)), F.lit(0)).alias(f"{t}_{w}") for t in DETECTORS for w in lengths])
+    grid = F.array(*[
+        F.struct(F.lit(t).alias("fraud_type"), F.lit(w).alias("win_sec"), F.lit(n).alias("min_cnt"),
+                 (F.col(f"{t}_{w}") >= n).alias("now"), (F.col(f"{t}_{defaults[t][0]}") >= defaults[t][1]).alias("before"))
+        for t in DETECTORS for w in windows for n in min_counts])
+    found = cards.select(F.explode(grid).alias("g")).select("g.*").groupBy("fraud_type", "win_sec", "min_cnt").agg(
+        F.count_if("now").alias("flagged_cards"), F.count_if(F.col("now") & ~F.col("before")).alias("added_cards"),
+        F.count_if(F.col("before") & ~F.col("now")).alias("lost_cards"))
+    # Pairs stay in the result when there is no card at all.
+    pairs = [(t, w, n) for t in DETECTORS for w in windows for n in min_counts]
+    every = fact_with_status.sparkSession.createDataFrame(pairs, "fraud_type string, win_sec int, min_cnt int")
+    return every.join(found, ["fraud_type", "win_sec", "min_cnt"], "left").na.fill(0)
+
+
 def union_alerts(*alerts: DataFrame) -> DataFrame:
     """All alerts as ``(fraud_dt, fraud_type)`` pairs; equal pairs repeat."""
     out = None

@@ -68,22 +68,25 @@ def forward_counts(events: DataFrame, key: str, ts: str, counts: Mapping[str, In
     spread = prepared.withColumn(
         "_part", F.explode(F.when(in_reach, F.array(F.col("_b"), F.col("_b") - 1)).otherwise(F.array(F.col("_b")))))
 
-    totals = {}
+    totals, gaps = {}, {}
     for name, (seconds, where, distinct) in counts.items():
         if distinct is None:
             one = F.lit(1) if where is None else F.coalesce(where.cast("int"), F.lit(0))
             totals[name] = one, one
             continue
-        value = f"_value_{name}"
-        same = Window.partitionBy(*part, value).orderBy("_t")
-        spread = spread.withColumn(value, distinct if where is None else F.when(where, distinct))
-
-        def without_repeat(gap: Column) -> Column:
-            return F.when(F.col(value).isNotNull() & (gap.isNull() | (gap > seconds)), 1).otherwise(0)
-
-        spread = spread.withColumn(f"_last_{name}", without_repeat(t - F.lag("_t").over(same))).withColumn(
-            f"_next_{name}", without_repeat(F.lead("_t").over(same) - t))
-        totals[name] = F.col(f"_last_{name}"), F.col(f"_next_{name}")
+        # Counts given the same columns share the pass that finds repeats of a value.
+        columns = id(where), id(distinct)
+        if columns not in gaps:
+            value, before, after = gaps[columns] = f"_value_{name}", f"_before_{name}", f"_after_{name}"
+            same = Window.partitionBy(*part, value).orderBy("_t")
+            spread = spread.withColumn(value, distinct if where is None else F.when(where, distinct)).withColumns(
+                {before: t - F.lag("_t").over(same), after: F.lead("_t").over(same) - t})
+        value, before, after = gaps[columns]
+
+        def without_repeat(gap: str) -> Column:
+            return F.when(F.col(value).isNotNull() & (F.col(gap).isNull() | (F.col(gap) > seconds)), 1).otherwise(0)
+
+        totals[name] = without_repeat(before), without_repeat(after)
 
     running = Window.partitionBy(*part).orderBy("_t")
     counted = spread.select("*", *[

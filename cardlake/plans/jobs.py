@@ -34,6 +34,9 @@ SCD2_COLUMNS = ("card_sk", "card_id", "card_number", "account_id", "status", "op
                 "is_deleted", "valid_from", "valid_to", "is_current", "src_ts", "kafka_partition",
                 "kafka_offset", "loaded_at")
 SNAPSHOT_PROCESS = "pg_snapshot_load"
+# The table of each detector's alerts.
+ALERT_TABLES = {"rapid_withdrawals": "cdm_fraud_rapid_withdrawals", "amount_probe": "cdm_fraud_amount_probe",
+                "blocked_card_attempts": "cdm_fraud_blocked_card_attempts"}
 
 
 @dataclass(frozen=True)
@@ -187,6 +190,13 @@ def card_state_at_txn(fact: DataFrame, scd2: DataFrame) -> DataFrame:
             .drop("_card_status", "_card_deleted"))
 
 
+def store_alert_tables(alerts: DataFrame, wh: Warehouse) -> None:
+    """Replace each detector's table by its rows of ``alerts``."""
+    for fraud_type, table in ALERT_TABLES.items():
+        columns = fraud.MART_ALERT_COLUMNS if fraud_type == "blocked_card_attempts" else fraud.ALERT_COLUMNS
+        wh.replace(table, alerts.where(F.col("fraud_type") == fraud_type).select(*columns))
+
+
 def fraud_mart_refresh(fact: DataFrame, scd2: DataFrame, wh: Warehouse, now: dt.datetime) -> DataFrame:
     """Rebuild the three alert tables and the daily mart; returns all alerts in one table.
 
@@ -197,12 +207,7 @@ def fraud_mart_refresh(fact: DataFrame, scd2: DataFrame, wh: Warehouse, now: dt.
     """
     events = fraud.card_withdrawals(fact.select(*warehouse.FACT_COLUMNS))
     alerts = wh.replace("cdm_fraud_alerts", fraud.fraud_alerts(card_state_at_txn(events, scd2), now))
-    tables = {"rapid_withdrawals": "cdm_fraud_rapid_withdrawals", "amount_probe": "cdm_fraud_amount_probe",
-              "blocked_card_attempts": "cdm_fraud_blocked_card_attempts"}
-    for fraud_type, table in tables.items():
-        rows = alerts.where(F.col("fraud_type") == fraud_type)
-        columns = fraud.MART_ALERT_COLUMNS if fraud_type == "blocked_card_attempts" else fraud.ALERT_COLUMNS
-        wh.replace(table, rows.select(*columns))
+    store_alert_tables(alerts, wh)
     wh.replace("dm_fraud_daily", fraud.fraud_daily(alerts))
     return alerts
 

@@ -31,7 +31,7 @@ from ..sources.tables import ParquetSource
 from ..sources.tables import incremental_extract as extract_above
 from ..sources.tables import read_table
 from ..sources.tables import snapshot_extract as extract_snapshot
-from . import jobs
+from . import jobs, upkeep
 from .jobs import Warehouse
 
 # The run every registered query replays.
@@ -367,6 +367,42 @@ def fraud_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     return jobs.fraud_mart_refresh(fact, versions, wh, AS_OF)
 
 
+def _withdrawals_with_state(spark: SparkSession, root: str, job: str):
+    wh, fact, versions = _stored_fact_and_versions(spark, root, job)
+    return wh, wh.replace("withdrawal_card_state", jobs.card_state_at_txn(fraud.card_withdrawals(fact), versions))
+
+
+def fraud_mart_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The counts that each of three successive loads changed in the daily mart.
+
+    The first load knows the transactions that the warehouse has loaded and the card
+    changes before 2026-09-15, the second all transactions and changes before 2026-10-15.
+    """
+    wh = _wh(spark, "fraud_mart_incremental")
+    dims = dict(zip(jobs.ENTITIES, _entities(spark, root, *jobs.ENTITIES)))
+    transactions, messages = _conformed(spark, root, "transaction"), _messages(spark, root)
+    loaded = incremental.highest(_table(spark, root, "dwh_raw_transaction"), "txn_id") or 0
+    loads = [(transactions.where(F.col("txn_id") <= loaded), dt.datetime(2026, 9, 15, tzinfo=UTC)),
+             (transactions, dt.datetime(2026, 10, 15, tzinfo=UTC)), (transactions, None)]
+    for run, (known, until) in enumerate(loads, 1):
+        seen = messages if until is None else messages.where(F.col("msg_ts") < stamp(until))
+        log = wh.replace("stg_cdc_card", cdc.cdc_card_log(cdc.cdc_route(cdc.cdc_unwrap(seen, AS_OF)), AS_OF))
+        corrections = upkeep.update_fraud_mart(spark, known, log, dims, wh, AS_OF, run)
+    return corrections
+
+
+def fraud_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Case list for investigators: every separate incident on a card, per fraud type, stored."""
+    wh, events = _withdrawals_with_state(spark, root, "fraud_incidents")
+    return wh.replace("fraud_incidents", fraud.fraud_incidents(events))
+
+
+def fraud_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Cards flagged, gained and lost for a grid of window lengths and minimum counts, before thresholds are changed."""
+    _, events = _withdrawals_with_state(spark, root, "fraud_threshold_sweep")
+    return fraud.threshold_sweep(events)
+
+
 def card_velocity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily feature table per card for the fraud detectors, stored."""
     wh = _wh(spark, "card_velocity_daily")

@@ -509,3 +509,67 @@ CARD_HISTORY_INCREMENTAL = f"""WITH card_log AS (
 {SCD2_CTE},
 refreshed AS (SELECT DISTINCT card_id FROM card_log WHERE ingested_at >= {_FIRST_HISTORY_RUN})
 SELECT * REPLACE (CASE WHEN card_id IN (SELECT card_id FROM refreshed) THEN {NOW} ELSE {_FIRST_HISTORY_RUN} END AS loaded_at) FROM scd2"""
+
+
+# Each load by itself: the whole mart over what it knows, against the mart of the load before.
+FRAUD_MART_INCREMENTAL = f"""WITH every_transaction AS (SELECT * FROM bank_transaction), every_message AS (SELECT * FROM cdc_messages),
+marts AS (
+  SELECT 1 AS run, * FROM (
+    WITH bank_transaction AS (SELECT * FROM every_transaction WHERE txn_id <= (SELECT max(txn_id) FROM dwh_raw_transaction)),
+         cdc_messages AS (SELECT * FROM every_message WHERE msg_ts < TIMESTAMPTZ '2026-09-15 00:00:00+00')
+    SELECT * FROM ({FRAUD_DAILY}))
+  UNION ALL SELECT 2, * FROM (
+    WITH cdc_messages AS (SELECT * FROM every_message WHERE msg_ts < TIMESTAMPTZ '2026-10-15 00:00:00+00') SELECT * FROM ({FRAUD_DAILY}))
+  UNION ALL SELECT 3, * FROM ({FRAUD_DAILY})),
+counts AS (
+  SELECT r.run, d.fraud_dt, d.fraud_type, coalesce(m.fraud_cnt, 0) AS cnt
+  FROM (SELECT unnest([0, 1, 2, 3]) AS run) r CROSS JOIN (SELECT DISTINCT fraud_dt, fraud_type FROM marts) d
+  LEFT JOIN marts m ON m.run = r.run AND m.fraud_dt = d.fraud_dt AND m.fraud_type = d.fraud_type)
+SELECT b.run, b.fraud_dt, b.fraud_type, a.cnt AS cnt_before, b.cnt AS cnt_after
+FROM counts a JOIN counts b ON b.run = a.run + 1 AND b.fraud_dt = a.fraud_dt AND b.fraud_type = a.fraud_type WHERE a.cnt <> b.cnt"""
+
+
+def _incidents(name: str, condition: str, win: int, fraud_type: str) -> str:
+    """Windows of all qualifying events, joined where the next begins before the last ends, with the events inside them."""
+    return f"""SELECT '{fraud_type}' AS fraud_type, e.card_id, min(e.txn_ts) AS start_ts, max(e.txn_ts) AS end_ts,
+       count(DISTINCT e.txn_id) AS txn_cnt, count(DISTINCT e.terminal_id) AS terminal_cnt
+FROM {name}_ev e JOIN (
+  SELECT *, sum(new) OVER (PARTITION BY card_id ORDER BY txn_ts, txn_id) AS incident FROM (
+    SELECT card_id, txn_ts, txn_id,
+           CASE WHEN epoch(txn_ts) - epoch(lag(txn_ts) OVER (PARTITION BY card_id ORDER BY txn_ts, txn_id)) <= {win} THEN 0 ELSE 1 END AS new
+    FROM {name}_win WHERE {condition})) w
+  ON w.card_id = e.card_id AND epoch(e.txn_ts) BETWEEN epoch(w.txn_ts) AND epoch(w.txn_ts) + {win}
+GROUP BY e.card_id, w.incident"""
+
+
+FRAUD_INCIDENTS = "\nUNION ALL ".join([
+    f"WITH {ALL_DETECTORS}\n" + _incidents("rapid", "n >= 4 AND nt >= 3", 1200, "rapid_withdrawals"),
+    _incidents("probe", "n_small >= 3 AND big", 600, "amount_probe"),
+    _incidents("blocked", "n >= 3", 600, "blocked_card_attempts")])
+
+FRAUD_THRESHOLD_SWEEP = f"""WITH {ALL_DETECTORS},
+lengths AS (SELECT unnest([300, 600, 1200, 1800, 3600]) AS win_sec),
+minimums AS (SELECT unnest([2, 3, 4, 5, 6]) AS min_cnt),
+reached AS (
+  SELECT 'rapid_withdrawals' AS fraud_type, win_sec, a.card_id, count(*) AS n
+  FROM lengths, rapid_ev a JOIN rapid_ev b ON a.card_id = b.card_id AND epoch(b.txn_ts) BETWEEN epoch(a.txn_ts) AND epoch(a.txn_ts) + win_sec
+  GROUP BY win_sec, a.card_id, a.txn_id HAVING count(DISTINCT b.terminal_id) >= 3
+  UNION ALL
+  SELECT 'amount_probe', win_sec, a.card_id, count(*) FILTER (WHERE b.amount <= 10)
+  FROM lengths, probe_ev a JOIN probe_ev b ON a.card_id = b.card_id AND epoch(b.txn_ts) BETWEEN epoch(a.txn_ts) AND epoch(a.txn_ts) + win_sec
+  GROUP BY win_sec, a.card_id, a.txn_id HAVING bool_or(b.amount >= 5000 AND coalesce(upper(b.status) IN ('APPROVED', 'SUCCESS'), false))
+  UNION ALL
+  SELECT 'blocked_card_attempts', win_sec, a.card_id, count(*)
+  FROM lengths, blocked_ev a JOIN blocked_ev b ON a.card_id = b.card_id AND epoch(b.txn_ts) BETWEEN epoch(a.txn_ts) AND epoch(a.txn_ts) + win_sec
+  GROUP BY win_sec, a.card_id, a.txn_id),
+flagged AS (SELECT DISTINCT fraud_type, win_sec, min_cnt, card_id FROM reached, minimums WHERE n >= min_cnt),
+usual AS (
+  SELECT 'rapid_withdrawals' AS fraud_type, card_id FROM rapid UNION ALL SELECT 'amount_probe', card_id FROM probe
+  UNION ALL SELECT 'blocked_card_attempts', card_id FROM blocked)
+SELECT t.fraud_type, win_sec, min_cnt,
+       (SELECT count(*) FROM flagged f WHERE (f.fraud_type, f.win_sec, f.min_cnt) = (t.fraud_type, l.win_sec, m.min_cnt)) AS flagged_cards,
+       (SELECT count(*) FROM flagged f WHERE (f.fraud_type, f.win_sec, f.min_cnt) = (t.fraud_type, l.win_sec, m.min_cnt)
+          AND (f.fraud_type, f.card_id) NOT IN (SELECT fraud_type, card_id FROM usual)) AS added_cards,
+       (SELECT count(*) FROM usual u WHERE u.fraud_type = t.fraud_type AND NOT EXISTS (SELECT 1 FROM flagged f
+          WHERE (f.fraud_type, f.win_sec, f.min_cnt, f.card_id) = (t.fraud_type, l.win_sec, m.min_cnt, u.card_id))) AS lost_cards
+FROM (SELECT unnest(['rapid_withdrawals', 'amount_probe', 'blocked_card_attempts']) AS fraud_type) t, lengths l, minimums m"""

@@ -67,6 +67,10 @@ TRANSACTION_LOG = _struct(
     ("kafka_partition", _I), ("kafka_offset", _L), ("op", _S), ("txn_id", _L), ("payload_after", _S), ("src_ts", _TS),
     ("ingested_at", _TS),
 )
+DAILY_ALERT = _struct(("fraud_dt", _D), ("fraud_type", _S))
+FRAUD_CORRECTION = _struct(
+    ("run", _I), ("fraud_dt", _D), ("fraud_type", _S), ("cnt_before", _L), ("cnt_after", _L),
+)
 
 # Source entity name -> (table schema, key column).
 SOURCES = {
