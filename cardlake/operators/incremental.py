@@ -119,3 +119,24 @@ def reconcile(source: DataFrame, target: DataFrame, key: str, compared: tuple[st
              .when(F.bool_or(differs), "different").when(rows > 1, "repeated"))
     return (given.join(loaded, key, "full_outer").groupBy(key).agg(issue.alias("issue"), rows.alias("raw_rows"))
             .where(F.col("issue").isNotNull()))
+
+
+def compare_copy(source: DataFrame, copy: DataFrame, key: str, compared: tuple[str, ...]) -> DataFrame:
+    """Keys on which a copy of a table that marks deletions disagrees with its source: ``key``, issue and diff_columns.
+
+    ``issue`` is missing (only the source has the key), unknown (only the copy has it,
+    not marked deleted) or different, and then ``diff_columns`` names the ``compared``
+    columns that differ in any of the copy's rows, alphabetically. NULL equals NULL.
+    Repeated rows are no finding.
+    """
+    given = source.select(key, F.struct(*compared).alias("given"))
+    held = copy.select(key, F.struct(*compared).alias("held"), (F.col("is_deleted") == 0).alias("alive"))
+    both = F.col("given").isNotNull() & F.col("held").isNotNull()
+    names = sorted(compared)
+    found = given.join(held, key, "full_outer").groupBy(key).agg(
+        F.count("given").alias("given"), F.count("held").alias("held"), F.bool_or("alive").alias("alive"),
+        *[F.bool_or(both & ~F.col(f"given.{c}").eqNullSafe(F.col(f"held.{c}"))).alias(f"differs_{c}") for c in names])
+    columns = F.array_compact(F.array(*[F.when(F.col(f"differs_{c}"), F.lit(c)) for c in names]))
+    issue = (F.when(F.col("held") == 0, "missing").when((F.col("given") == 0) & F.col("alive"), "unknown")
+             .when(F.size(columns) > 0, "different"))
+    return found.select(key, issue.alias("issue"), columns.alias("diff_columns")).where(F.col("issue").isNotNull())

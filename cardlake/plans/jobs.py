@@ -341,6 +341,31 @@ def cdc_refresh_from_logs(spark: SparkSession, transaction_log: DataFrame, card_
     return wh.replace("fact_atm_transaction_cdc", _fact(captured, dims, now))
 
 
+CARD_AUDIT_COLUMNS = ("account_id", "card_number", "closed_at", "is_deleted", "opened_at", "status")
+
+
+def reconcile_cards(source: DataFrame, versions: DataFrame, wh: Warehouse, at: dt.datetime) -> DataFrame:
+    """Audit the stored raw cards and the card versions in force ``at`` a time against the source; returns the findings as stored.
+
+    The raw table is repaired: missing cards are added, unknown ones marked deleted,
+    and differing ones replaced. Only key ranges with a finding are written. The
+    card versions follow from the change log and stay as they are.
+    """
+    raw = wh.read(source.sparkSession, "raw_card", schemas.RAW_CARD)
+    now = F.lit(at).cast("timestamp")
+    in_force = versions.where((F.col("valid_from") <= now) & (now < F.col("valid_to")))
+    findings = wh.replace("card_audit", incremental.compare_copy(source, raw, "card_id", CARD_AUDIT_COLUMNS)
+                          .withColumn("copy", F.lit("raw")).unionByName(
+        incremental.compare_copy(source, in_force, "card_id", CARD_AUDIT_COLUMNS).withColumn("copy", F.lit("history")))
+        .select("copy", "card_id", "issue", "diff_columns"))
+    wrong = findings.where("copy = 'raw'")
+    deleted = raw.join(wrong.where("issue = 'unknown'"), "card_id", "left_semi").withColumn("is_deleted", F.lit(1))
+    taken = warehouse.raw_snapshot(source, at).join(wrong.where("issue != 'unknown'"), "card_id", "left_semi")
+    repair = wh.replace("stg_card_repair", deleted.unionByName(taken.select(*raw.columns)))
+    wh.merge("raw_card", repair, "card_id")
+    return findings
+
+
 def lag_monitor(metrics: DataFrame, wh: Warehouse) -> DataFrame:
     """One monitoring run: append ``metrics`` to the metrics table, then fail on a breach.
 

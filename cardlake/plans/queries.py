@@ -517,6 +517,19 @@ def reconcile_transactions(spark: SparkSession, root: str) -> DataFrame:
     return findings
 
 
+def reconcile_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Where the raw cards and the card history disagree with the source on 2026-10-30; the raw cards are repaired."""
+    wh = _wh(spark, "reconcile_cards")
+    source = _conformed(spark, root, "card")
+    wh.merge("raw_card", incremental.merge_changed(source, _table(spark, root, "dwh_raw_card"), "card_id", AS_OF), "card_id")
+    return jobs.reconcile_cards(source, _card_versions(spark, root), wh, dt.datetime(2026, 10, 30, tzinfo=UTC))
+
+
+def cdc_lag_history(spark: SparkSession, root: str) -> DataFrame:
+    """Lag of the warehouse loader as it stood at each of its commits."""
+    return monitoring.lag_history(_messages(spark, root), _table(spark, root, "consumer_commits"))
+
+
 def partition_lag(spark: SparkSession, root: str) -> DataFrame:
     """Lag of the warehouse loader per topic partition."""
     return monitoring.partition_lag(_messages(spark, root), _table(spark, root, "consumer_commits"))

@@ -573,3 +573,40 @@ SELECT t.fraud_type, win_sec, min_cnt,
        (SELECT count(*) FROM usual u WHERE u.fraud_type = t.fraud_type AND NOT EXISTS (SELECT 1 FROM flagged f
           WHERE (f.fraud_type, f.win_sec, f.min_cnt, f.card_id) = (t.fraud_type, l.win_sec, m.min_cnt, u.card_id))) AS lost_cards
 FROM (SELECT unnest(['rapid_withdrawals', 'amount_probe', 'blocked_card_attempts']) AS fraud_type) t, lengths l, minimums m"""
+
+RECONCILE_CARDS = f"""WITH {CDC_TO_SCD2},
+source AS (SELECT {STG_CARD_COLUMNS} FROM bank_card),
+copies AS (
+  SELECT 'raw' AS copy, card_id, account_id, card_number, closed_at, is_deleted, opened_at, status FROM ({RAW_CARD})
+  UNION ALL SELECT 'history', card_id, account_id, card_number, closed_at, is_deleted, opened_at, status FROM scd2
+  WHERE valid_from <= TIMESTAMPTZ '2026-10-30 00:00:00+00' AND valid_to > TIMESTAMPTZ '2026-10-30 00:00:00+00'),
+differences AS (
+  SELECT copy, card_id, unnest([
+    CASE WHEN s.account_id IS DISTINCT FROM c.account_id THEN 'account_id' END,
+    CASE WHEN s.card_number IS DISTINCT FROM c.card_number THEN 'card_number' END,
+    CASE WHEN s.closed_at IS DISTINCT FROM c.closed_at THEN 'closed_at' END,
+    CASE WHEN s.is_deleted IS DISTINCT FROM c.is_deleted THEN 'is_deleted' END,
+    CASE WHEN s.opened_at IS DISTINCT FROM c.opened_at THEN 'opened_at' END,
+    CASE WHEN s.status IS DISTINCT FROM c.status THEN 'status' END]) AS name
+  FROM copies c JOIN source s USING (card_id))
+SELECT copy, card_id, 'different' AS issue, list_sort(list(DISTINCT name)) AS diff_columns FROM differences
+WHERE name IS NOT NULL GROUP BY ALL
+UNION ALL SELECT DISTINCT copy, card_id, 'unknown', CAST([] AS VARCHAR[]) FROM copies
+WHERE is_deleted = 0 AND card_id NOT IN (SELECT card_id FROM source)
+UNION ALL SELECT k.copy, card_id, 'missing', CAST([] AS VARCHAR[]) FROM source, (SELECT unnest(['raw', 'history']) AS copy) k
+WHERE NOT EXISTS (SELECT 1 FROM copies c WHERE c.copy = k.copy AND c.card_id = source.card_id)"""
+
+CDC_LAG_HISTORY = """WITH own AS (
+  SELECT * FROM consumer_commits WHERE group_id = 'dwh_cdc_loader' AND topic IN ('corebank.public.card', 'corebank.public.transaction')),
+instants AS (SELECT DISTINCT commit_ts AS t FROM own),
+ends AS (
+  SELECT t, topic, "partition", max("offset") + 1 AS last FROM instants JOIN cdc_messages ON msg_ts <= t
+  WHERE topic IN ('corebank.public.card', 'corebank.public.transaction') GROUP BY ALL),
+lags AS (
+  SELECT t, topic, "partition", greatest(0, last - coalesce((SELECT arg_max(committed_offset, (commit_ts, committed_offset)) FROM own o
+    WHERE o.topic = e.topic AND o."partition" = e."partition" AND o.commit_ts <= e.t), 0)) AS lag FROM ends e),
+worst AS (SELECT * FROM lags QUALIFY row_number() OVER (PARTITION BY t ORDER BY lag DESC, topic, "partition") = 1)
+SELECT i.t AS commit_ts, coalesce((SELECT sum(lag) FROM lags l WHERE l.t = i.t), 0)::BIGINT AS total_lag, w.topic AS worst_topic,
+       w."partition" AS worst_partition, w.lag AS worst_lag,
+       coalesce((SELECT sum(lag) FROM lags l WHERE l.t = i.t), 0) > 5000 AS breached
+FROM instants i LEFT JOIN worst w ON w.t = i.t"""
