@@ -87,3 +87,21 @@ def test_decode_stream_survives_a_restart_and_equals_batch(spark):
     batch = spark.createDataFrame(_messages(0, 60), schemas.CDC_MESSAGES)
     expected = cdc.cdc_decode_transactions(cdc.cdc_transaction_log(cdc.cdc_route(cdc.cdc_unwrap(batch, NOW)), NOW))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.drop("src_ts").collect()))
+
+
+def test_both_logs_at_once_equal_the_logs(spark):
+    batch = spark.createDataFrame(_messages(0, 40), schemas.CDC_MESSAGES)
+    both, routed = cdc.cdc_both_logs(batch), cdc.cdc_route(cdc.cdc_unwrap(batch, NOW))
+    assert both.count() == 40
+    for name, log in (("transaction", cdc.cdc_transaction_log(routed, NOW)), ("card", cdc.cdc_card_log(routed, NOW))):
+        got = both.where(F.col(name).isNotNull()).select(f"{name}.*", "src_ts")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, log.drop("ingested_at").collect()))
+
+
+def test_decoding_is_planned_once_not_per_batch(spark, monkeypatch):
+    work, planned, envelopes = tempfile.mkdtemp(prefix="cardlake-plan-"), [], cdc._envelopes
+    monkeypatch.setattr(cdc, "_envelopes", lambda *args: planned.append(1) or envelopes(*args))
+    _publish(spark, _messages(0, 30), f"{work}/topic")
+    query = land_change_logs(_stream(spark, f"{work}/topic"), f"{work}/txn", f"{work}/card", f"{work}/_ckpt")
+    query.awaitTermination()
+    assert len(planned) == 1 and spark.read.parquet(f"{work}/txn").select("batch_id").distinct().count() == 3
