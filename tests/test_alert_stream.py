@@ -57,6 +57,19 @@ def test_each_alert_comes_once_whatever_the_batches():
     assert alerts.FRAUD_TYPES.keys() == {RAPID, PROBE}
 
 
+def test_many_cards_share_a_state(spark):
+    """A batch with a withdrawal of each of 3,000 cards updates a state per group of cards, not per card."""
+    burst = [(4 * card + k, card, k, T0 + dt.timedelta(seconds=k), 100, "CASH_OUT", "approved") for card in range(3000) for k in range(4)]
+    work = tempfile.mkdtemp(prefix="cardlake-alerts-")
+    spark.createDataFrame(burst, SCHEMA).write.parquet(f"{work}/in")
+    query = (fraud_alerts_of(spark.readStream.schema(SCHEMA).parquet(f"{work}/in"), card_groups=8).writeStream.format("parquet").option("path", f"{work}/out")
+             .option("checkpointLocation", f"{work}/state").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert {r["card_id"] for r in spark.read.parquet(f"{work}/out").collect()} == set(range(3000))
+    # The end of a stretch may also be kept with the next one.
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) <= 16
+
+
 def test_stream_with_late_and_repeated_transactions_and_a_restart(spark):
     rows = transactions(7, 400, 700)
     work = tempfile.mkdtemp(prefix="cardlake-alerts-")
