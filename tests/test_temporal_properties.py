@@ -106,6 +106,13 @@ def test_scd2_and_as_of_match_brute_force(spark, seed, split):
     assert joined.count() == len(events)
 
 
+def test_a_hot_key_is_spread_even_when_dealt_out_by_key(spark):
+    """Rows that come from a join on the key are all in one task; their windows are not."""
+    df = spark.range(5000).select("id", F.lit(1).alias("k"), F.timestamp_seconds(7 * F.col("id")).alias("ts")).repartition(8, "k")
+    windows = temporal.forward_counts(df, "k", "ts", {"n": temporal.InWindow(600)}, 600)
+    assert windows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_hot_key_is_spread_over_many_tasks(spark):
     """One key with all rows over ten hours lands in several tasks, not one."""
     rows = [(i, 1, T0 + dt.timedelta(seconds=7 * i), i % 5) for i in range(5000)]
