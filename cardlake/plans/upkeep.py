@@ -46,8 +46,9 @@ def update_fraud_mart(spark: SparkSession, transactions: DataFrame, card_log: Da
     if not judged.isEmpty():
         history = loaded.unionByName(new).join(judged, "card_id", "left_semi").dropDuplicates(["txn_id"])
         in_force = incremental.upsert_by_key(versions, recomputed, "card_id").join(judged, "card_id", "left_semi")
-        events = fraud.card_withdrawals(warehouse.fact_atm_transaction(
-            history, dims["card"], dims["account"], dims["customer"], dims["terminal"], now))
+        # Stored, because looking up the card's state reads them twice.
+        events = wh.replace("stg_judged_withdrawal", fraud.card_withdrawals(warehouse.fact_atm_transaction(
+            history, dims["card"], dims["account"], dims["customer"], dims["terminal"], now)))
         _replace_alerts(wh, judged, fraud.fraud_alerts(jobs.card_state_at_txn(events, in_force), now))
     corrections = _correct_counts(spark, wh, run)
 

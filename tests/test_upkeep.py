@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cardlake.operators import cdc, incremental, warehouse
-from cardlake.plans import jobs, upkeep
+from cardlake.plans import jobs, queries, upkeep
 from cardlake.sources import ParquetSource
 from cardlake.sources.tables import read_table, snapshot_extract
 
@@ -37,6 +37,18 @@ def test_a_repeated_run_stores_the_same_and_one_without_news_changes_nothing(spa
     assert _rows(upkeep.update_fraud_mart(spark, transactions, log, dims, wh, NOW, 2)) == first
 
 
+def test_each_message_is_decoded_once_over_successive_loads(spark, monkeypatch):
+    decoded, logs, unwrap = [], [], cdc.cdc_unwrap
+    monkeypatch.setattr(cdc, "cdc_unwrap", lambda messages, now: decoded.append(messages.count()) or unwrap(messages, now))
+    monkeypatch.setattr(upkeep, "update_fraud_mart", lambda spark, known, log, *_: logs.append(_rows(log)))
+    root = data_dir("sf0.001")
+    queries.fraud_mart_incremental(spark, root)
+    messages = read_table(spark, root, "cdc_messages")
+    assert len(decoded) == 3 and sum(decoded) == messages.count()
+    assert logs[-1] == _rows(cdc.cdc_card_log(cdc.cdc_route(unwrap(messages, queries.AS_OF)), queries.AS_OF))
+    assert len(logs[0]) < len(logs[1]) < len(logs[2])
+
+
 def test_a_second_audit_of_repaired_cards_finds_nothing(spark, tmp_path):
     root, wh = data_dir("odd"), jobs.Warehouse(str(tmp_path))
     source = warehouse.conform_source(read_table(spark, root, "bank_card"), NOW)
