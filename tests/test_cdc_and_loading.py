@@ -210,3 +210,11 @@ def test_repeated_keys_count_once_and_text_after_a_message_is_rejected(spark):
     assert cards == {0: ("c", 2, "b"), 3: ("c", 3, None)}
     rejected = {r["offset"]: r["reason"] for r in cdc.cdc_rejected_messages(_messages(spark, values), NOW).collect()}
     assert rejected == {1: "not_json_object", 2: "not_json_object"}
+
+
+def test_fields_are_taken_out_of_a_message_in_one_pass(spark):
+    messages = spark.createDataFrame([], "topic string, partition int, offset long, value string")
+    log = cdc.cdc_transaction_log(cdc.cdc_route(cdc.cdc_unwrap(messages, NOW)), NOW)
+    plan = cdc.cdc_decode_transactions(log)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("$.") == 1
+    assert "schema_of_variant(_v" not in plan
