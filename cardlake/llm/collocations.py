@@ -3,14 +3,15 @@
 The relation of a length holds, for every text, the sorted positions at which a
 frequent phrase of that length occurs, and the ids of those phrases. Occurrences at
 adjacent positions overlap in all but one word each, so merging the relation with
-itself gives all candidates that are one word longer. They are counted in groups
-over the whole corpus, and those outside the frequent groups leave the relation,
-which is written out before the next step.
-
-Most candidates are rare, so they are first counted by a short hash, and only those
-with a frequent hash are counted as phrases. The frequent hashes reach the tasks as
-a table of bits with a fixed size. A rare phrase whose bit is set stays in the
-relation a step longer, but is never taken for frequent; no frequent one is lost.
+itself gives all candidates that are one word longer. They are counted by id over the
+whole corpus, and the rare ones leave the relation, which is written out before the
+next step.
+
+Most candidates are rare, so only their ids are counted, each with the number of one
+part of the relation that holds it. What a frequent one is made of is then looked up
+in that part alone. Sets of ids reach the tasks as a table of bits with a fixed size.
+A rare phrase whose bit is set stays in the relation a step longer, but is never taken
+for frequent; no frequent one is lost.
 Punctuation and ends of texts take a position, so that phrases do not cross them.
 """
 
@@ -34,10 +35,11 @@ from cardlake.llm.words import BASE, slices, text_bytes, word_hashes
 LONGEST = 5
 LEAST = 100
 PHRASES = 2000
-HASH_BITS, BITS = 40, 26
-SLICE_BYTES = 2 << 20
+BITS = 26
+SLICE_BYTES = 512 << 10
 BATCH_TEXTS = 1000
-HELD_GROUPS = 1 << 20
+HELD_GROUPS = 1 << 18
+TOTALS = {"part": "min", "n": "sum"}
 
 BLANK, BREAK = 1, 2
 KIND = np.array([BLANK if b in b" \t" else BREAK if b in b".,;:!?\n\v\f\r" else 0 for b in range(256)], dtype=np.uint8)
@@ -57,6 +59,11 @@ def _bit(ids: np.ndarray) -> np.ndarray:
     return (ids.view(np.uint64) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
+def _bit_of_id() -> Column:
+    """The same for the column ``id``."""
+    return F.shiftrightunsigned("id", 64 - BITS)
+
+
 def _split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words of (lang, text) rows: (text, start, end, id, row, position). A word has another id in another language."""
     raw, begin = text_bytes(batch.column(1))
@@ -76,7 +83,7 @@ def _split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def _summed(counted: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
-    """The groups of ``counted``, whose last column is a count, summed up in the task as long as there are not too many."""
+    """The groups of ``counted`` summed up in the task, as ``TOTALS`` says, as long as there are not too many."""
     def summed(batches: Batches) -> Batches:
         held, rows = [], 0
         for batch in counted(batches):
@@ -93,8 +100,11 @@ def _summed(counted: Callable[[Batches], Batches]) -> Callable[[Batches], Batche
 
 
 def _sum(groups: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    *keys, n = groups[0].schema.names
-    return pa.Table.from_batches(groups).group_by(keys).aggregate([(n, "sum")]).rename_columns([*keys, n]).to_batches()
+    """The groups summed up, in the order of their keys: similar keys then lie close together, and compress well on their way."""
+    names = groups[0].schema.names
+    keys, totals = [name for name in names if name not in TOTALS], [name for name in names if name in TOTALS]
+    summed = pa.Table.from_batches(groups).group_by(keys).aggregate([(name, TOTALS[name]) for name in totals]).rename_columns([*keys, *totals])
+    return summed.sort_by([(key, "ascending") for key in keys]).to_batches()
 
 
 def _counted_words(batches: Batches) -> Batches:
@@ -135,25 +145,25 @@ def _merged(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return row[adjacent], at[adjacent], ids[adjacent], ids[adjacent + 1]
 
 
-def _counted_hashes(batches: Batches) -> Batches:
-    """(hash, n) for the different pairs of overlapping phrases of each part of a relation."""
+def _counted_pairs(batches: Batches) -> Batches:
+    """(id, part, n) for the different pairs of overlapping phrases of a relation; ``part`` is one that holds the pair."""
     for batch in batches:
-        _, _, a, b = _merged(batch)
-        hashes, n = np.unique(_joined(a, b).view(np.uint64) >> np.uint64(64 - HASH_BITS), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(n)], names=["hash", "n"])
+        row, _, a, b = _merged(batch)
+        different, first, n = np.unique(_joined(a, b), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(different), batch.column(2).take(pa.array(row[first])), pa.array(n)], names=["id", "part", "n"])
 
 
-def _counted_pairs(possible: Broadcast) -> Callable[[Batches], Batches]:
-    """(a, b, id, n) for the different pairs of overlapping phrases, of those that may be frequent, of each part of a relation."""
-    def counted(batches: Batches) -> Batches:
+def _halves(places: Broadcast) -> Callable[[Batches], Batches]:
+    """(id, a, b) for the pairs of overlapping phrases whose place, of id and part, is set."""
+    def halves(batches: Batches) -> Batches:
         for batch in batches:
-            _, _, a, b = _merged(batch)
+            row, _, a, b = _merged(batch)
             ids = _joined(a, b)
-            often = is_set(possible, _bit(ids))
-            different, first, n = np.unique(ids[often], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(a[often][first]), pa.array(b[often][first]), pa.array(different), pa.array(n)], names=["a", "b", "id", "n"])
+            here = np.flatnonzero(is_set(places, (_bit(ids) + batch.column(2).to_numpy()[row]) % (1 << BITS)))
+            different, first = np.unique(ids[here], return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(different), pa.array(a[here][first]), pa.array(b[here][first])], names=["id", "a", "b"])
 
-    return counted
+    return halves
 
 
 def _longer_occurrences(frequent: Broadcast) -> Callable[[Batches], Batches]:
@@ -168,18 +178,27 @@ def _longer_occurrences(frequent: Broadcast) -> Callable[[Batches], Batches]:
     return occurrences
 
 
-def _frequent_pairs(occurrences: DataFrame, possible: Broadcast, shorter: DataFrame, least: int) -> DataFrame:
+def _stored_relation(rows: DataFrame, occurrences: Callable[[Batches], Batches]) -> DataFrame:
+    """The relation that ``occurrences`` makes of ``rows``, written out; ``part`` numbers the parts that it is written in."""
+    return stored(rows.mapInArrow(occurrences, "at array<int>, id array<long>").withColumn("part", F.spark_partition_id()), "occurrences")
+
+
+def _frequent_pairs(occurrences: DataFrame, shorter: DataFrame, least: int) -> DataFrame:
     """The pairs of overlapping phrases that occur at least ``least`` times, as phrases one word longer than those of ``shorter``.
 
     ``first`` and ``last`` hold how often the first and the last words of a phrase occur, for each number of words.
     """
-    groups = occurrences.mapInArrow(_summed(_counted_pairs(possible)), "a long, b long, id long, n long").groupBy("a", "b", "id").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= least)
+    counts = stored(occurrences.mapInArrow(_summed(_counted_pairs), "id long, part int, n long").groupBy("id").agg(
+        F.min("part").alias("part"), F.sum("n").alias("n")).where(F.col("n") >= least), "phrase-counts")
+    places = spread_bits(counts, (_bit_of_id() + F.col("part")) % (1 << BITS), BITS)
+    groups = counts.join(occurrences.mapInArrow(_summed(_halves(places)), "id long, a long, b long").distinct(), "id")
     a = shorter.select(F.col("id").alias("a"), "lang", F.col("words").alias("begin"), "first", F.col("n").alias("n_a"))
     b = shorter.select(F.col("id").alias("b"), F.col("words").alias("end"), "last", F.col("n").alias("n_b"))
-    return stored(groups.join(a, "a").join(b, "b").select(
+    found = stored(groups.join(a, "a").join(b, "b").select(
         "id", "lang", F.concat("begin", F.slice("end", -1, 1)).alias("words"), "n", F.concat("first", F.array("n")).alias("first"),
         F.concat("last", F.array("n")).alias("last"), "a", "b", "n_a", "n_b"), "frequent-phrases")
+    places.unpersist()
+    return found
 
 
 def _lowest_cut(length: int) -> Column:
@@ -213,20 +232,18 @@ def _scored_phrases(texts: DataFrame, least: int, longest: int) -> list[DataFram
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = counts.where(F.col("n") >= least).select(
         "id", "lang", F.array("word").alias("words"), "n", F.array("n").alias("first"), F.array("n").alias("last"))
-    relation = "at array<int>, id array<long>"
-    possible = spread_bits(frequent, F.shiftrightunsigned("id", 64 - BITS), BITS)
-    occurrences = stored(texts.mapInArrow(_word_occurrences(possible), relation), "occurrences")
+    often = spread_bits(frequent, _bit_of_id(), BITS)
+    occurrences = _stored_relation(texts, _word_occurrences(often))
 
     scored = []
     for length in range(2, longest + 1):
-        possible.unpersist()
-        hashes = occurrences.mapInArrow(_summed(_counted_hashes), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        possible = spread_bits(hashes, F.shiftright("hash", HASH_BITS - BITS), BITS)
-        shorter, frequent = frequent, _frequent_pairs(occurrences, possible, frequent, least)
+        often.unpersist()
+        shorter, frequent = frequent, _frequent_pairs(occurrences, frequent, least)
         if length > 2:
             scored.append(_scored(shorter, length - 1, totals, frequent))
         if length < longest:
-            occurrences = stored(occurrences.mapInArrow(_longer_occurrences(possible), relation), "occurrences")
+            often = spread_bits(frequent, _bit_of_id(), BITS)
+            occurrences = _stored_relation(occurrences, _longer_occurrences(often))
     scored.append(_scored(frequent, longest, totals, None))
     return scored
 

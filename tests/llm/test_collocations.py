@@ -64,3 +64,19 @@ def test_odd_rows(spark):
     rows = [(None, "en"), ("", "en"), (" \t", None), (".,;", "en"), ("d e", "en"), ("d e", "en"), (long, "en"), ("lonely", "fr")]
     assert mined(spark, rows, least=2) == plain(rows, 2)
     assert mined(spark, []) == [] == mined(spark, rows[:4])
+
+
+def test_a_frequent_phrase_is_looked_up_in_one_part(spark, monkeypatch):
+    looked_up, frame = [], type(spark.range(1))
+    given = frame.mapInArrow
+
+    def noted(df, *args, **more):
+        rows = given(df, *args, **more)
+        if "a" in rows.columns:
+            looked_up.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(frame, "mapInArrow", noted)
+    rows = [("one two three four", "en")] * 30
+    assert mined(spark, rows, least=2, longest=3) == plain(rows, 2, longest=3)
+    assert looked_up == [3, 2]
